@@ -247,49 +247,58 @@ def refresh_layers(spark: SparkSession, root: str, run_at: _dt.datetime = DEFAUL
 def backfill_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Replay the raw documents one load day at a time: each day's documents
     are staged past staging's current mark and silver is refreshed from the
-    whole staging; staging and silver are written after every day."""
+    whole staging; staging and silver are written after every day.
+
+    The marks are tracked on the driver from one up-front summary of the raw
+    days (a day's staged rows carry its documents' load times), so a day
+    costs one append, one type check and one silver write."""
     ws = Workspace(spark, "backfill_by_day")
     raw = read_table(spark, root, "jobs_raw")
     base_staging = read_table(spark, root, "stg_postings")
-    silver = read_table(spark, root, "silver_postings")
+    silver = read_table(spark, root, "silver_postings").select(*SILVER_COLUMNS)
     assert_no_type_violations(base_staging)
+    has_postings = F.size(F.try_variant_get(F.parse_json("raw_content"), "$.results", "array<variant>")) > 0
     per_day = (raw.groupBy(F.to_date("ingested_at").alias("d"))
-               .agg(F.max("ingested_at").alias("newest")).orderBy("d").collect())
+               .agg(F.max("ingested_at").alias("newest"),
+                    F.max(F.when(has_postings, F.col("ingested_at"))).alias("newest_with_postings"))
+               .orderBy("d").collect())
     staging_mark = high_water_mark(base_staging)
-    for day, newest in per_day:
+    silver_mark = high_water_mark(silver)
+    for day, newest, newest_with_postings in per_day:
         # A day whose documents all lie at or before staging's mark stages
         # nothing, so staging and silver stay as they are.
         if staging_mark is not None and newest <= staging_mark:
             continue
-        staging_now = staging_with_appends(ws, base_staging)
         day_raw = raw.where(F.to_date("ingested_at") == F.lit(day))
-        new_rows = stage_postings(day_raw, staging_now)
-        assert_no_type_violations(new_rows)
+        new_rows = extract_postings(flatten_results(newer_than(day_raw, staging_mark, "ingested_at")))
         ws.append(new_rows, "stg_postings")
         staging_now = staging_with_appends(ws, base_staging)
-        staging_mark = high_water_mark(staging_now)
-        mark = high_water_mark(silver)
-        silver = ws.save(upsert(silver.select(*SILVER_COLUMNS), silver_updates(staging_now, mark), "job_id"),
-                         "silver_postings")
+        assert_no_type_violations(newer_than(staging_now, staging_mark))
+        if newest_with_postings is not None:
+            staging_mark = max(staging_mark, newest_with_postings) if staging_mark else newest_with_postings
+        silver = ws.save(upsert(silver, silver_updates(staging_now, silver_mark), "job_id"), "silver_postings")
+        if staging_mark is not None:
+            silver_mark = max(silver_mark, staging_mark) if silver_mark else staging_mark
     return silver
 
 
 def history_replay(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the history daily snapshots would have made: for each load day
     after silver's mark, upsert that day's staged rows into silver and
-    snapshot the whole silver at 07:15 of that day, writing both every day."""
+    snapshot the whole silver at 07:15 of that day, writing both every day.
+
+    Days are in increasing order, so a day's rows all lie past the mark the
+    previous day left; no mark needs to be re-read from the tables."""
     ws = Workspace(spark, "history_replay")
     staging = read_table(spark, root, "stg_postings")
     silver = read_table(spark, root, "silver_postings").select(*SILVER_COLUMNS)
     hist = read_table(spark, root, "posting_history")
     assert_no_type_violations(staging)
-    mark = high_water_mark(silver)
-    later = newer_than(staging, mark)
+    later = newer_than(staging, high_water_mark(silver))
     days = [r[0] for r in later.select(F.to_date("loaded_at").alias("d")).distinct().orderBy("d").collect()]
     for day in days:
         day_rows = later.where(F.to_date("loaded_at") == F.lit(day))
-        silver = ws.save(upsert(silver, silver_updates(day_rows, high_water_mark(silver)), "job_id"),
-                         "silver_postings")
+        silver = ws.save(upsert(silver, silver_updates(day_rows, None), "job_id"), "silver_postings")
         run_at = _dt.datetime.combine(day, _dt.time(7, 15))
         hist = ws.save(H.snapshot(hist, H.current_versions(silver), run_at), "posting_history")
     return hist

@@ -254,3 +254,34 @@ def test_calendar(spark):
     assert last.date_full == dt.date(2052, 5, 18)
     sunday = cal.where(F.col("date_full") == F.lit(dt.date(2026, 6, 14))).first()
     assert (sunday.date_day_of_week, sunday.is_weekend, sunday.date_key) == (0, 1, 20260614)
+
+
+def _feed(pages_by_day):
+    """A fetch function over responses held in memory, made up for the test:
+    {run_day: {page_no: body or None}}; a missing or None body fails."""
+    def fetch(run_day, page_no):
+        body = pages_by_day.get(str(run_day), {}).get(page_no)
+        if body is None:
+            return 500, None, f"HTTP 500 for page {page_no}"
+        return 200, body, None
+    return fetch
+
+
+@pytest.mark.parametrize("total,planned", [(0, 1), (50, 1), (51, 2), (100, 2)])
+def test_read_pages_plans_from_page_one(spark, total, planned):
+    bodies = {p: _body(total, min(50, max(0, total - 50 * (p - 1)))) for p in range(1, 4)}
+    runs = spark.createDataFrame([(1, dt.date(2026, 6, 16))], "run_id bigint, run_day date")
+    got = FD.read_pages(spark, runs, _feed({"2026-06-16": bodies}))
+    assert sorted(r.page_no for r in got.collect()) == list(range(1, planned + 1))
+
+
+def test_read_pages_skips_or_fails_on_a_bad_page(spark):
+    bodies = {1: _body(120, 50), 2: None, 3: _body(120, 20)}
+    runs = spark.createDataFrame([(1, dt.date(2026, 6, 16))], "run_id bigint, run_day date")
+    got = FD.read_pages(spark, runs, _feed({"2026-06-16": bodies}), on_error="skip").collect()
+    ok = [r for r in got if r.http_status == 200]
+    assert sorted(r.page_no for r in ok) == [1, 3]
+    assert sum(len(json.loads(r.body)["results"]) for r in ok) == 70
+    assert [(r.page_no, r.error) for r in got if r.http_status != 200] == [(2, "HTTP 500 for page 2")]
+    with pytest.raises(Exception):
+        FD.read_pages(spark, runs, _feed({"2026-06-16": bodies}), on_error="fail").collect()

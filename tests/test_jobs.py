@@ -99,7 +99,8 @@ def test_refresh_layers_replay_changes_nothing(spark, root):
     assert ok, why
     report = ws.latest("quality_report").collect()
     assert len(report) == 23
-    hist = ws.latest("posting_history")
+    hist = layers.HistoryStore(ws, read_table(spark, root, "posting_history")).read()
+    assert hist.count() >= read_table(spark, root, "posting_history").count()
     open_per_id = hist.where("valid_to IS NULL").groupBy("job_id").count().where("count > 1")
     assert open_per_id.count() == 0
 

@@ -23,7 +23,7 @@ from wakat.operators.incremental import assert_no_drift, upsert
 from wakat.operators.staging import extract_postings, flatten_results, high_water_mark, newer_than, stage_postings
 from wakat.operators.star import (dim_category, dim_company, dim_location, fact_postings, market_overview,
                                   star_from_silver)
-from wakat.schemas import SILVER_COLUMNS, STAGING_COLUMNS
+from wakat.schemas import HISTORY_COLUMNS, SILVER_COLUMNS, STAGING_COLUMNS
 from wakat.session import run_folder
 from wakat.sources import store
 from wakat.sources.tables import read_table
@@ -81,6 +81,59 @@ class Workspace:
         return store.read_appended(self.spark, self.path(name), schema)
 
 
+class HistoryStore:
+    """The type-2 history of a run, stored in two parts so that a snapshot
+    never rewrites the whole history: closed versions are append-only, and
+    the open versions (at most one per posting) are replaced on every
+    snapshot.  One partitioned write per snapshot stores both the versions it
+    closed and the new open set.  The base history given to the run is only
+    read."""
+
+    def __init__(self, ws: Workspace, base: DataFrame):
+        self.spark = ws.spark
+        self.path = ws.path("posting_history")
+        self.base = base.select(*HISTORY_COLUMNS)
+
+    def _empty(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.base.schema)
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.base.schema).parquet(*paths)
+
+    def open(self) -> DataFrame:
+        versions = store.version_paths(self.spark, self.path)
+        if not versions:
+            return self.base.where(F.col("valid_to").isNull())
+        part = store.part_path(self.spark, versions[-1], "state=open")
+        return self._read([part]) if part else self._empty()
+
+    def closed(self) -> DataFrame:
+        parts = [store.part_path(self.spark, v, "state=closed") for v in store.version_paths(self.spark, self.path)]
+        parts = [p for p in parts if p]
+        closed = self.base.where(F.col("valid_to").isNotNull())
+        return closed.unionByName(self._read(parts)) if parts else closed
+
+    def read(self) -> DataFrame:
+        """The whole history: every closed version plus the current open set."""
+        return self.closed().unionByName(self.open())
+
+    def _write(self, emitted: DataFrame) -> DataFrame:
+        state = F.when(F.col("valid_to").isNull(), "open").otherwise("closed")
+        store.write_version(emitted.withColumn("state", state), self.path, partition_by=["state"])
+        return self.read()
+
+    def snapshot(self, current: DataFrame, run_at) -> DataFrame:
+        """Take one snapshot of ``current`` (one row per key) at ``run_at`` and
+        return the whole new history."""
+        closed = self.closed()
+        return self._write(H.snapshot_changes(self.open(), H.last_closed(closed), current, run_at))
+
+    def close(self, closed_now: DataFrame) -> DataFrame:
+        """Replace open versions by their closed form (matched on key and
+        ``valid_from``) and return the whole new history."""
+        return self._write(H.apply_closures(self.open(), closed_now))
+
+
 def staging_with_appends(ws: Workspace, base: DataFrame) -> DataFrame:
     """The given staging table plus every batch this run appended to it."""
     extra = ws.appended("stg_postings", base.schema)
@@ -195,8 +248,8 @@ def snapshot_history(spark: SparkSession, root: str, run_at: _dt.datetime = DEFA
     ws = Workspace(spark, "snapshot_history")
     silver = ws.save(refresh_silver(read_table(spark, root, "stg_postings"),
                                     read_table(spark, root, "silver_postings")), "silver_postings")
-    hist = H.snapshot(read_table(spark, root, "posting_history"), H.current_versions(silver), run_at)
-    return ws.save(hist, "posting_history")
+    history = HistoryStore(ws, read_table(spark, root, "posting_history"))
+    return history.snapshot(H.current_versions(silver), run_at)
 
 
 def close_deleted_versions(spark: SparkSession, root: str,
@@ -207,7 +260,7 @@ def close_deleted_versions(spark: SparkSession, root: str,
     hist = read_table(spark, root, "posting_history")
     closed = H.close_deleted(hist, read_table(spark, root, "silver_postings"), run_at)
     closed = ws.save(closed, "closed_versions")
-    ws.save(H.apply_closures(hist, closed), "posting_history")
+    HistoryStore(ws, hist).close(closed)
     return closed.select("job_id", "scd_id", "valid_from", "valid_to")
 
 
@@ -234,10 +287,7 @@ def refresh_layers(spark: SparkSession, root: str, run_at: _dt.datetime = DEFAUL
     silver = ws.save(refresh_silver(staging_now, silver_prev, high_water), "silver_postings")
 
     star = refresh_star(ws, silver)
-    hist_prev = ws.latest("posting_history")
-    if hist_prev is None:
-        hist_prev = read_table(spark, root, "posting_history")
-    ws.save(H.snapshot(hist_prev, H.current_versions(silver), run_at), "posting_history")
+    HistoryStore(ws, read_table(spark, root, "posting_history")).snapshot(H.current_versions(silver), run_at)
 
     report = ws.save(Q.quality_report(spark, star), "quality_report")
     gate_quality(report, gate)
@@ -292,7 +342,7 @@ def history_replay(spark: SparkSession, root: str) -> DataFrame:
     ws = Workspace(spark, "history_replay")
     staging = read_table(spark, root, "stg_postings")
     silver = read_table(spark, root, "silver_postings").select(*SILVER_COLUMNS)
-    hist = read_table(spark, root, "posting_history")
+    history = HistoryStore(ws, read_table(spark, root, "posting_history"))
     assert_no_type_violations(staging)
     later = newer_than(staging, high_water_mark(silver))
     days = [r[0] for r in later.select(F.to_date("loaded_at").alias("d")).distinct().orderBy("d").collect()]
@@ -300,8 +350,8 @@ def history_replay(spark: SparkSession, root: str) -> DataFrame:
         day_rows = later.where(F.to_date("loaded_at") == F.lit(day))
         silver = ws.save(upsert(silver, silver_updates(day_rows, None), "job_id"), "silver_postings")
         run_at = _dt.datetime.combine(day, _dt.time(7, 15))
-        hist = ws.save(H.snapshot(hist, H.current_versions(silver), run_at), "posting_history")
-    return hist
+        history.snapshot(H.current_versions(silver), run_at)
+    return history.read()
 
 
 def incremental_mart_refresh(spark: SparkSession, root: str) -> DataFrame:

@@ -106,3 +106,16 @@ def read_appended(spark: SparkSession, table_path: str, schema=None) -> DataFram
         return None
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(*sorted(paths))
+
+
+def part_path(spark: SparkSession, version_path: str, part: str) -> str | None:
+    """Path of one partition folder (such as ``state=open``) of a written
+    version, or None when the write produced no rows for it."""
+    path = f"{version_path.rstrip('/')}/{part}"
+    fs, hpath = _fs(spark, path)
+    return path if fs.exists(hpath) else None
+
+
+def version_paths(spark: SparkSession, table_path: str) -> list[str]:
+    """Full paths of the committed versions of a table, oldest first."""
+    return [f"{table_path.rstrip('/')}/{v}" for v in committed_versions(spark, table_path)]

@@ -285,3 +285,13 @@ def test_read_pages_skips_or_fails_on_a_bad_page(spark):
     assert [(r.page_no, r.error) for r in got if r.http_status != 200] == [(2, "HTTP 500 for page 2")]
     with pytest.raises(Exception):
         FD.read_pages(spark, runs, _feed({"2026-06-16": bodies}), on_error="fail").collect()
+
+
+def test_guard_fails_the_job_on_a_bad_row(spark):
+    from wakat.operators.cleanse import guard_types
+    good = staging_rows(spark, [{"job_id": "12", "loaded_at": T(2026, 1, 1)}])
+    assert guard_types(good).count() == 1
+    bad = staging_rows(spark, [{"job_id": "12", "loaded_at": T(2026, 1, 1)},
+                               {"job_id": "x1", "loaded_at": T(2026, 1, 1)}])
+    with pytest.raises(Exception, match="breaks silver types"):
+        guard_types(bad).select("loaded_at").collect()

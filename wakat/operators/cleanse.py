@@ -95,6 +95,23 @@ def assert_no_type_violations(staged: DataFrame) -> None:
         raise TypeViolationError(f"staging rows break silver types: {sample}")
 
 
+def guard_types(staged: DataFrame) -> DataFrame:
+    """The staging rows unchanged, with an in-plan guard that fails the job
+    reading them when any row cannot be narrowed to silver's types.
+
+    The guard is a filter predicate, so the optimizer cannot prune it; a
+    write fed by these rows fails before its version is committed, without a
+    separate scan to check first."""
+    rules = [
+        ("bad_id", id_is_bad(trim_spaces("job_id"))),
+        ("bad_salary", salary_overflows(F.col("salary_min")) | salary_overflows(F.col("salary_max"))),
+        ("too_long", too_long({name: F.col(name) for name in SILVER_TEXT_LIMITS})),
+    ]
+    bad = F.size(reasons(rules)) > 0
+    message = F.concat(F.lit("staging row breaks silver types: job_id "), F.coalesce(F.col("job_id"), F.lit("NULL")))
+    return staged.where(F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
+
+
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Keep one row per key: the greatest by ``order``, ties broken by the
     remaining columns in table order, descending, NULLs last (text by code

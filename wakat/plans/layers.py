@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wakat.operators import history as H
 from wakat.operators import quality as Q
 from wakat.operators.analytics import top_provinces
-from wakat.operators.cleanse import (assert_no_type_violations, cleanse_postings, latest_per_key)
+from wakat.operators.cleanse import assert_no_type_violations, cleanse_postings, guard_types, latest_per_key
 from wakat.operators.incremental import assert_no_drift, upsert
 from wakat.operators.staging import extract_postings, flatten_results, high_water_mark, newer_than, stage_postings
 from wakat.operators.star import (dim_category, dim_company, dim_location, fact_postings, market_overview,
@@ -300,8 +300,9 @@ def backfill_by_day(spark: SparkSession, root: str) -> DataFrame:
     whole staging; staging and silver are written after every day.
 
     The marks are tracked on the driver from one up-front summary of the raw
-    days (a day's staged rows carry its documents' load times), so a day
-    costs one append, one type check and one silver write."""
+    days (a day's staged rows carry its documents' load times), and the type
+    check runs inside the silver write, so a day costs one append and one
+    silver write."""
     ws = Workspace(spark, "backfill_by_day")
     raw = read_table(spark, root, "jobs_raw")
     base_staging = read_table(spark, root, "stg_postings")
@@ -323,10 +324,11 @@ def backfill_by_day(spark: SparkSession, root: str) -> DataFrame:
         new_rows = extract_postings(flatten_results(newer_than(day_raw, staging_mark, "ingested_at")))
         ws.append(new_rows, "stg_postings")
         staging_now = staging_with_appends(ws, base_staging)
-        assert_no_type_violations(newer_than(staging_now, staging_mark))
         if newest_with_postings is not None:
             staging_mark = max(staging_mark, newest_with_postings) if staging_mark else newest_with_postings
-        silver = ws.save(upsert(silver, silver_updates(staging_now, silver_mark), "job_id"), "silver_postings")
+        # Rows past silver's mark are checked inside the write that uses them.
+        checked = guard_types(newer_than(staging_now, silver_mark))
+        silver = ws.save(upsert(silver, silver_updates(checked, None), "job_id"), "silver_postings")
         if staging_mark is not None:
             silver_mark = max(silver_mark, staging_mark) if silver_mark else staging_mark
     return silver

@@ -150,3 +150,14 @@ def test_materialize_layer_round_trip(spark, root):
     assert back.schema == src.schema
     ok, why = rows_equal([tuple(r) for r in back.collect()], [tuple(r) for r in src.collect()])
     assert ok, why
+
+
+def test_full_refresh_rebuilds_silver_from_staging(spark, root):
+    ws = Workspace(spark, "test-full-refresh")
+    mart = layers.refresh_layers(spark, root, ws=ws, full_refresh=True)
+    silver = ws.latest("silver_postings")
+    staging = layers.staging_with_appends(ws, read_table(spark, root, "stg_postings"))
+    expected = layers.silver_updates(staging, None).collect()
+    ok, why = rows_equal([tuple(r) for r in silver.collect()], [tuple(r) for r in expected])
+    assert ok, why
+    assert mart.count() == silver.count()

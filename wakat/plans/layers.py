@@ -266,13 +266,17 @@ def close_deleted_versions(spark: SparkSession, root: str,
 
 def refresh_layers(spark: SparkSession, root: str, run_at: _dt.datetime = DEFAULT_REFRESH_RUN_AT,
                    gate: str = "report", high_water: bool = True, ws: Workspace | None = None,
-                   raw: DataFrame | None = None) -> DataFrame:
+                   raw: DataFrame | None = None, full_refresh: bool = False) -> DataFrame:
     """One run of the whole refresh: stage the newly loaded raw documents,
     refresh silver (deduplicated on job id), rebuild the dimensions, upsert
     fact and mart, snapshot the history and record the quality report.
     Returns the mart after the run.  Type violations or schema drift stop
     the run before silver is written; replaying the same raw input changes
-    nothing (the mark filters drop what was already loaded)."""
+    nothing (the mark filters drop what was already loaded).
+
+    ``full_refresh`` rebuilds silver from the whole staging table and the
+    star schema from scratch.  The history is still only snapshotted: it
+    records what silver looked like at each run and cannot be rebuilt."""
     ws = ws or Workspace(spark, "refresh_layers")
     raw = raw if raw is not None else read_table(spark, root, "jobs_raw")
     base_staging = read_table(spark, root, "stg_postings")
@@ -284,9 +288,11 @@ def refresh_layers(spark: SparkSession, root: str, run_at: _dt.datetime = DEFAUL
     silver_prev = ws.latest("silver_postings")
     if silver_prev is None:
         silver_prev = read_table(spark, root, "silver_postings")
-    silver = ws.save(refresh_silver(staging_now, silver_prev, high_water), "silver_postings")
+    if full_refresh:
+        silver_prev = silver_prev.limit(0)
+    silver = ws.save(refresh_silver(staging_now, silver_prev, high_water and not full_refresh), "silver_postings")
 
-    star = refresh_star(ws, silver)
+    star = write_star(ws, silver) if full_refresh else refresh_star(ws, silver)
     HistoryStore(ws, read_table(spark, root, "posting_history")).snapshot(H.current_versions(silver), run_at)
 
     report = ws.save(Q.quality_report(spark, star), "quality_report")

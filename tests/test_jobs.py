@@ -161,3 +161,13 @@ def test_full_refresh_rebuilds_silver_from_staging(spark, root):
     ok, why = rows_equal([tuple(r) for r in silver.collect()], [tuple(r) for r in expected])
     assert ok, why
     assert mart.count() == silver.count()
+
+
+def test_envelope_offsets_are_exact_across_blocks(spark, root):
+    pages = read_table(spark, root, "feed_pages")
+    postings = feed_jobs.page_postings(pages)
+    small = feed_jobs.L.envelopes(postings, "t", size=3, block=1).collect()
+    large = feed_jobs.L.envelopes(postings, "t", size=3).collect()
+    assert sorted((r.run_day, r.envelope, r.content) for r in small) == \
+        sorted((r.run_day, r.envelope, r.content) for r in large)
+    assert all(r["count"] <= 3 for r in small)

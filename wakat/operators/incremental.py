@@ -21,7 +21,11 @@ def upsert(target: DataFrame, updates: DataFrame, key: str = "job_id",
     """
     updates = updates.select(*target.columns)
     keyed = updates.where(F.col(key).isNotNull())
-    kept = target.join(keyed.select(key), on=key, how="left_anti").select(*target.columns)
+    # NULL-key target rows can never match, so they bypass the join: hashed by
+    # key they would all land in one task however many there are.
+    kept = (target.where(F.col(key).isNotNull())
+            .join(keyed.select(key), on=key, how="left_anti").select(*target.columns)
+            .unionByName(target.where(F.col(key).isNull())))
     if null_keys == "new":
         null_updates = updates.where(F.col(key).isNull())
         cond = [target[c].eqNullSafe(null_updates[c]) for c in target.columns]

@@ -119,3 +119,12 @@ def part_path(spark: SparkSession, version_path: str, part: str) -> str | None:
 def version_paths(spark: SparkSession, table_path: str) -> list[str]:
     """Full paths of the committed versions of a table, oldest first."""
     return [f"{table_path.rstrip('/')}/{v}" for v in committed_versions(spark, table_path)]
+
+
+def read_latest_before(spark: SparkSession, table_path: str, label: str) -> DataFrame | None:
+    """The newest committed version older than ``label`` (None if there is
+    none), so a step retried under the same label reads what it read first."""
+    older = [v for v in committed_versions(spark, table_path) if v < _VERSION_PREFIX + label]
+    if not older:
+        return None
+    return spark.read.parquet(f"{table_path.rstrip('/')}/{older[-1]}")

@@ -56,8 +56,10 @@ def merge_latest(silver: DataFrame, incoming: DataFrame, key: str = "job_id") ->
     incoming = incoming.select(*SILVER_COLUMNS)
     keyed = incoming.where(F.col(key).isNotNull())
     ids = keyed.select(key).distinct()
-    touched = silver.join(ids, on=key, how="left_semi")
-    untouched = silver.join(ids, on=key, how="left_anti")
+    silver_keyed = silver.where(F.col(key).isNotNull())
+    touched = silver_keyed.join(ids, on=key, how="left_semi")
+    # NULL-key rows never match a key, so they skip the join entirely.
+    untouched = silver_keyed.join(ids, on=key, how="left_anti").unionByName(silver.where(F.col(key).isNull()))
     winners = latest_per_key(touched.unionByName(keyed), [key], ["loaded_at"])
     return untouched.unionByName(winners).unionByName(incoming.where(F.col(key).isNull()))
 
@@ -75,11 +77,13 @@ def stream_landing(spark: SparkSession, root: str, folder: str) -> DataFrame:
             return
         docs = distinct_documents(batch).drop("_digest")
         incoming = cleanse_postings(extract_postings(flatten_results(docs)))
-        current = store.read_latest(spark, silver_path)
+        current = store.read_latest_before(spark, silver_path, _label(epoch))
         current = base_silver if current is None else current
         store.write_version(merge_latest(current, incoming), silver_path, _label(epoch))
 
-    _run(stream_table(spark, root, "jobs_raw"), f"{folder}/checkpoint", sink)
+    # Deduplicating in the stream (state in the checkpoint) makes a document
+    # count once even when its copies arrive in different micro-batches.
+    _run(distinct_documents(stream_table(spark, root, "jobs_raw")), f"{folder}/checkpoint", sink)
     out = store.read_latest(spark, silver_path)
     return base_silver.select(*SILVER_COLUMNS) if out is None else out
 
@@ -126,29 +130,36 @@ def streaming_freshness_monitor(spark: SparkSession, root: str, folder: str) ->
 
 def stream_page_validation(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """Validate fetched pages as they stream in and keep the quarantined
-    postings apart.  Each micro-batch keeps the latest usable response per
-    page across batches and re-validates only the pages whose response
-    changed, replacing their earlier quarantine rows."""
+    postings apart.
+
+    The state table holds, per page, only the stamp of its latest usable
+    response (no bodies).  A micro-batch re-validates just the pages whose
+    latest response arrived in it, from the batch's own bodies, and replaces
+    those pages' earlier quarantine rows.  Each batch reads the versions
+    written before its own label and skips writes already committed, so a
+    retried batch gives the same tables."""
     state_path, quarantine_path = f"{folder}/page_state", f"{folder}/quarantine"
     qschema = "run_id bigint, page_no int, pos int, job_id string, reasons array<string>"
+    stamp = ["run_id", "page_no", "fetched_at", "fetch_id"]
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        if store.has_version(spark, quarantine_path, _label(epoch)):
+        label = _label(epoch)
+        if store.has_version(spark, quarantine_path, label):
             return
-        fresh = FD.latest_usable(batch).select("run_id", "page_no", "fetched_at", "fetch_id", "run_day", "body")
-        prev = store.read_latest(spark, state_path)
-        both = fresh if prev is None else prev.unionByName(fresh)
-        best = (both.groupBy("run_id", "page_no")
-                .agg(F.max(F.struct("fetched_at", "fetch_id", "run_day", "body")).alias("_b"))
+        fresh = FD.latest_usable(batch).select(*stamp, "body")
+        prev = store.read_latest_before(spark, state_path, label)
+        stamps = fresh.select(*stamp) if prev is None else prev.unionByName(fresh.select(*stamp))
+        best = (stamps.groupBy("run_id", "page_no")
+                .agg(F.max(F.struct("fetched_at", "fetch_id")).alias("_b"))
                 .select("run_id", "page_no", "_b.*"))
-        changed = best.join(fresh.select("run_id", "page_no", "fetch_id"), on=["run_id", "page_no", "fetch_id"],
-                            how="left_semi")
+        changed = fresh.join(best, on=stamp, how="left_semi")
         flagged = FD.validate_postings(changed.withColumn("doc", J.parse_document("body")))
-        old_q = store.read_latest(spark, quarantine_path)
+        old_q = store.read_latest_before(spark, quarantine_path, label)
         kept = (spark.createDataFrame([], qschema) if old_q is None
                 else old_q.join(changed.select("run_id", "page_no"), on=["run_id", "page_no"], how="left_anti"))
-        store.write_version(best, state_path, _label(epoch))
-        store.write_version(kept.unionByName(flagged.select(*kept.columns)), quarantine_path, _label(epoch))
+        if not store.has_version(spark, state_path, label):
+            store.write_version(best, state_path, label)
+        store.write_version(kept.unionByName(flagged.select(*kept.columns)), quarantine_path, label)
 
     _run(stream_table(spark, root, "feed_pages"), f"{folder}/checkpoint", sink)
     out = store.read_latest(spark, quarantine_path)

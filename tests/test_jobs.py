@@ -171,3 +171,11 @@ def test_envelope_offsets_are_exact_across_blocks(spark, root):
     assert sorted((r.run_day, r.envelope, r.content) for r in small) == \
         sorted((r.run_day, r.envelope, r.content) for r in large)
     assert all(r["count"] <= 3 for r in small)
+
+
+def test_blocking_gate_stops_before_the_mart(spark, root):
+    ws = Workspace(spark, "test-gate")
+    with pytest.raises(ValueError, match="data tests failed"):
+        layers.refresh_layers(spark, root, ws=ws, gate="block")
+    assert ws.latest("quality_report") is not None
+    assert ws.latest("mart") is None

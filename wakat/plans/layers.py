@@ -154,26 +154,41 @@ def write_star(ws: Workspace, silver: DataFrame) -> dict[str, DataFrame]:
     return out
 
 
-def refresh_star(ws: Workspace, silver: DataFrame) -> dict[str, DataFrame]:
-    """Rebuild the dimensions from all of silver; upsert into the fact and the
-    mart only the silver rows loaded after each table's own newest load (a
-    first build when the table has no version yet)."""
-    dims = {
+def refresh_dims_and_fact(ws: Workspace, silver: DataFrame, rebuild: bool = False) -> dict[str, DataFrame]:
+    """Rebuild the dimensions from all of silver, then upsert into the fact
+    only the silver rows loaded after the fact's own newest load (a first
+    build when the fact has no version yet or ``rebuild`` is set)."""
+    out = {
         "dim_company": ws.save(dim_company(silver), "dim_company"),
         "dim_location": ws.save(dim_location(silver), "dim_location"),
         "dim_category": ws.save(dim_category(silver), "dim_category"),
     }
-    fact_prev, mart_prev = ws.latest("fact"), ws.latest("mart")
+    fact_prev = None if rebuild else ws.latest("fact")
     if fact_prev is None:
         fact = fact_postings(silver)
     else:
         fresh = fact_postings(newer_than(silver, high_water_mark(fact_prev)))
         fact = upsert(fact_prev, fresh, "job_posting_key")
-    fact = ws.save(fact, "fact")
-    mart_rows_from = fact if mart_prev is None else newer_than(fact, high_water_mark(mart_prev))
-    mart_new = market_overview(mart_rows_from, dims["dim_company"], dims["dim_location"], dims["dim_category"])
+    out["fact"] = ws.save(fact, "fact")
+    return out
+
+
+def refresh_mart(ws: Workspace, star: dict[str, DataFrame], rebuild: bool = False) -> DataFrame:
+    """Upsert into the mart the fact rows loaded after the mart's own newest
+    load, joined to the current dimensions (a first build when the mart has
+    no version yet or ``rebuild`` is set)."""
+    fact, mart_prev = star["fact"], (None if rebuild else ws.latest("mart"))
+    rows = fact if mart_prev is None else newer_than(fact, high_water_mark(mart_prev))
+    mart_new = market_overview(rows, star["dim_company"], star["dim_location"], star["dim_category"])
     mart = mart_new if mart_prev is None else upsert(mart_prev, mart_new, "job_id")
-    return {**dims, "fact": fact, "mart": ws.save(mart, "mart")}
+    return ws.save(mart, "mart")
+
+
+def refresh_star(ws: Workspace, silver: DataFrame) -> dict[str, DataFrame]:
+    """Dimensions rebuilt, fact and mart upserted with the rows loaded after
+    each table's own newest load."""
+    star = refresh_dims_and_fact(ws, silver)
+    return {**star, "mart": refresh_mart(ws, star)}
 
 
 def gate_quality(report: DataFrame, gate: str) -> None:
@@ -292,12 +307,14 @@ def refresh_layers(spark: SparkSession, root: str, run_at: _dt.datetime = DEFAUL
         silver_prev = silver_prev.limit(0)
     silver = ws.save(refresh_silver(staging_now, silver_prev, high_water and not full_refresh), "silver_postings")
 
-    star = write_star(ws, silver) if full_refresh else refresh_star(ws, silver)
-    HistoryStore(ws, read_table(spark, root, "posting_history")).snapshot(H.current_versions(silver), run_at)
-
+    star = refresh_dims_and_fact(ws, silver, rebuild=full_refresh)
+    # The data tests run on the dimensions and the fact before anything
+    # downstream is published; with gate="block" a failure stops here.
     report = ws.save(Q.quality_report(spark, star), "quality_report")
     gate_quality(report, gate)
-    return star["mart"]
+    mart = refresh_mart(ws, star, rebuild=full_refresh)
+    HistoryStore(ws, read_table(spark, root, "posting_history")).snapshot(H.current_versions(silver), run_at)
+    return mart
 
 
 def backfill_by_day(spark: SparkSession, root: str) -> DataFrame:

@@ -226,3 +226,19 @@ def category_mix_by_province(silver: DataFrame) -> DataFrame:
         (F.col("n") / F.sum("n").over(w)).alias("share_in_province"),
         _ranked(agg, ["voivodeship"], "n", "category_label").cast("int").alias("rank_in_province"),
     )
+
+
+def province_weekly_demand(mart: DataFrame) -> DataFrame:
+    """Postings per province per creation week (weeks start on Monday; NULL
+    creation times ignored; NULL province its own group), with the previous
+    week's count for the same province (0 when it had none) and the change.
+
+    The previous week is found by an equi-join of the small weekly aggregate
+    with itself shifted by seven days, not by a window over postings."""
+    weekly = (mart.where(F.col("created_at").isNotNull())
+              .groupBy("voivodeship", F.to_date(F.date_trunc("week", "created_at")).alias("week"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    prev = weekly.select(F.col("voivodeship").alias("_v"), F.date_add("week", 7).alias("_w"), F.col("n").alias("_pn"))
+    joined = weekly.join(prev, weekly["voivodeship"].eqNullSafe(prev["_v"]) & (weekly["week"] == prev["_w"]), "left")
+    prev_n = F.coalesce(F.col("_pn"), F.lit(0)).cast("bigint")
+    return joined.select("voivodeship", "week", "n", prev_n.alias("prev_n"), (F.col("n") - prev_n).alias("change"))

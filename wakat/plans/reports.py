@@ -91,6 +91,11 @@ def salary_by_province_category(spark: SparkSession, root: str) -> DataFrame:
     return A.salary_by_province_category(mart_from_silver(_silver(spark, root)))
 
 
+def province_weekly_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Postings per province per creation week with the week-over-week change."""
+    return A.province_weekly_demand(mart_from_silver(_silver(spark, root)))
+
+
 def category_mix_by_province(spark: SparkSession, root: str) -> DataFrame:
     """Category mix within each province."""
     return A.category_mix_by_province(_silver(spark, root))
@@ -270,6 +275,11 @@ def history_as_of(spark: SparkSession, root: str, at: _dt.datetime = _dt.datetim
         "category_label", "created_at", "valid_from", "valid_to")
 
 
+def history_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: versions opened, closed by a change and closed as deletes."""
+    return H.churn_by_day(read_table(spark, root, "posting_history"))
+
+
 def history_version_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per posting: versions, first and last start, pay changes, open or not."""
     return H.version_summary(read_table(spark, root, "posting_history"))

@@ -179,3 +179,22 @@ def test_blocking_gate_stops_before_the_mart(spark, root):
         layers.refresh_layers(spark, root, ws=ws, gate="block")
     assert ws.latest("quality_report") is not None
     assert ws.latest("mart") is None
+
+
+def test_landing_a_day_again_replaces_its_files(spark, root):
+    landing = tempfile.mkdtemp(prefix="wakat-test-landing-")
+    pages = feed_jobs.usable_planned_pages(read_table(spark, root, "feed_pages")).select(
+        "run_id", "run_day", "page_no", "body")
+    feed_jobs.L.land_pages(pages, landing).count()
+    feed_jobs.L.land_pages(pages, landing).count()
+    files = feed_jobs.L.read_landed(spark, landing).collect()
+    assert len(files) == pages.count()
+    assert {r.content for r in files} == {r.body for r in pages.collect()}
+
+    env_root = tempfile.mkdtemp(prefix="wakat-test-envelopes-")
+    postings = feed_jobs.page_postings(read_table(spark, root, "feed_pages"))
+    feed_jobs.L.land_envelopes(feed_jobs.L.envelopes(postings, "first", size=5), env_root)
+    feed_jobs.L.land_envelopes(feed_jobs.L.envelopes(postings, "second", size=500), env_root)
+    landed = feed_jobs.L.read_envelopes(spark, env_root).collect()
+    assert all(json.loads(r.content)["ingested_at"] == "second" for r in landed)
+    assert sum(json.loads(r.content)["count"] for r in landed) == postings.count()

@@ -54,6 +54,9 @@ def test_surrogate_key_null_differs_from_empty(spark):
     assert len(set(keys)) == 3 and all(k is not None for k in keys)
 
 
+# An envelope of invented postings, made up for the test, with awkward
+# values: padded text, a numeric id, a quoted salary, a zone offset, a
+# zero-padded id, a NULL company and short location arrays.
 ENVELOPE = {"count": 3, "results": [
     {"id": "5678901234", "title": " Senior Analyst ", "company": {"display_name": " Acme "},
      "location": {"area": ["Polska", "mazowieckie", "WARSZAWA"]}, "salary_min": 100.01, "salary_max": 100.02,
@@ -227,6 +230,7 @@ PAGES_SCHEMA = ("fetch_id bigint, run_id bigint, run_day date, page_no int, fetc
 
 
 def _body(count, n):
+    """A page body with invented postings, made up for the test."""
     return json.dumps({"count": count, "results": [{"id": str(i)} for i in range(n)]})
 
 
@@ -237,6 +241,7 @@ def test_page_plan(spark, total, planned):
 
 
 def test_failed_page_is_skipped_with_error_row(spark):
+    # Responses made up for the test; one body is deliberately cut off mid-JSON.
     rows = [_page(1, 1, 200, _body(120, 50), T(2026, 6, 16, 5)),
             _page(1, 2, 500, None, T(2026, 6, 16, 5, 1), "HTTP 500"),
             _page(1, 3, 200, _body(120, 20), T(2026, 6, 16, 5, 2)),

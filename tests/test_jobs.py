@@ -155,7 +155,7 @@ def test_materialize_layer_round_trip(spark, root):
 def test_full_refresh_rebuilds_silver_from_staging(spark, root):
     ws = Workspace(spark, "test-full-refresh")
     mart = layers.refresh_layers(spark, root, ws=ws, full_refresh=True)
-    silver = ws.latest("silver_postings")
+    silver = ws.silver(read_table(spark, root, "silver_postings")).read()
     staging = layers.staging_with_appends(ws, read_table(spark, root, "stg_postings"))
     expected = layers.silver_updates(staging, None).collect()
     ok, why = rows_equal([tuple(r) for r in silver.collect()], [tuple(r) for r in expected])
@@ -198,3 +198,23 @@ def test_landing_a_day_again_replaces_its_files(spark, root):
     landed = feed_jobs.L.read_envelopes(spark, env_root).collect()
     assert all(json.loads(r.content)["ingested_at"] == "second" for r in landed)
     assert sum(json.loads(r.content)["count"] for r in landed) == postings.count()
+
+
+def test_key_range_table_rewrites_only_touched_ranges(spark, root):
+    from wakat.sources import store
+    base = read_table(spark, root, "silver_postings").select(*SILVER_COLUMNS)
+    folder = tempfile.mkdtemp(prefix="wakat-test-ranges-")
+    table = store.KeyRangeTable(spark, folder + "/silver", "job_id", 1000, base, min_partial_ranges=1)
+    assert table.read().count() == base.count()
+    first = table.apply(base.limit(0), lambda rows, upd: rows)
+    assert first.count() == base.count()
+    one_id = base.where("job_id IS NOT NULL").agg(F.max("job_id")).first()[0]
+    update = base.where(F.col("job_id") == one_id).limit(1).withColumn("job_title", F.lit("changed"))
+    after = table.apply(update, lambda rows, upd: layers.upsert(rows, upd, "job_id"))
+    expected = layers.upsert(base, update, "job_id")
+    ok, why = rows_equal([tuple(r) for r in after.collect()], [tuple(r) for r in expected.collect()])
+    assert ok, why
+    newest = store.committed_versions(spark, folder + "/silver")[-1]
+    written = [p.name for p in (__import__("pathlib").Path(folder) / "silver" / newest).iterdir() if p.is_dir()]
+    assert written == [f"key_range={one_id // 1000}"]
+    assert table.replace(base).count() == base.count()

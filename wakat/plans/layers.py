@@ -23,7 +23,7 @@ from wakat.operators.incremental import assert_no_drift, upsert
 from wakat.operators.staging import extract_postings, flatten_results, high_water_mark, newer_than, stage_postings
 from wakat.operators.star import (dim_category, dim_company, dim_location, fact_postings, market_overview,
                                   star_from_silver)
-from wakat.schemas import HISTORY_COLUMNS, SILVER_COLUMNS, STAGING_COLUMNS
+from wakat.schemas import HISTORY_COLUMNS, SILVER_COLUMNS, SILVER_ID_RANGE, STAGING_COLUMNS
 from wakat.session import run_folder
 from wakat.sources import store
 from wakat.sources.tables import read_table
@@ -57,6 +57,19 @@ def refresh_silver(staging: DataFrame, silver: DataFrame, high_water: bool = Tru
     return upsert(silver.select(*SILVER_COLUMNS), silver_updates(staging, mark), "job_id", null_keys)
 
 
+def load_silver(table: store.KeyRangeTable, staging: DataFrame, high_water: bool = True,
+                null_keys: str = "append") -> DataFrame:
+    """:func:`refresh_silver` applied to a stored silver table: the same
+    checks, then only the job-id ranges holding updates are rewritten.
+    Returns the whole new silver table."""
+    current = table.read()
+    assert_no_type_violations(staging)
+    assert_no_drift(current, cleanse_postings(staging))
+    mark = high_water_mark(current) if high_water else None
+    updates = silver_updates(staging, mark)
+    return table.apply(updates, lambda rows, upd: upsert(rows, upd, "job_id", null_keys))
+
+
 class Workspace:
     """The tables of one run, under a folder of the shared checkpoint folder."""
 
@@ -80,6 +93,12 @@ class Workspace:
     def appended(self, name: str, schema=None) -> DataFrame | None:
         return store.read_appended(self.spark, self.path(name), schema)
 
+    def silver(self, base: DataFrame) -> store.KeyRangeTable:
+        """This run's silver table, stored in job-id ranges; ``base`` stands
+        for it until the first write."""
+        return store.KeyRangeTable(self.spark, self.path("silver_postings"), "job_id", SILVER_ID_RANGE,
+                                   base.select(*SILVER_COLUMNS))
+
 
 class HistoryStore:
     """The type-2 history of a run, stored in two parts so that a snapshot
@@ -231,8 +250,8 @@ def materialize_layer(spark: SparkSession, root: str) -> DataFrame:
 def build_silver(spark: SparkSession, root: str) -> DataFrame:
     """Incremental silver refresh: checks, mark filter, latest per job id, upsert."""
     ws = Workspace(spark, "build_silver")
-    silver = refresh_silver(read_table(spark, root, "stg_postings"), read_table(spark, root, "silver_postings"))
-    return ws.save(silver, "silver_postings")
+    table = ws.silver(read_table(spark, root, "silver_postings"))
+    return load_silver(table, read_table(spark, root, "stg_postings"))
 
 
 def upsert_postings(spark: SparkSession, root: str) -> DataFrame:
@@ -240,8 +259,8 @@ def upsert_postings(spark: SparkSession, root: str) -> DataFrame:
     upserted into silver without a mark; running it twice equals once."""
     ws = Workspace(spark, "upsert_postings")
     staging = read_table(spark, root, "stg_postings")
-    silver = read_table(spark, root, "silver_postings")
-    return ws.save(upsert(silver, silver_updates(staging, None), "job_id", null_keys="new"), "silver_postings")
+    table = ws.silver(read_table(spark, root, "silver_postings"))
+    return table.apply(silver_updates(staging, None), lambda rows, upd: upsert(rows, upd, "job_id", null_keys="new"))
 
 
 def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
@@ -261,8 +280,7 @@ def snapshot_history(spark: SparkSession, root: str, run_at: _dt.datetime = DEFA
     """Refresh silver from staging, then take one type-2 snapshot of it into
     the history and write the whole new history."""
     ws = Workspace(spark, "snapshot_history")
-    silver = ws.save(refresh_silver(read_table(spark, root, "stg_postings"),
-                                    read_table(spark, root, "silver_postings")), "silver_postings")
+    silver = load_silver(ws.silver(read_table(spark, root, "silver_postings")), read_table(spark, root, "stg_postings"))
     history = HistoryStore(ws, read_table(spark, root, "posting_history"))
     return history.snapshot(H.current_versions(silver), run_at)
 
@@ -300,12 +318,12 @@ def refresh_layers(spark: SparkSession, root: str, run_at: _dt.datetime = DEFAUL
     ws.append(new_rows, "stg_postings")
     staging_now = staging_with_appends(ws, base_staging)
 
-    silver_prev = ws.latest("silver_postings")
-    if silver_prev is None:
-        silver_prev = read_table(spark, root, "silver_postings")
+    table = ws.silver(read_table(spark, root, "silver_postings"))
     if full_refresh:
-        silver_prev = silver_prev.limit(0)
-    silver = ws.save(refresh_silver(staging_now, silver_prev, high_water and not full_refresh), "silver_postings")
+        assert_no_type_violations(staging_now)
+        silver = table.replace(silver_updates(staging_now, None))
+    else:
+        silver = load_silver(table, staging_now, high_water)
 
     star = refresh_dims_and_fact(ws, silver, rebuild=full_refresh)
     # The data tests run on the dimensions and the fact before anything
@@ -329,7 +347,8 @@ def backfill_by_day(spark: SparkSession, root: str) -> DataFrame:
     ws = Workspace(spark, "backfill_by_day")
     raw = read_table(spark, root, "jobs_raw")
     base_staging = read_table(spark, root, "stg_postings")
-    silver = read_table(spark, root, "silver_postings").select(*SILVER_COLUMNS)
+    table = ws.silver(read_table(spark, root, "silver_postings"))
+    silver = table.read()
     assert_no_type_violations(base_staging)
     has_postings = F.size(F.try_variant_get(F.parse_json("raw_content"), "$.results", "array<variant>")) > 0
     per_day = (raw.groupBy(F.to_date("ingested_at").alias("d"))
@@ -351,7 +370,7 @@ def backfill_by_day(spark: SparkSession, root: str) -> DataFrame:
             staging_mark = max(staging_mark, newest_with_postings) if staging_mark else newest_with_postings
         # Rows past silver's mark are checked inside the write that uses them.
         checked = guard_types(newer_than(staging_now, silver_mark))
-        silver = ws.save(upsert(silver, silver_updates(checked, None), "job_id"), "silver_postings")
+        silver = table.apply(silver_updates(checked, None), lambda rows, upd: upsert(rows, upd, "job_id"))
         if staging_mark is not None:
             silver_mark = max(silver_mark, staging_mark) if silver_mark else staging_mark
     return silver
@@ -366,14 +385,15 @@ def history_replay(spark: SparkSession, root: str) -> DataFrame:
     previous day left; no mark needs to be re-read from the tables."""
     ws = Workspace(spark, "history_replay")
     staging = read_table(spark, root, "stg_postings")
-    silver = read_table(spark, root, "silver_postings").select(*SILVER_COLUMNS)
+    table = ws.silver(read_table(spark, root, "silver_postings"))
+    silver = table.read()
     history = HistoryStore(ws, read_table(spark, root, "posting_history"))
     assert_no_type_violations(staging)
     later = newer_than(staging, high_water_mark(silver))
     days = [r[0] for r in later.select(F.to_date("loaded_at").alias("d")).distinct().orderBy("d").collect()]
     for day in days:
         day_rows = later.where(F.to_date("loaded_at") == F.lit(day))
-        silver = ws.save(upsert(silver, silver_updates(day_rows, None), "job_id"), "silver_postings")
+        silver = table.apply(silver_updates(day_rows, None), lambda rows, upd: upsert(rows, upd, "job_id"))
         run_at = _dt.datetime.combine(day, _dt.time(7, 15))
         history.snapshot(H.current_versions(silver), run_at)
     return history.read()
@@ -388,7 +408,7 @@ def incremental_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
     staging = read_table(spark, root, "stg_postings")
     silver0 = read_table(spark, root, "silver_postings")
     refresh_star(ws, silver0)
-    silver1 = ws.save(refresh_silver(staging, silver0), "silver_postings")
+    silver1 = load_silver(ws.silver(silver0), staging)
     return refresh_star(ws, silver1)["mart"]
 
 

@@ -128,3 +128,107 @@ def read_latest_before(spark: SparkSession, table_path: str, label: str) -> Data
     if not older:
         return None
     return spark.read.parquet(f"{table_path.rstrip('/')}/{older[-1]}")
+
+
+RANGE_COLUMN = "key_range"
+_FULL_SUFFIX = "-full"
+
+
+class KeyRangeTable:
+    """A versioned table stored in ranges of an integer key, so an upsert
+    rewrites only the ranges its updates touch.
+
+    Each version holds one partition folder per range it wrote
+    (``key_range=<key // width>``; NULL keys have a range of their own).
+    Readers take, for every range, the newest committed version holding it;
+    a version written in full hides everything older.  When keys arrive
+    roughly in order (new postings get new ids, redeliveries touch recent
+    ones), a refresh touches a few recent ranges instead of the whole table.
+    The ``base`` table stands for the contents until the first version is
+    written.  While the table has fewer than ``min_partial_ranges`` ranges,
+    writes rewrite it whole.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, width: int, base: DataFrame,
+                 min_partial_ranges: int = 16):
+        self.spark, self.path, self.key, self.width = spark, path.rstrip("/"), key, width
+        self.base = base
+        self.schema = base.schema
+        self.min_partial_ranges = min_partial_ranges
+
+    def range_of(self) -> "F.Column":
+        from pyspark.sql import functions as F
+        return F.floor(F.col(self.key) / F.lit(self.width)).cast("bigint")
+
+    def _visible(self, before: str | None) -> list[str]:
+        names = committed_versions(self.spark, self.path)
+        if before is not None:
+            names = [v for v in names if v < _VERSION_PREFIX + before]
+        full = [i for i, v in enumerate(names) if v.endswith(_FULL_SUFFIX)]
+        return names[full[-1]:] if full else names
+
+    def _range_paths(self, before: str | None = None) -> dict[str, str] | None:
+        """Range folder name -> path of its newest visible version; None when
+        no version is visible yet."""
+        names = self._visible(before)
+        if not names:
+            return None
+        out = {}
+        for name in names:
+            fs, hpath = _fs(self.spark, f"{self.path}/{name}")
+            for status in fs.listStatus(hpath):
+                child = status.getPath().getName()
+                if status.isDirectory() and child.startswith(RANGE_COLUMN + "="):
+                    out[child] = status.getPath().toString()
+        return out
+
+    def _read_paths(self, paths) -> DataFrame:
+        paths = list(paths)
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def has(self, label: str) -> bool:
+        """True when a version with this label is committed."""
+        return any(v in (_VERSION_PREFIX + label, _VERSION_PREFIX + label + _FULL_SUFFIX)
+                   for v in committed_versions(self.spark, self.path))
+
+    def read(self, before: str | None = None) -> DataFrame:
+        """The whole table as of the newest visible versions."""
+        paths = self._range_paths(before)
+        return self.base if paths is None else self._read_paths(paths.values())
+
+    def _write(self, df: DataFrame, label: str | None, full: bool) -> None:
+        name = new_version_label(label)[len(_VERSION_PREFIX):] + (_FULL_SUFFIX if full else "")
+        write_version(df.withColumn(RANGE_COLUMN, self.range_of()), self.path, name, partition_by=[RANGE_COLUMN])
+
+    def replace(self, df: DataFrame, label: str | None = None) -> DataFrame:
+        """Write ``df`` as the whole table."""
+        self._write(df, label, full=True)
+        return self.read()
+
+    def apply(self, changes: DataFrame, rewrite, label: str | None = None, before: str | None = None) -> DataFrame:
+        """Rewrite the ranges ``changes`` touches with ``rewrite(rows of those
+        ranges, changes)``; other ranges stay as they are.  The first write
+        applies the rewrite to the whole base table.  Returns the whole table."""
+        paths = self._range_paths(before)
+        if paths is None:
+            self._write(rewrite(self.base, changes), label, full=True)
+            return self.read()
+        if len(paths) < self.min_partial_ranges:
+            # With few ranges a full rewrite costs about the same as a partial
+            # one and saves finding the touched ranges first.
+            self._write(rewrite(self._read_paths(paths.values()), changes), label, full=True)
+            return self.read()
+        # The changes are used twice (to find the ranges and to rewrite them),
+        # so they are checkpointed to the shared folder once.
+        from wakat.session import checkpoint_dir
+        checkpoint_dir(self.spark)
+        changes = changes.checkpoint(eager=True)
+        touched = {r[0] for r in changes.select(self.range_of().alias("r")).distinct().collect()}
+        if not touched:
+            return self.read(before)
+        wanted = {f"{RANGE_COLUMN}={'__HIVE_DEFAULT_PARTITION__' if r is None else r}" for r in touched}
+        current = self._read_paths(p for name, p in paths.items() if name in wanted)
+        self._write(rewrite(current, changes), label, full=False)
+        return self.read()

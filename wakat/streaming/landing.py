@@ -18,7 +18,7 @@ from wakat.functions import json as J
 from wakat.functions.text import cleanse_place
 from wakat.operators.cleanse import cleanse_postings, latest_per_key
 from wakat.operators.staging import extract_postings, flatten_results
-from wakat.schemas import SILVER_COLUMNS
+from wakat.schemas import SILVER_COLUMNS, SILVER_ID_RANGE
 from wakat.sources import feed as FD
 from wakat.sources import store
 from wakat.sources.tables import read_table, stream_table
@@ -69,23 +69,23 @@ def stream_landing(spark: SparkSession, root: str, folder: str) -> DataFrame:
     is staged and cleansed, and each micro-batch merges its deliveries into
     the silver table under ``folder`` (seeded from ``root``'s silver).
     Returns the final silver table."""
-    silver_path = f"{folder}/silver_postings"
-    base_silver = read_table(spark, root, "silver_postings")
+    base_silver = read_table(spark, root, "silver_postings").select(*SILVER_COLUMNS)
+    table = store.KeyRangeTable(spark, f"{folder}/silver_postings", "job_id", SILVER_ID_RANGE, base_silver)
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        if store.has_version(spark, silver_path, _label(epoch)):
+        label = _label(epoch)
+        if table.has(label):
             return
         docs = distinct_documents(batch).drop("_digest")
         incoming = cleanse_postings(extract_postings(flatten_results(docs)))
-        current = store.read_latest_before(spark, silver_path, _label(epoch))
-        current = base_silver if current is None else current
-        store.write_version(merge_latest(current, incoming), silver_path, _label(epoch))
+        # Only the job-id ranges the batch touches are rewritten; a retried
+        # batch reads the versions from before its own label.
+        table.apply(incoming, merge_latest, label=label, before=label)
 
     # Deduplicating in the stream (state in the checkpoint) makes a document
     # count once even when its copies arrive in different micro-batches.
     _run(distinct_documents(stream_table(spark, root, "jobs_raw")), f"{folder}/checkpoint", sink)
-    out = store.read_latest(spark, silver_path)
-    return base_silver.select(*SILVER_COLUMNS) if out is None else out
+    return table.read()
 
 
 def _complete_sink(spark: SparkSession, path: str):

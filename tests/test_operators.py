@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wakat.functions.text import cleanse_place, surrogate_key
 from wakat.operators import history as H
@@ -184,7 +185,7 @@ def test_version_summary_and_as_of(spark):
     rows = [{"job_id": 1, "salary_min": None, "valid_from": a, "valid_to": b},
             {"job_id": 1, "salary_min": None, "valid_from": b, "valid_to": c},
             {"job_id": 1, "salary_min": Decimal("5.00"), "valid_from": c, "valid_to": None}]
-    schema = SILVER_SCHEMA.add("scd_id", "string").add("updated_at", "timestamp_ntz") \
+    schema = StructType(list(SILVER_SCHEMA.fields)).add("scd_id", "string").add("updated_at", "timestamp_ntz") \
         .add("valid_from", "timestamp_ntz").add("valid_to", "timestamp_ntz")
     hist = spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
     s = H.version_summary(hist).first()

@@ -218,3 +218,14 @@ def test_key_range_table_rewrites_only_touched_ranges(spark, root):
     written = [p.name for p in (__import__("pathlib").Path(folder) / "silver" / newest).iterdir() if p.is_dir()]
     assert written == [f"key_range={one_id // 1000}"]
     assert table.replace(base).count() == base.count()
+
+
+def test_incremental_mart_equals_a_first_build(spark, root):
+    from wakat.operators.star import mart_from_silver
+    ws = Workspace(spark, "test-incremental")
+    silver0 = read_table(spark, root, "silver_postings")
+    layers.refresh_star(ws, silver0)
+    silver1 = layers.load_silver(ws.silver(silver0), read_table(spark, root, "stg_postings"))
+    mart = layers.refresh_star(ws, silver1)["mart"]
+    ok, why = rows_equal([tuple(r) for r in mart.collect()], [tuple(r) for r in mart_from_silver(silver1).collect()])
+    assert ok, why

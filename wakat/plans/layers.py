@@ -93,11 +93,13 @@ class Workspace:
     def appended(self, name: str, schema=None) -> DataFrame | None:
         return store.read_appended(self.spark, self.path(name), schema)
 
-    def silver(self, base: DataFrame) -> store.KeyRangeTable:
-        """This run's silver table, stored in job-id ranges; ``base`` stands
+    def ranged(self, name: str, base: DataFrame) -> store.KeyRangeTable:
+        """This run's table ``name`` stored in job-id ranges; ``base`` stands
         for it until the first write."""
-        return store.KeyRangeTable(self.spark, self.path("silver_postings"), "job_id", SILVER_ID_RANGE,
-                                   base.select(*SILVER_COLUMNS))
+        return store.KeyRangeTable(self.spark, self.path(name), "job_id", SILVER_ID_RANGE, base)
+
+    def silver(self, base: DataFrame) -> store.KeyRangeTable:
+        return self.ranged("silver_postings", base.select(*SILVER_COLUMNS))
 
 
 class HistoryStore:
@@ -176,31 +178,40 @@ def write_star(ws: Workspace, silver: DataFrame) -> dict[str, DataFrame]:
 def refresh_dims_and_fact(ws: Workspace, silver: DataFrame, rebuild: bool = False) -> dict[str, DataFrame]:
     """Rebuild the dimensions from all of silver, then upsert into the fact
     only the silver rows loaded after the fact's own newest load (a first
-    build when the fact has no version yet or ``rebuild`` is set)."""
+    build when the fact has no version yet or ``rebuild`` is set).  The fact
+    is stored in job-id ranges, so an upsert rewrites only touched ranges."""
     out = {
         "dim_company": ws.save(dim_company(silver), "dim_company"),
         "dim_location": ws.save(dim_location(silver), "dim_location"),
         "dim_category": ws.save(dim_category(silver), "dim_category"),
     }
-    fact_prev = None if rebuild else ws.latest("fact")
-    if fact_prev is None:
-        fact = fact_postings(silver)
+    fact_all = fact_postings(silver)
+    table = ws.ranged("fact", fact_all.limit(0))
+    if rebuild or not table.exists():
+        out["fact"] = table.replace(fact_all)
     else:
-        fresh = fact_postings(newer_than(silver, high_water_mark(fact_prev)))
-        fact = upsert(fact_prev, fresh, "job_posting_key")
-    out["fact"] = ws.save(fact, "fact")
+        fresh = fact_postings(newer_than(silver, high_water_mark(table.read())))
+        # Matched on job_id, which job_posting_key hashes: the same match for
+        # every real id, while NULL ids (all hashing to one key) never match,
+        # as in silver.
+        out["fact"] = table.apply(fresh, lambda rows, upd: upsert(rows, upd, "job_id"))
     return out
 
 
 def refresh_mart(ws: Workspace, star: dict[str, DataFrame], rebuild: bool = False) -> DataFrame:
     """Upsert into the mart the fact rows loaded after the mart's own newest
     load, joined to the current dimensions (a first build when the mart has
-    no version yet or ``rebuild`` is set)."""
-    fact, mart_prev = star["fact"], (None if rebuild else ws.latest("mart"))
-    rows = fact if mart_prev is None else newer_than(fact, high_water_mark(mart_prev))
-    mart_new = market_overview(rows, star["dim_company"], star["dim_location"], star["dim_category"])
-    mart = mart_new if mart_prev is None else upsert(mart_prev, mart_new, "job_id")
-    return ws.save(mart, "mart")
+    no version yet or ``rebuild`` is set).  Stored in job-id ranges."""
+    fact = star["fact"]
+
+    def mart_of(rows: DataFrame) -> DataFrame:
+        return market_overview(rows, star["dim_company"], star["dim_location"], star["dim_category"])
+
+    table = ws.ranged("mart", mart_of(fact).limit(0))
+    if rebuild or not table.exists():
+        return table.replace(mart_of(fact))
+    fresh = mart_of(newer_than(fact, high_water_mark(table.read())))
+    return table.apply(fresh, lambda rows, upd: upsert(rows, upd, "job_id"))
 
 
 def refresh_star(ws: Workspace, silver: DataFrame) -> dict[str, DataFrame]:

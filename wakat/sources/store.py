@@ -188,6 +188,10 @@ class KeyRangeTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def exists(self) -> bool:
+        """True once a version has been written."""
+        return bool(self._visible(None))
+
     def has(self, label: str) -> bool:
         """True when a version with this label is committed."""
         return any(v in (_VERSION_PREFIX + label, _VERSION_PREFIX + label + _FULL_SUFFIX)

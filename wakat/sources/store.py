@@ -131,6 +131,7 @@ def read_latest_before(spark: SparkSession, table_path: str, label: str) -> Data
 
 
 RANGE_COLUMN = "key_range"
+NULL_RANGE_TASKS = 64
 _FULL_SUFFIX = "-full"
 
 
@@ -203,8 +204,17 @@ class KeyRangeTable:
         return self.base if paths is None else self._read_paths(paths.values())
 
     def _write(self, df: DataFrame, label: str | None, full: bool) -> None:
+        """One task per range writes it, so a range is one file instead of one
+        per task; a range holds at most ``width`` keys, which bounds the task.
+        NULL keys share a range with no bound, so their rows are spread over
+        ``NULL_RANGE_TASKS`` tasks by a hash of the whole row."""
+        from pyspark.sql import functions as F
         name = new_version_label(label)[len(_VERSION_PREFIX):] + (_FULL_SUFFIX if full else "")
-        write_version(df.withColumn(RANGE_COLUMN, self.range_of()), self.path, name, partition_by=[RANGE_COLUMN])
+        ranged = df.withColumn(RANGE_COLUMN, self.range_of())
+        salt = F.when(F.col(RANGE_COLUMN).isNull(),
+                      F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(NULL_RANGE_TASKS))).otherwise(0)
+        spread = ranged.repartition(F.col(RANGE_COLUMN), salt)
+        write_version(spread, self.path, name, partition_by=[RANGE_COLUMN])
 
     def replace(self, df: DataFrame, label: str | None = None) -> DataFrame:
         """Write ``df`` as the whole table."""

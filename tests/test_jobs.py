@@ -229,3 +229,18 @@ def test_incremental_mart_equals_a_first_build(spark, root):
     mart = layers.refresh_star(ws, silver1)["mart"]
     ok, why = rows_equal([tuple(r) for r in mart.collect()], [tuple(r) for r in mart_from_silver(silver1).collect()])
     assert ok, why
+
+
+def test_load_raw_reads_each_landed_file_once(spark, root):
+    env_root = tempfile.mkdtemp(prefix="wakat-test-raw-")
+    postings = feed_jobs.page_postings(read_table(spark, root, "feed_pages"))
+    feed_jobs.L.land_envelopes(feed_jobs.L.envelopes(postings, "2026-07-01T06:00:00"), env_root)
+    raw = feed_jobs.L.load_raw(spark, f"{env_root}/year=*/month=*/day=*/part-*", base_path=env_root)
+    assert dict(raw.dtypes)["raw_content"] == "variant"
+    rows = raw.select("file_name", "ingested_at",
+                      feed_jobs.J.results_length("raw_content").alias("n")).collect()
+    assert len({r.file_name for r in rows}) == len(rows)
+    assert sum(r.n for r in rows) == postings.count()
+    assert all(r.ingested_at is not None for r in rows)
+    staged = extract_postings(flatten_results(raw))
+    assert staged.count() == postings.count()

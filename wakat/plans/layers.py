@@ -23,7 +23,7 @@ from wakat.operators.incremental import assert_no_drift, upsert
 from wakat.operators.staging import extract_postings, flatten_results, high_water_mark, newer_than, stage_postings
 from wakat.operators.star import (dim_category, dim_company, dim_location, fact_postings, market_overview,
                                   star_from_silver)
-from wakat.schemas import HISTORY_COLUMNS, SILVER_COLUMNS, SILVER_ID_RANGE, STAGING_COLUMNS
+from wakat.schemas import HISTORY_COLUMNS, SILVER_COLUMNS, SILVER_ID_RANGE
 from wakat.session import run_folder
 from wakat.sources import store
 from wakat.sources.tables import read_table
@@ -421,7 +421,3 @@ def incremental_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
     refresh_star(ws, silver0)
     silver1 = load_silver(ws.silver(silver0), staging)
     return refresh_star(ws, silver1)["mart"]
-
-
-def staged_columns(df: DataFrame) -> DataFrame:
-    return df.select(*STAGING_COLUMNS)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import math
 from decimal import Decimal
 
 import pytest
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wakat.functions.text import cleanse_place, surrogate_key
+from wakat.operators import analytics as A
 from wakat.operators import history as H
 from wakat.operators import quality as Q
 from wakat.operators.cleanse import cleanse_postings, dedupe_latest, type_violations
 from wakat.operators.incremental import schema_drift, upsert
 from wakat.operators.staging import extract_postings, flatten_results, high_water_mark, newer_than
-from wakat.operators.star import dim_date, star_from_silver
+from wakat.operators.star import dim_date, mart_from_silver, star_from_silver
 from wakat.plans.layers import silver_updates
 from wakat.schemas import HISTORY_COLUMNS, SILVER_SCHEMA, STAGING_SCHEMA
 from wakat.sources import feed as FD
@@ -90,6 +92,34 @@ def test_awkward_envelope_reaches_the_mart(spark):
     assert fact[7].company_key == "f14cc5cdce0420f4a5a6b6d9d7b85f39"
 
 
+def test_salary_bands_against_brute_force(spark):
+    D = Decimal
+    pay = [("IT", D("4999.98"), D("5000.00")),   # midpoint 4999.99, just under a band edge
+           ("IT", D("5000.00"), D("5000.00")),   # exactly on an edge opens the upper band
+           ("IT", D("9000.00"), D("11000.00")),
+           ("IT", D("5000.00"), None),           # one bound only: no midpoint
+           ("IT", D("-3000.00"), D("-1000.00")), # negative pay floors downwards
+           (None, D("7000.00"), D("8000.00")),   # NULL category is its own group
+           ("Sales", None, None)]
+    silver = silver_rows(spark, [{"job_id": i, "category_label": c, "salary_min": lo, "salary_max": hi,
+                                  "loaded_at": T(2026, 1, 1)} for i, (c, lo, hi) in enumerate(pay)])
+    got = {(r.category_label, r.band_low): r for r in A.salary_band_distribution(mart_from_silver(silver)).collect()}
+
+    counts = {}
+    for c, lo, hi in pay:
+        if lo is not None and hi is not None:
+            band = math.floor((lo + hi) / 2 / 5000) * 5000
+            counts[(c, band)] = counts.get((c, band), 0) + 1
+    assert set(got) == set(counts) == {("IT", 0), ("IT", 5000), ("IT", 10000), ("IT", -5000), (None, 5000)}
+    for (c, band), n in counts.items():
+        total = sum(v for (k, _), v in counts.items() if k == c)
+        below = sum(v for (k, b), v in counts.items() if k == c and b <= band)
+        r = got[(c, band)]
+        assert (r.n, r.band_high) == (n, band + 5000)
+        assert r.share_in_category == pytest.approx(n / total)
+        assert r.cumulative_share == pytest.approx(below / total)
+
+
 def test_type_violations(spark):
     stg = staging_rows(spark, [
         {"job_id": "x", "loaded_at": T(2026, 1, 1)},

@@ -242,3 +242,25 @@ def province_weekly_demand(mart: DataFrame) -> DataFrame:
     joined = weekly.join(prev, weekly["voivodeship"].eqNullSafe(prev["_v"]) & (weekly["week"] == prev["_w"]), "left")
     prev_n = F.coalesce(F.col("_pn"), F.lit(0)).cast("bigint")
     return joined.select("voivodeship", "week", "n", prev_n.alias("prev_n"), (F.col("n") - prev_n).alias("change"))
+
+
+def salary_band_distribution(mart: DataFrame, width: int = 5000) -> DataFrame:
+    """Postings with a salary midpoint per category label and midpoint band
+    ``[band_low, band_low + width)``, with each band's share of the category's
+    banded postings and the running share from the lowest band up.
+
+    Postings missing either bound have no midpoint and are left out; a NULL
+    category is its own group.  The windows run over the (category, band)
+    aggregate, bounded by categories times bands, never over postings."""
+    low = (F.floor(F.col("salary_avg") / F.lit(width)) * F.lit(width)).cast("bigint")
+    agg = (mart.where(F.col("salary_avg").isNotNull())
+           .groupBy("category_label", low.alias("band_low"))
+           .agg(F.count(F.lit(1)).alias("n")))
+    category = Window.partitionBy("category_label")
+    upward = category.orderBy("band_low").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.sum("n").over(category)
+    return agg.select(
+        "category_label", "band_low", (F.col("band_low") + F.lit(width)).alias("band_high"), "n",
+        (F.col("n") / total).alias("share_in_category"),
+        (F.sum("n").over(upward) / total).alias("cumulative_share"),
+    )

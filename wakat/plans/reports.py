@@ -96,6 +96,11 @@ def province_weekly_demand(spark: SparkSession, root: str) -> DataFrame:
     return A.province_weekly_demand(mart_from_silver(_silver(spark, root)))
 
 
+def salary_band_distribution(spark: SparkSession, root: str, width: int = 5000) -> DataFrame:
+    """Postings per salary-midpoint band within each category."""
+    return A.salary_band_distribution(mart_from_silver(_silver(spark, root)), width)
+
+
 def category_mix_by_province(spark: SparkSession, root: str) -> DataFrame:
     """Category mix within each province."""
     return A.category_mix_by_province(_silver(spark, root))

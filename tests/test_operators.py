@@ -223,6 +223,52 @@ def test_version_summary_and_as_of(spark):
     assert [r.valid_from for r in H.as_of(hist, b).collect()] == [b]
 
 
+def test_listing_lifespan_against_brute_force(spark):
+    t0 = T(2026, 1, 1)
+    h = dt.timedelta(hours=1)
+    rows = [
+        # job 1: changed once, then removed; its latest category counts
+        {"job_id": 1, "category_label": "IT", "valid_from": t0, "valid_to": t0 + 30 * h},
+        {"job_id": 1, "category_label": "Sales", "valid_from": t0 + 30 * h, "valid_to": t0 + 50 * h + dt.timedelta(microseconds=7)},
+        # job 2: still listed
+        {"job_id": 2, "category_label": "Sales", "valid_from": t0, "valid_to": None},
+        # job 3: removed, then listed again, so it counts as listed
+        {"job_id": 3, "category_label": "Sales", "valid_from": t0, "valid_to": t0 + 5 * h},
+        {"job_id": 3, "category_label": "Sales", "valid_from": t0 + 9 * h, "valid_to": None},
+        # jobs 4 and 5: removed, one with a NULL category and a part hour
+        {"job_id": 4, "category_label": "Sales", "valid_from": t0 + 2 * h, "valid_to": t0 + 99 * h + dt.timedelta(minutes=59)},
+        {"job_id": 5, "category_label": None, "valid_from": t0, "valid_to": t0 + 1 * h},
+    ]
+    schema = StructType(list(SILVER_SCHEMA.fields)).add("scd_id", "string").add("updated_at", "timestamp_ntz") \
+        .add("valid_from", "timestamp_ntz").add("valid_to", "timestamp_ntz")
+    hist = spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
+    got = {r.category_label: r for r in H.listing_lifespan(hist).collect()}
+
+    by_key = {}
+    for r in rows:
+        by_key.setdefault(r["job_id"], []).append(r)
+    expected = {}
+    for versions in by_key.values():
+        last = max(versions, key=lambda v: v["valid_from"])
+        first = min(v["valid_from"] for v in versions)
+        e = expected.setdefault(last["category_label"], {"n": 0, "listed": 0, "days": [], "hours": []})
+        e["n"] += 1
+        if last["valid_to"] is None:
+            e["listed"] += 1
+        else:
+            span = last["valid_to"] - first
+            e["days"].append(span / dt.timedelta(days=1))
+            e["hours"].append((span // h) / 24)
+    assert set(got) == set(expected) == {"Sales", None}
+    for cat, e in expected.items():
+        r = got[cat]
+        assert (r.n_postings, r.n_listed, r.n_removed) == (e["n"], e["listed"], len(e["days"]))
+        hours = sorted(e["hours"])
+        mid = (hours[(len(hours) - 1) // 2] + hours[len(hours) // 2]) / 2
+        assert r.mean_days_listed == pytest.approx(sum(e["days"]) / len(e["days"]))
+        assert r.median_days_listed == pytest.approx(mid)
+
+
 def test_quality_checks_find_planted_violations(spark):
     df = spark.createDataFrame([("a", -0.01, 2.0, 1.0, "https://www.praca.example/1"),
                                 (" a", 0.0, 1.0, 1.0, "https://www.praca.example.pl.mirror.test/"),

@@ -285,6 +285,11 @@ def history_churn(spark: SparkSession, root: str) -> DataFrame:
     return H.churn_by_day(read_table(spark, root, "posting_history"))
 
 
+def listing_lifespan(spark: SparkSession, root: str) -> DataFrame:
+    """How long postings of each category stay listed before they leave the feed."""
+    return H.listing_lifespan(read_table(spark, root, "posting_history"))
+
+
 def history_version_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per posting: versions, first and last start, pay changes, open or not."""
     return H.version_summary(read_table(spark, root, "posting_history"))

@@ -3,11 +3,14 @@ the heavy operators must combine map-side before their shuffle."""
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from helpers import rows_equal
-from wakat.operators.analytics import company_leaderboard, regional_demand
+from wakat.operators.analytics import company_leaderboard, regional_demand, salary_band_distribution
 from wakat.operators.cleanse import latest_per_key
+from wakat.operators.history import listing_lifespan
 from wakat.operators.incremental import upsert
 from wakat.schemas import SILVER_COLUMNS, SILVER_SCHEMA
 
@@ -62,3 +65,45 @@ def test_reports_exact_on_a_hot_company(spark):
     assert (top[0].company_name, top[0].n) == ("Hot Co", 1000)
     demand = {r.voivodeship: r.n for r in regional_demand(df).collect()}
     assert demand["Mazowieckie"] == 1000 and sum(demand.values()) == 3000
+
+
+def skewed_history(spark, n=3000):
+    """History rows built here: a third of the postings share one category,
+    every other posting was removed after ``i % 48`` hours, and posting 0
+    has 300 versions of one hour each before it was removed."""
+    base = dt.datetime(2026, 1, 1)
+    schema = StructType(list(SILVER_SCHEMA.fields)).add("scd_id", "string").add("updated_at", "timestamp_ntz") \
+        .add("valid_from", "timestamp_ntz").add("valid_to", "timestamp_ntz")
+    names = [f.name for f in schema.fields]
+    rows = [{"job_id": 0, "category_label": "Hot", "valid_from": base + dt.timedelta(hours=v),
+             "valid_to": base + dt.timedelta(hours=v + 1)} for v in range(300)]
+    for i in range(1, n):
+        rows.append({"job_id": i, "category_label": "Hot" if i % 3 == 0 else f"C{i % 10}", "valid_from": base,
+                     "valid_to": base + dt.timedelta(hours=i % 48) if i % 2 == 0 else None})
+    return spark.createDataFrame([tuple(r.get(c) for c in names) for r in rows], schema), rows
+
+
+def test_listing_lifespan_exact_on_a_hot_category(spark):
+    hist, rows = skewed_history(spark)
+    hot = {r.category_label: r for r in listing_lifespan(hist).collect()}["Hot"]
+    removed_hours = [300] + [i % 48 for i in range(1, 3000) if i % 6 == 0]
+    assert (hot.n_postings, hot.n_removed, hot.n_listed) == (1000, len(removed_hours), 1000 - len(removed_hours))
+    days = sorted(h / 24 for h in removed_hours)
+    mid = (days[(len(days) - 1) // 2] + days[len(days) // 2]) / 2
+    assert hot.mean_days_listed == pytest.approx(sum(days) / len(days))
+    assert hot.median_days_listed == pytest.approx(mid)
+    plan = listing_lifespan(hist)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max" in plan and "partial_percentile" in plan
+
+
+def test_salary_bands_exact_on_a_hot_category(spark):
+    df = skewed_silver(spark).withColumn(
+        "salary_avg", F.when(F.col("job_id").isNull(), F.lit(7500)).otherwise(F.col("job_id") * 10).cast("decimal(12,2)"))
+    got = {(r.category_label, r.band_low): r.n for r in salary_band_distribution(df).collect()}
+    expected = {}
+    for r in df.select("category_label", "salary_avg").collect():
+        band = int(r.salary_avg // 5000) * 5000
+        expected[(r.category_label, band)] = expected.get((r.category_label, band), 0) + 1
+    assert got == expected and got[("IT", 5000)] >= 1000
+    plan = salary_band_distribution(df)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_count" in plan

@@ -3,6 +3,7 @@ exact round trips and the laws they promise, on the sf0.01 tables."""
 
 import json
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -193,11 +194,25 @@ def test_landing_a_day_again_replaces_its_files(spark, root):
 
     env_root = tempfile.mkdtemp(prefix="wakat-test-envelopes-")
     postings = feed_jobs.page_postings(read_table(spark, root, "feed_pages"))
-    feed_jobs.L.land_envelopes(feed_jobs.L.envelopes(postings, "first", size=5), env_root)
+    first = feed_jobs.L.land_envelopes(feed_jobs.L.envelopes(postings, "first", size=5), env_root)
+    first_files = sorted(p for p in Path(first).rglob("part-*"))
     feed_jobs.L.land_envelopes(feed_jobs.L.envelopes(postings, "second", size=500), env_root)
     landed = feed_jobs.L.read_envelopes(spark, env_root).collect()
     assert all(json.loads(r.content)["ingested_at"] == "second" for r in landed)
     assert sum(json.loads(r.content)["count"] for r in landed) == postings.count()
+    # The second landing hides the first from readers but deletes nothing.
+    assert first_files and all(p.exists() for p in first_files)
+
+    # A landing of one day replaces only that day; other days keep their files.
+    days = sorted({r.file_day for r in landed})
+    one_day = postings.where(F.col("run_day") == F.lit(days[-1]))
+    assert len(days) > 1 and one_day.count() > 0
+    feed_jobs.L.land_envelopes(feed_jobs.L.envelopes(one_day, "third"), env_root)
+    by_day = {}
+    for r in feed_jobs.L.read_envelopes(spark, env_root).collect():
+        by_day.setdefault(r.file_day, set()).add(json.loads(r.content)["ingested_at"])
+    assert set(by_day) == set(days) and by_day[days[-1]] == {"third"}
+    assert all(v == {"second"} for d, v in by_day.items() if d != days[-1])
 
 
 def test_key_range_table_rewrites_only_touched_ranges(spark, root):
@@ -235,7 +250,7 @@ def test_load_raw_reads_each_landed_file_once(spark, root):
     env_root = tempfile.mkdtemp(prefix="wakat-test-raw-")
     postings = feed_jobs.page_postings(read_table(spark, root, "feed_pages"))
     feed_jobs.L.land_envelopes(feed_jobs.L.envelopes(postings, "2026-07-01T06:00:00"), env_root)
-    raw = feed_jobs.L.load_raw(spark, f"{env_root}/year=*/month=*/day=*/part-*", base_path=env_root)
+    raw = feed_jobs.L.load_raw(spark, feed_jobs.L.landed_envelope_files(spark, env_root), base_path=env_root)
     assert dict(raw.dtypes)["raw_content"] == "variant"
     rows = raw.select("file_name", "ingested_at",
                       feed_jobs.J.results_length("raw_content").alias("n")).collect()

@@ -15,10 +15,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION_PREFIX = "version="
+VERSION_PREFIX = "version="
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -26,13 +26,13 @@ def _fs(spark: SparkSession, path: str):
 
 def committed_versions(spark: SparkSession, table_path: str) -> list[str]:
     """Names of the committed version folders of a table, oldest first."""
-    fs, hpath = _fs(spark, table_path)
+    fs, hpath = hadoop_fs(spark, table_path)
     if not fs.exists(hpath):
         return []
     names = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_VERSION_PREFIX):
+        if status.isDirectory() and name.startswith(VERSION_PREFIX):
             if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 names.append(name)
     return sorted(names)
@@ -44,7 +44,7 @@ def new_version_label(label: str | None = None) -> str:
     if label is None:
         now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
         label = f"{now}-{uuid.uuid4().hex[:8]}"
-    return _VERSION_PREFIX + label
+    return VERSION_PREFIX + label
 
 
 def write_version(df: DataFrame, table_path: str, label: str | None = None,
@@ -68,7 +68,7 @@ def read_latest(spark: SparkSession, table_path: str) -> DataFrame | None:
 
 def has_version(spark: SparkSession, table_path: str, label: str) -> bool:
     """True when a committed version with this label exists."""
-    return (_VERSION_PREFIX + label) in committed_versions(spark, table_path)
+    return (VERSION_PREFIX + label) in committed_versions(spark, table_path)
 
 
 def materialize(df: DataFrame, table_path: str, label: str | None = None) -> DataFrame:
@@ -84,7 +84,7 @@ _BATCH_PREFIX = "batch="
 def append_batch(df: DataFrame, table_path: str, label: str | None = None) -> str:
     """Append ``df`` to an append-only table as a new batch folder; earlier
     batches are never rewritten.  Returns the batch folder."""
-    name = new_version_label(label)[len(_VERSION_PREFIX):]
+    name = new_version_label(label)[len(VERSION_PREFIX):]
     path = f"{table_path.rstrip('/')}/{_BATCH_PREFIX}{name}"
     df.write.mode("errorifexists").parquet(path)
     return path
@@ -92,7 +92,7 @@ def append_batch(df: DataFrame, table_path: str, label: str | None = None) -> st
 
 def read_appended(spark: SparkSession, table_path: str, schema=None) -> DataFrame | None:
     """All committed batches of an append-only table (None if it has none)."""
-    fs, hpath = _fs(spark, table_path)
+    fs, hpath = hadoop_fs(spark, table_path)
     if not fs.exists(hpath):
         return None
     jvm = spark.sparkContext._jvm
@@ -112,7 +112,7 @@ def part_path(spark: SparkSession, version_path: str, part: str) -> str | None:
     """Path of one partition folder (such as ``state=open``) of a written
     version, or None when the write produced no rows for it."""
     path = f"{version_path.rstrip('/')}/{part}"
-    fs, hpath = _fs(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     return path if fs.exists(hpath) else None
 
 
@@ -124,7 +124,7 @@ def version_paths(spark: SparkSession, table_path: str) -> list[str]:
 def read_latest_before(spark: SparkSession, table_path: str, label: str) -> DataFrame | None:
     """The newest committed version older than ``label`` (None if there is
     none), so a step retried under the same label reads what it read first."""
-    older = [v for v in committed_versions(spark, table_path) if v < _VERSION_PREFIX + label]
+    older = [v for v in committed_versions(spark, table_path) if v < VERSION_PREFIX + label]
     if not older:
         return None
     return spark.read.parquet(f"{table_path.rstrip('/')}/{older[-1]}")
@@ -164,7 +164,7 @@ class KeyRangeTable:
     def _visible(self, before: str | None) -> list[str]:
         names = committed_versions(self.spark, self.path)
         if before is not None:
-            names = [v for v in names if v < _VERSION_PREFIX + before]
+            names = [v for v in names if v < VERSION_PREFIX + before]
         full = [i for i, v in enumerate(names) if v.endswith(_FULL_SUFFIX)]
         return names[full[-1]:] if full else names
 
@@ -176,7 +176,7 @@ class KeyRangeTable:
             return None
         out = {}
         for name in names:
-            fs, hpath = _fs(self.spark, f"{self.path}/{name}")
+            fs, hpath = hadoop_fs(self.spark, f"{self.path}/{name}")
             for status in fs.listStatus(hpath):
                 child = status.getPath().getName()
                 if status.isDirectory() and child.startswith(RANGE_COLUMN + "="):
@@ -195,7 +195,7 @@ class KeyRangeTable:
 
     def has(self, label: str) -> bool:
         """True when a version with this label is committed."""
-        return any(v in (_VERSION_PREFIX + label, _VERSION_PREFIX + label + _FULL_SUFFIX)
+        return any(v in (VERSION_PREFIX + label, VERSION_PREFIX + label + _FULL_SUFFIX)
                    for v in committed_versions(self.spark, self.path))
 
     def read(self, before: str | None = None) -> DataFrame:
@@ -209,7 +209,7 @@ class KeyRangeTable:
         NULL keys share a range with no bound, so their rows are spread over
         ``NULL_RANGE_TASKS`` tasks by a hash of the whole row."""
         from pyspark.sql import functions as F
-        name = new_version_label(label)[len(_VERSION_PREFIX):] + (_FULL_SUFFIX if full else "")
+        name = new_version_label(label)[len(VERSION_PREFIX):] + (_FULL_SUFFIX if full else "")
         ranged = df.withColumn(RANGE_COLUMN, self.range_of())
         salt = F.when(F.col(RANGE_COLUMN).isNull(),
                       F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(NULL_RANGE_TASKS))).otherwise(0)

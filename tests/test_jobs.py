@@ -188,6 +188,7 @@ def test_landing_a_day_again_replaces_its_files(spark, root):
         "run_id", "run_day", "page_no", "body")
     feed_jobs.L.land_pages(pages, landing).count()
     feed_jobs.L.land_pages(pages, landing).count()
+    assert not [p for p in Path(landing).rglob(".*") if p.is_file()], "a partly written page was left behind"
     files = feed_jobs.L.read_landed(spark, landing).collect()
     assert len(files) == pages.count()
     assert {r.content for r in files} == {r.body for r in pages.collect()}

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from wakat.functions.text import cleanse_place, surrogate_key
 from wakat.operators import analytics as A
+from wakat.operators import audits as U
 from wakat.operators import history as H
 from wakat.operators import quality as Q
 from wakat.operators.cleanse import cleanse_postings, dedupe_latest, type_violations
@@ -120,6 +121,35 @@ def test_salary_bands_against_brute_force(spark):
         assert r.cumulative_share == pytest.approx(below / total)
 
 
+def test_pay_revision_directions(spark):
+    t1, t2, t3 = T(2026, 1, 1), T(2026, 1, 2), T(2026, 1, 3)
+    deliveries = [("1", t1, 100.0, 200.0), ("1", t2, 200.0, 300.0),      # raised by 100
+                  ("2", t1, 100.0, 300.0), ("2", t2, 150.0, 250.0),      # bounds moved, midpoint kept
+                  ("3", t1, None, None), ("3", t2, 100.0, 200.0),        # disclosed
+                  ("4", t1, 100.0, 200.0), ("4", t2, 100.0, None),       # withdrawn
+                  ("5", t1, 100.0, None), ("5", t2, 200.0, None),        # no midpoint either side
+                  ("6", t1, 500.0, 700.0), ("6", t2, 300.0, 500.0),      # cut by 200 ...
+                  ("6", t3, 300.0, 500.0),                               # ... then redelivered unchanged
+                  (" 007", t1, 1.0, 1.0), ("7", t2, 3.0, 3.0),           # padded id is the same posting
+                  (None, t1, 1.0, 2.0), (None, t2, 5.0, 6.0)]            # no id: never a revision
+    stg = staging_rows(spark, [{"job_id": i, "loaded_at": t, "salary_min": lo, "salary_max": hi}
+                               for i, t, lo, hi in deliveries])
+    got = {r.direction: r for r in U.pay_revision_summary(stg).collect()}
+    expected = {"raised": [100.0, 2.0], "same midpoint": [0.0], "disclosed": [None], "withdrawn": [None],
+                "partial": [None], "cut": [-200.0]}
+    assert set(got) == set(expected)
+    total = sum(len(v) for v in expected.values())
+    for direction, changes in expected.items():
+        r = got[direction]
+        assert (r.n, r.share) == (len(changes), pytest.approx(len(changes) / total))
+        known = [c for c in changes if c is not None]
+        if known:
+            assert (r.mean_change, r.min_change, r.max_change) == (
+                pytest.approx(sum(known) / len(known)), min(known), max(known))
+        else:
+            assert (r.mean_change, r.min_change, r.max_change) == (None, None, None)
+
+
 def test_type_violations(spark):
     stg = staging_rows(spark, [
         {"job_id": "x", "loaded_at": T(2026, 1, 1)},

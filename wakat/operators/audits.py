@@ -63,6 +63,34 @@ def redelivery_changes(staged: DataFrame) -> DataFrame:
     return lagged.where(F.col("prev_loaded_at").isNotNull() & changed)
 
 
+def pay_revision_summary(staged: DataFrame) -> DataFrame:
+    """Pay revisions of redelivered postings (:func:`redelivery_changes`) by
+    what happened to the salary midpoint: ``raised``, ``cut``, ``same
+    midpoint`` (the bounds moved around it), ``disclosed`` (no midpoint
+    before), ``withdrawn`` (none after) or ``partial`` (none on either side),
+    with each direction's count and share of all revisions and the mean,
+    smallest and largest midpoint change where both midpoints are known.
+
+    There are at most six groups and every aggregate is combined map-side;
+    no median is kept, because changes are continuous and an exact median
+    would hold one value per revision of a hot direction."""
+    changes = redelivery_changes(staged)
+    before = (F.col("prev_salary_min") + F.col("prev_salary_max")) / F.lit(2)
+    after = (F.col("salary_min") + F.col("salary_max")) / F.lit(2)
+    direction = (F.when(before.isNull() & after.isNotNull(), "disclosed")
+                 .when(before.isNotNull() & after.isNull(), "withdrawn")
+                 .when(after > before, "raised")
+                 .when(after < before, "cut")
+                 .when(after == before, "same midpoint")
+                 .otherwise("partial"))
+    change = after - before
+    agg = changes.groupBy(direction.alias("direction")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(change).alias("mean_change"),
+        F.min(change).alias("min_change"), F.max(change).alias("max_change"))
+    return agg.select("direction", "n", (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("share"),
+                      "mean_change", "min_change", "max_change")
+
+
 def late_rows_below_mark(staged: DataFrame, silver: DataFrame, mark) -> DataFrame:
     """Staged deliveries stamped at or before silver's mark that silver lacks:
     no silver row with the same id and creation time (NULL equal to NULL) was

@@ -123,6 +123,11 @@ def redelivery_changes(spark: SparkSession, root: str) -> DataFrame:
     return U.redelivery_changes(_staging(spark, root))
 
 
+def pay_revision_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Pay revisions of redelivered postings by direction of the salary midpoint."""
+    return U.pay_revision_summary(_staging(spark, root))
+
+
 def late_rows_below_mark(spark: SparkSession, root: str) -> DataFrame:
     """Staged deliveries the strict high-water filter will never carry into silver."""
     silver = _silver(spark, root)

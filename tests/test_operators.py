@@ -150,6 +150,21 @@ def test_pay_revision_directions(spark):
             assert (r.mean_change, r.min_change, r.max_change) == (None, None, None)
 
 
+def test_company_reposting(spark):
+    c1, c2, c3 = T(2026, 1, 1), T(2026, 2, 1), T(2026, 3, 1)
+    rows = [("A", 1, c1), ("A", 1, c2),              # reposted
+            ("A", 2, c1), ("A", 2, c1),              # same creation twice: not a repost
+            ("A", 3, None), ("A", 3, c3),            # NULL creation time is its own value
+            ("B", 1, c1),                            # id 1 under another company, posted once
+            (None, 4, c1), (None, 4, c2),            # NULL company is its own group
+            ("C", None, c1), ("C", None, c2),        # no id: ignored
+            ("D", 5, None), ("D", 5, None)]          # two NULL creation times are one value
+    silver = silver_rows(spark, [{"company_name": c, "job_id": i, "created_at": t, "loaded_at": c1}
+                                 for c, i, t in rows])
+    got = {r.company_name: (r.n_ids, r.n_reposted, r.repost_share) for r in U.company_reposting(silver).collect()}
+    assert got == {"A": (3, 2, pytest.approx(2 / 3)), None: (1, 1, 1.0)}
+
+
 def test_type_violations(spark):
     stg = staging_rows(spark, [
         {"job_id": "x", "loaded_at": T(2026, 1, 1)},

@@ -28,6 +28,27 @@ def reposted_ids(silver: DataFrame) -> DataFrame:
     return agg.where(F.col("_n_created") > 1).drop("_n_created")
 
 
+def company_reposting(silver: DataFrame) -> DataFrame:
+    """Per company (NULL its own group), the non-NULL ids it posted and how
+    many of them it reposted with a different creation time (a NULL creation
+    time counts as one value), with the reposted share; only companies with
+    at least one repost.  Reposting the same role hints at a post that is
+    hard to fill.  An id listed under two companies counts for each.
+
+    Two grouped aggregates, per (company, id) and then per company, both
+    combined map-side, so a company holding many postings is pre-reduced on
+    every mapper.  No rank is computed: a window over all companies would
+    run in one task."""
+    per_id = (silver.where(F.col("job_id").isNotNull())
+              .groupBy("company_name", "job_id")
+              .agg((F.count_distinct("created_at") + F.max(F.col("created_at").isNull().cast("int"))).alias("_n")))
+    reposted = F.col("_n") > 1
+    agg = per_id.groupBy("company_name").agg(F.count(F.lit(1)).alias("n_ids"),
+                                             F.count_if(reposted).alias("n_reposted"))
+    return (agg.where(F.col("n_reposted") > 0)
+            .select("company_name", "n_ids", "n_reposted", (F.col("n_reposted") / F.col("n_ids")).alias("repost_share")))
+
+
 def duplicate_deliveries(staged: DataFrame) -> DataFrame:
     """Groups of staging rows with one id (as a number) and one load time that
     hold more than one row, with the number of distinct whole rows

@@ -113,6 +113,11 @@ def reposted_ids(spark: SparkSession, root: str) -> DataFrame:
     return U.reposted_ids(_silver(spark, root))
 
 
+def company_reposting(spark: SparkSession, root: str) -> DataFrame:
+    """Per company, ids posted and ids reposted with a new creation time."""
+    return U.company_reposting(_silver(spark, root))
+
+
 def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Postings staged more than once in one load: repeats versus conflicting copies."""
     return U.duplicate_deliveries(_staging(spark, root))

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from helpers import rows_equal
 from wakat.operators.analytics import company_leaderboard, regional_demand, salary_band_distribution
+from wakat.operators.audits import company_reposting
 from wakat.operators.cleanse import latest_per_key
 from wakat.operators.history import listing_lifespan
 from wakat.operators.incremental import upsert
@@ -107,3 +108,27 @@ def test_salary_bands_exact_on_a_hot_category(spark):
     assert got == expected and got[("IT", 5000)] >= 1000
     plan = salary_band_distribution(df)._jdf.queryExecution().executedPlan().toString()
     assert "partial_count" in plan
+
+
+def test_company_reposting_exact_on_a_hot_company(spark):
+    base = dt.datetime(2026, 1, 1)
+    rows = []
+    for i in range(3000):
+        hot = i % 3 == 0
+        # the hot company posts ids 0..99 over and over with 1 to 3 creation times each
+        job_id = (i // 3) % 100 if hot else 1000 + i
+        created = base + dt.timedelta(days=(i // 300) % (1 + job_id % 3)) if hot else base
+        rows.append((job_id, None, None, "Hot Co" if hot else f"Co {i % 50}", None, None, None, None, None,
+                     None, None, created, base))
+    df = spark.createDataFrame(rows, SILVER_SCHEMA)
+    created_by_id = {}
+    for r in rows:
+        created_by_id.setdefault((r[3], r[0]), set()).add(r[11])
+    hot_ids = [k for k in created_by_id if k[0] == "Hot Co"]
+    n_reposted = sum(1 for k in hot_ids if len(created_by_id[k]) > 1)
+    got = {r.company_name: r for r in company_reposting(df).collect()}
+    assert 0 < n_reposted < len(hot_ids)
+    assert set(got) == {"Hot Co"}
+    assert (got["Hot Co"].n_ids, got["Hot Co"].n_reposted) == (len(hot_ids), n_reposted)
+    plan = company_reposting(df)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_count" in plan

@@ -67,7 +67,9 @@ def redelivery_changes(staged: DataFrame) -> DataFrame:
     (NULL versus a value is a difference), with the previous bounds.
 
     Deliveries are first reduced to one pay pair per (id, load time), the
-    greatest; the lag window is partitioned by id only."""
+    greatest; the lag window is partitioned by id only, and after that
+    reduction holds at most one row per load of the id, however many copies
+    a load delivered."""
     d = (staged.select(job_id_number("job_id").alias("job_id"), "loaded_at", "salary_min", "salary_max")
          .where(F.col("job_id").isNotNull() & F.col("loaded_at").isNotNull()))
     per_load = (d.groupBy("job_id", "loaded_at")

@@ -9,11 +9,11 @@ from pyspark.sql.types import StructType
 
 from helpers import rows_equal
 from wakat.operators.analytics import company_leaderboard, regional_demand, salary_band_distribution
-from wakat.operators.audits import company_reposting
+from wakat.operators.audits import company_reposting, pay_revision_summary
 from wakat.operators.cleanse import latest_per_key
 from wakat.operators.history import listing_lifespan
 from wakat.operators.incremental import upsert
-from wakat.schemas import SILVER_COLUMNS, SILVER_SCHEMA
+from wakat.schemas import SILVER_COLUMNS, SILVER_SCHEMA, STAGING_SCHEMA
 
 
 def skewed_silver(spark, n=3000):
@@ -132,3 +132,25 @@ def test_company_reposting_exact_on_a_hot_company(spark):
     assert (got["Hot Co"].n_ids, got["Hot Co"].n_reposted) == (len(hot_ids), n_reposted)
     plan = company_reposting(df)._jdf.queryExecution().executedPlan().toString()
     assert "partial_count" in plan
+
+
+def test_pay_revisions_exact_on_a_hot_direction(spark):
+    base = dt.datetime(2026, 1, 1)
+    rows, expected = [], {}
+    for job in range(900):
+        # every third posting is raised by 100 on each of its 4 loads; the rest
+        # alternate a cut of 50 with a raise of 50
+        for load in range(4):
+            pay = 1000.0 + (100.0 * load if job % 3 == 0 else (-50.0 if load % 2 else 0.0))
+            rows.append({"job_id": str(job), "loaded_at": base + dt.timedelta(days=load),
+                         "salary_min": pay, "salary_max": pay})
+            if load:
+                prev = rows[-2]["salary_min"]
+                d = "raised" if pay > prev else "cut"
+                expected[d] = expected.get(d, 0) + 1
+    names = [f.name for f in STAGING_SCHEMA.fields]
+    stg = spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], STAGING_SCHEMA)
+    got = {r.direction: r.n for r in pay_revision_summary(stg).collect()}
+    assert got == expected and expected["raised"] > sum(expected.values()) / 3
+    plan = pay_revision_summary(stg)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_count" in plan and "partial_max" in plan

@@ -44,3 +44,8 @@ def test_pay_revisions_read_four_columns(spark, root):
     (filters, schema), = scans(reports.pay_revision_summary(spark, root))
     assert schema == "struct<job_id:string,salary_min:double,salary_max:double,loaded_at:timestamp_ntz>"
     assert "IsNotNull(loaded_at)" in filters
+
+
+def test_listing_lifespan_reads_four_history_columns(spark, root):
+    (_, schema), = scans(reports.listing_lifespan(spark, root))
+    assert schema == "struct<job_id:bigint,category_label:string,valid_from:timestamp_ntz,valid_to:timestamp_ntz>"

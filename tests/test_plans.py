@@ -49,3 +49,9 @@ def test_pay_revisions_read_four_columns(spark, root):
 def test_listing_lifespan_reads_four_history_columns(spark, root):
     (_, schema), = scans(reports.listing_lifespan(spark, root))
     assert schema == "struct<job_id:bigint,category_label:string,valid_from:timestamp_ntz,valid_to:timestamp_ntz>"
+
+
+def test_company_reposting_reads_three_silver_columns(spark, root):
+    (filters, schema), = scans(reports.company_reposting(spark, root))
+    assert schema == "struct<job_id:bigint,company_name:string,created_at:timestamp_ntz>"
+    assert "IsNotNull(job_id)" in filters

@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from wakat.llm.labelled import labelled_texts
 from wakat.llm.words import TOKENS, doc_of, per_doc, slices, split_words
 
 WORD_BUCKETS, CLASSES, RANK = 1 << 16, 16, 8
@@ -124,13 +125,13 @@ def _columns(docs: DataFrame, text: str, metadata: list[str]) -> list:
     return [F.col(text).alias("text"), *(F.col(m).cast("double").alias(f"m{k}") for k, m in enumerate(metadata))]
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "quality", metadata: tuple[str, ...] = (),
-          max_texts: int = 8_000) -> FactorisationMachine:
-    """Fit on at most ``max_texts`` rows with a label of 0 or 1, chosen by a hash
-    of the text.  Without labels every text scores one half."""
+def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality",
+          metadata: tuple[str, ...] = (), max_texts: int = 8_000) -> FactorisationMachine:
+    """Fit on the rows of ``docs`` that ``labels`` marks 0 or 1, at most
+    ``max_texts``, chosen by a hash of the id.  Without labels every text scores
+    one half."""
     names = [f"m{k}" for k in range(len(metadata))]
-    rows = (labelled.select(*_columns(labelled, text, list(metadata)), F.col(label).cast("int").alias("label"))
-            .where("label in (0, 1)").orderBy(F.xxhash64("text"), "label").limit(max_texts))
+    rows = labelled_texts(docs, labels, doc_id, text, label, max_texts, metadata).select("text", *names, "label")
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -172,6 +173,6 @@ def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality")
-    machine = train(docs.where(~held_out).join(labels, "doc_id"), metadata=("n_chars",))
+    machine = train(docs.where(~held_out), labels, metadata=("n_chars",))
     return quality(docs, machine, metadata=("n_chars",)).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

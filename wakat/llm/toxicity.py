@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from wakat.llm.labelled import labelled_texts
 from wakat.llm.words import SPACES, slices, utf8
 
 #: Places of the second and third letter after the first, with their weight.
@@ -193,17 +194,15 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
     return w[:-1], float(w[-1])
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "toxic", max_texts: int = 20_000,
-          max_words: int = 3_000) -> ToxicityModel:
-    """Fit a model on rows of text and a label of 0 or 1; others are ignored.
+def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic",
+          max_texts: int = 20_000, max_words: int = 3_000) -> ToxicityModel:
+    """Fit a model on the rows of ``docs`` that ``labels`` marks 0 or 1.
 
-    At most ``max_texts`` texts are used, chosen by a hash of the text, and at
-    most ``max_words`` words of each kind.  Toxic words are those that five
-    different contexts in toxic texts have and no clean text.  Without any, every
-    text gets the share of toxic texts as its score."""
-    rows = (labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("toxic"))
-            .where(F.col("text").isNotNull() & F.col("toxic").isin(0, 1)).distinct()
-            .orderBy(F.xxhash64("text"), "toxic").limit(max_texts).persist())
+    At most ``max_texts`` labels are used, chosen by a hash of the id, so that only
+    their texts leave the scan; and at most ``max_words`` words of each kind.  Toxic
+    words are those that five different contexts in toxic texts have and no clean
+    text.  Without any, every text gets the share of toxic texts as its score."""
+    rows = labelled_texts(docs, labels, doc_id, text, label, max_texts).withColumnRenamed("label", "toxic").persist()
     evidence = _word_evidence(rows).persist()
     bad = [r.word for r in evidence.where("clean = 0 and toxic >= 5").orderBy(F.desc("toxic"), "word").limit(max_words).collect()]
     good = [r.word for n, order in ((max_words // 2, F.desc("clean")), (max_words, F.xxhash64("word")))
@@ -245,6 +244,6 @@ def toxicity_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select(
         "doc_id", "text", (F.crc32(F.col("doc_id").cast("string")) % 3 == 1).alias("held_out"))
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    model = train(docs.where("not held_out").join(labels, "doc_id"))
+    model = train(docs.where("not held_out"), labels)
     return (docs.select("doc_id", "held_out", toxicity("text", model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))

@@ -220,7 +220,7 @@ def test_key_range_table_rewrites_only_touched_ranges(spark, root):
     from wakat.sources import store
     base = read_table(spark, root, "silver_postings").select(*SILVER_COLUMNS)
     folder = tempfile.mkdtemp(prefix="wakat-test-ranges-")
-    table = store.KeyRangeTable(spark, folder + "/silver", "job_id", 1000, base, min_partial_ranges=1)
+    table = store.KeyRangeTable(spark, folder + "/silver", "job_id", 1000, base)
     assert table.read().count() == base.count()
     first = table.apply(base.limit(0), lambda rows, upd: rows)
     assert first.count() == base.count()

@@ -109,6 +109,12 @@ def mart_from_silver(silver: DataFrame) -> DataFrame:
     return star_from_silver(silver)["mart"]
 
 
+def calendar_of(postings: DataFrame) -> DataFrame:
+    """The calendar from the first to the last creation day of ``postings``."""
+    first, last = postings.agg(F.min(F.to_date("created_at")), F.max(F.to_date("created_at"))).first()
+    return dim_date(postings.sparkSession, first or CALENDAR_START, (last - first).days + 1 if first else 0)
+
+
 CALENDAR_START = _dt.date(2025, 1, 1)
 CALENDAR_DAYS = 10000
 

@@ -271,7 +271,7 @@ def upsert_postings(spark: SparkSession, root: str) -> DataFrame:
     ws = Workspace(spark, "upsert_postings")
     staging = read_table(spark, root, "stg_postings")
     table = ws.silver(read_table(spark, root, "silver_postings"))
-    return table.apply(silver_updates(staging, None), lambda rows, upd: upsert(rows, upd, "job_id", null_keys="new"))
+    return table.apply(silver_updates(guard_types(staging), None), lambda rows, upd: upsert(rows, upd, "job_id", null_keys="new"))
 
 
 def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
@@ -325,8 +325,10 @@ def refresh_layers(spark: SparkSession, root: str, run_at: _dt.datetime = DEFAUL
     raw = raw if raw is not None else read_table(spark, root, "jobs_raw")
     base_staging = read_table(spark, root, "stg_postings")
     staging_now = staging_with_appends(ws, base_staging)
+    # Bad rows, stored or new, fail the run before anything is written.
+    assert_no_type_violations(staging_now)
     new_rows = stage_postings(raw, staging_now if high_water else None)
-    ws.append(new_rows, "stg_postings")
+    ws.append(guard_types(new_rows), "stg_postings")
     staging_now = staging_with_appends(ws, base_staging)
 
     table = ws.silver(read_table(spark, root, "silver_postings"))
@@ -359,8 +361,9 @@ def backfill_by_day(spark: SparkSession, root: str) -> DataFrame:
     raw = read_table(spark, root, "jobs_raw")
     base_staging = read_table(spark, root, "stg_postings")
     table = ws.silver(read_table(spark, root, "silver_postings"))
-    silver = table.read()
-    assert_no_type_violations(base_staging)
+    # Staging may be ahead of silver; afterwards, only days with newer documents
+    # have anything to add.
+    silver = load_silver(table, base_staging)
     has_postings = F.size(F.try_variant_get(F.parse_json("raw_content"), "$.results", "array<variant>")) > 0
     per_day = (raw.groupBy(F.to_date("ingested_at").alias("d"))
                .agg(F.max("ingested_at").alias("newest"),
@@ -375,7 +378,7 @@ def backfill_by_day(spark: SparkSession, root: str) -> DataFrame:
             continue
         day_raw = raw.where(F.to_date("ingested_at") == F.lit(day))
         new_rows = extract_postings(flatten_results(newer_than(day_raw, staging_mark, "ingested_at")))
-        ws.append(new_rows, "stg_postings")
+        ws.append(guard_types(new_rows), "stg_postings")
         staging_now = staging_with_appends(ws, base_staging)
         if newest_with_postings is not None:
             staging_mark = max(staging_mark, newest_with_postings) if staging_mark else newest_with_postings

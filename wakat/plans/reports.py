@@ -20,7 +20,7 @@ from wakat.operators.cleanse import cleanse_postings, dedupe_latest, type_violat
 from wakat.operators.incremental import schema_drift
 from wakat.operators.staging import high_water_mark, newer_than
 from wakat.operators.star import (dim_category as _dim_category, dim_company as _dim_company,
-                                  dim_date, dim_location as _dim_location, fact_postings as _fact,
+                                  calendar_of, dim_location as _dim_location, fact_postings as _fact,
                                   mart_from_silver, star_from_silver)
 from wakat.schemas import DEFAULT_URL_PATTERN, PROVINCES
 from wakat.sources.tables import read_table
@@ -73,12 +73,14 @@ def salary_transparency_by_province(spark: SparkSession, root: str) -> DataFrame
 
 def hiring_velocity(spark: SparkSession, root: str) -> DataFrame:
     """Postings per creation day with gaps filled, day-over-day change and 7-day mean."""
-    return A.hiring_velocity(mart_from_silver(_silver(spark, root)), dim_date(spark))
+    silver = _silver(spark, root)
+    return A.hiring_velocity(mart_from_silver(silver), calendar_of(silver))
 
 
 def weekend_posting_share(spark: SparkSession, root: str) -> DataFrame:
     """Share of postings created on weekends, per month."""
-    return A.weekend_posting_share(_silver(spark, root), dim_date(spark))
+    silver = _silver(spark, root)
+    return A.weekend_posting_share(silver, calendar_of(silver))
 
 
 def company_leaderboard(spark: SparkSession, root: str, k: int = 20) -> DataFrame:

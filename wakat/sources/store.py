@@ -146,16 +146,13 @@ class KeyRangeTable:
     roughly in order (new postings get new ids, redeliveries touch recent
     ones), a refresh touches a few recent ranges instead of the whole table.
     The ``base`` table stands for the contents until the first version is
-    written.  While the table has fewer than ``min_partial_ranges`` ranges,
-    writes rewrite it whole.
+    written.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, width: int, base: DataFrame,
-                 min_partial_ranges: int = 16):
+    def __init__(self, spark: SparkSession, path: str, key: str, width: int, base: DataFrame):
         self.spark, self.path, self.key, self.width = spark, path.rstrip("/"), key, width
         self.base = base
         self.schema = base.schema
-        self.min_partial_ranges = min_partial_ranges
 
     def range_of(self) -> "F.Column":
         from pyspark.sql import functions as F
@@ -229,11 +226,6 @@ class KeyRangeTable:
         if paths is None:
             self._write(rewrite(self.base, changes), label, full=True)
             return self.read()
-        if len(paths) < self.min_partial_ranges:
-            # With few ranges a full rewrite costs about the same as a partial
-            # one and saves finding the touched ranges first.
-            self._write(rewrite(self._read_paths(paths.values()), changes), label, full=True)
-            return self.read()
         # The changes are used twice (to find the ranges and to rewrite them),
         # so they are checkpointed to the shared folder once.
         from wakat.session import checkpoint_dir

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wakat.functions import json as J
 from wakat.functions.text import cleanse_place
-from wakat.operators.cleanse import cleanse_postings, latest_per_key
+from wakat.operators.cleanse import cleanse_postings, guard_types, latest_per_key
 from wakat.operators.staging import extract_postings, flatten_results
 from wakat.schemas import SILVER_COLUMNS, SILVER_ID_RANGE
 from wakat.sources import feed as FD
@@ -77,7 +77,7 @@ def stream_landing(spark: SparkSession, root: str, folder: str) -> DataFrame:
         if table.has(label):
             return
         docs = distinct_documents(batch).drop("_digest")
-        incoming = cleanse_postings(extract_postings(flatten_results(docs)))
+        incoming = cleanse_postings(guard_types(extract_postings(flatten_results(docs))))
         # Only the job-id ranges the batch touches are rewritten; a retried
         # batch reads the versions from before its own label.
         table.apply(incoming, merge_latest, label=label, before=label)

@@ -45,6 +45,16 @@ def test_envelopes_bounded_and_complete(spark, root):
         assert doc["count"] == len(doc["results"]) and doc["ingested_at"] == "2026-07-01T06:00:00"
 
 
+def test_envelopes_stay_bounded_when_postings_are_held_back(spark, root):
+    postings = feed_jobs.page_postings(read_table(spark, root, "feed_pages")).where("pos % 3 != 0")
+    rows = feed_jobs.L.envelopes(postings, "t", size=7).collect()
+    per_day = {}
+    for r in rows:
+        per_day.setdefault(r.run_day, []).append(r["count"])
+    assert sum(r["count"] for r in rows) == postings.count()
+    assert all(sorted(counts)[1:] == [7] * (len(counts) - 1) for counts in per_day.values())
+
+
 def test_land_daily_envelopes_counts(spark, root):
     got = {r.run_day: (r.n_postings, r.n_envelopes) for r in feed_jobs.land_daily_envelopes(spark, root).collect()}
     per_day = feed_jobs.page_postings(read_table(spark, root, "feed_pages")).groupBy("run_day").count().collect()
@@ -188,10 +198,15 @@ def test_landing_a_day_again_replaces_its_files(spark, root):
         "run_id", "run_day", "page_no", "body")
     feed_jobs.L.land_pages(pages, landing).count()
     feed_jobs.L.land_pages(pages, landing).count()
-    assert not [p for p in Path(landing).rglob(".*") if p.is_file()], "a partly written page was left behind"
+    assert not list(Path(landing).rglob(".*.partial")), "a partly written page was left behind"
     files = feed_jobs.L.read_landed(spark, landing).collect()
     assert len(files) == pages.count()
     assert {r.content for r in files} == {r.body for r in pages.collect()}
+    # A later landing with fewer pages of a day leaves none of the day's old ones.
+    day, run_id = pages.groupBy("run_day").agg(F.count("*"), F.min("run_id")).orderBy(F.desc("count(1)")).first()[::2]
+    fewer = pages.where((F.col("run_day") == F.lit(day)) & (F.col("run_id") == run_id)).limit(1)
+    feed_jobs.L.land_pages(fewer, landing)
+    assert feed_jobs.L.read_landed(spark, landing).where(F.date_add("file_day", 1) == F.lit(day)).count() == 1
 
     env_root = tempfile.mkdtemp(prefix="wakat-test-envelopes-")
     postings = feed_jobs.page_postings(read_table(spark, root, "feed_pages"))
@@ -226,13 +241,18 @@ def test_key_range_table_rewrites_only_touched_ranges(spark, root):
     assert first.count() == base.count()
     one_id = base.where("job_id IS NOT NULL").agg(F.max("job_id")).first()[0]
     update = base.where(F.col("job_id") == one_id).limit(1).withColumn("job_title", F.lit("changed"))
+    earlier = table.ranges()
     after = table.apply(update, lambda rows, upd: layers.upsert(rows, upd, "job_id"))
     expected = layers.upsert(base, update, "job_id")
     ok, why = rows_equal([tuple(r) for r in after.collect()], [tuple(r) for r in expected.collect()])
     assert ok, why
-    newest = store.committed_versions(spark, folder + "/silver")[-1]
-    written = [p.name for p in (__import__("pathlib").Path(folder) / "silver" / newest).iterdir() if p.is_dir()]
-    assert written == [f"key_range={one_id // 1000}"]
+    now = table.ranges()
+    assert [name for name in now if now[name] != earlier.get(name)] == [f"key_range={one_id // 1000}"]
+    # A range that a rewrite empties is gone.
+    in_range = F.floor(F.col("job_id") / 1000) == one_id // 1000
+    emptied = table.apply(update, lambda rows, upd: rows.limit(0))
+    assert emptied.where(in_range).count() == 0
+    assert emptied.count() == expected.count() - expected.where(in_range).count()
     assert table.replace(base).count() == base.count()
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakat.functions.text import word_pattern
+from wakat.operators.star import date_key
 
 # Seniority labels by title words, first match wins; titles matching neither
 # list are Mid.
@@ -139,25 +140,20 @@ def daily_counts(mart: DataFrame) -> DataFrame:
             .groupBy(F.to_date("created_at").alias("date_full")).agg(F.count(F.lit(1)).alias("n")))
 
 
-def hiring_velocity(mart: DataFrame, calendar: DataFrame) -> DataFrame:
+def hiring_velocity(mart: DataFrame) -> DataFrame:
     """Postings per creation day over every calendar day from the first to the
     last creation date (empty days 0), the change from the day before and the
     trailing seven-day mean.
 
-    The window runs over calendar days only (at most the calendar's fixed
-    size), after the postings were reduced to one count per day."""
+    The window runs over calendar days only, after the postings were reduced to
+    one count per day."""
     daily = daily_counts(mart)
-    bounds = daily.agg(F.min("date_full").alias("lo"), F.max("date_full").alias("hi")).first()
-    if bounds.lo is None:
-        days = calendar.where(F.lit(False))
-    else:
-        days = calendar.where(F.col("date_full").between(F.lit(bounds.lo), F.lit(bounds.hi)))
-    filled = (days.select("date_full", "date_key")
-              .join(daily, on="date_full", how="left")
-              .withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("bigint")))
+    days = (daily.agg(F.min("date_full").alias("first"), F.max("date_full").alias("last"))
+            .select(F.explode(F.sequence("first", "last")).alias("date_full")))
+    filled = days.join(daily, on="date_full", how="left").withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("bigint"))
     w = Window.orderBy("date_full")
     return filled.select(
-        "date_full", "date_key", "n",
+        "date_full", date_key("date_full").alias("date_key"), "n",
         (F.col("n") - F.lag("n").over(w)).cast("bigint").alias("change"),
         F.avg("n").over(w.rowsBetween(-6, Window.currentRow)).cast("double").alias("avg_7d"),
     )

@@ -191,8 +191,10 @@ def quality_report(spark: SparkSession, star: dict[str, DataFrame],
     for col, parent, field in [("category_key", category, "category_key"),
                                ("company_key", company, "company_key"),
                                ("location_key", location, "location_key")]:
-        parts.append(check_relationship(fact.select(col), col, parent, field)
-                     .agg(F.count(F.lit(1)).alias("failures"))
+        # One row per key, so a key that most rows share costs no more than others.
+        keys = fact.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
+        parts.append(check_relationship(keys, col, parent, field)
+                     .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("failures"))
                      .select(F.lit("fact").alias("table_name"), F.lit("relationships").alias("check_name"),
                              F.lit(col).alias("column_name"), "failures"))
 

@@ -105,8 +105,10 @@ def star_from_silver(silver: DataFrame) -> dict[str, DataFrame]:
 
 
 def mart_from_silver(silver: DataFrame) -> DataFrame:
-    """The mart of a first build from silver."""
-    return star_from_silver(silver)["mart"]
+    """The mart's columns taken straight from silver, one row per silver row.
+    Silver holds every value that the dimensions would give back, so reports
+    need one scan and no join."""
+    return silver.withColumn("salary_avg", salary_midpoint()).select(*MART_COLUMNS)
 
 
 def calendar_of(postings: DataFrame) -> DataFrame:

@@ -175,27 +175,29 @@ def write_star(ws: Workspace, silver: DataFrame) -> dict[str, DataFrame]:
     return out
 
 
+def refresh_fact(ws: Workspace, silver: DataFrame, rebuild: bool = False) -> DataFrame:
+    """Upsert into the fact only the silver rows loaded after the fact's own
+    newest load (a first build when the fact has no version yet or ``rebuild``
+    is set).  The fact is stored in job-id ranges, so an upsert rewrites only
+    touched ranges."""
+    fact_all = fact_postings(silver)
+    table = ws.ranged("fact", fact_all.limit(0))
+    if rebuild or not table.exists():
+        return table.replace(fact_all)
+    fresh = fact_postings(newer_than(silver, high_water_mark(table.read())))
+    # Matched on job_id, which job_posting_key hashes: the same match for every
+    # real id, while NULL ids (all hashing to one key) never match, as in silver.
+    return table.apply(fresh, lambda rows, upd: upsert(rows, upd, "job_id"))
+
+
 def refresh_dims_and_fact(ws: Workspace, silver: DataFrame, rebuild: bool = False) -> dict[str, DataFrame]:
-    """Rebuild the dimensions from all of silver, then upsert into the fact
-    only the silver rows loaded after the fact's own newest load (a first
-    build when the fact has no version yet or ``rebuild`` is set).  The fact
-    is stored in job-id ranges, so an upsert rewrites only touched ranges."""
-    out = {
+    """Rebuild the dimensions from all of silver, then refresh the fact."""
+    return {
         "dim_company": ws.save(dim_company(silver), "dim_company"),
         "dim_location": ws.save(dim_location(silver), "dim_location"),
         "dim_category": ws.save(dim_category(silver), "dim_category"),
+        "fact": refresh_fact(ws, silver, rebuild),
     }
-    fact_all = fact_postings(silver)
-    table = ws.ranged("fact", fact_all.limit(0))
-    if rebuild or not table.exists():
-        out["fact"] = table.replace(fact_all)
-    else:
-        fresh = fact_postings(newer_than(silver, high_water_mark(table.read())))
-        # Matched on job_id, which job_posting_key hashes: the same match for
-        # every real id, while NULL ids (all hashing to one key) never match,
-        # as in silver.
-        out["fact"] = table.apply(fresh, lambda rows, upd: upsert(rows, upd, "job_id"))
-    return out
 
 
 def refresh_mart(ws: Workspace, star: dict[str, DataFrame], rebuild: bool = False) -> DataFrame:

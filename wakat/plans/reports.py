@@ -1,8 +1,7 @@
 """Report and check jobs: each reads the layer tables from folder ``root`` and
 returns a DataFrame, without writing anything.
 
-Analytics over "postings" use the mart of a first build from silver (one row
-per silver row when dimension keys are distinct), built in the same plan.
+Analytics over "postings" use the mart's columns, taken straight from silver.
 """
 
 from __future__ import annotations
@@ -19,8 +18,7 @@ from wakat.operators import quality as Q
 from wakat.operators.cleanse import cleanse_postings, dedupe_latest, type_violations as _type_violations
 from wakat.operators.incremental import schema_drift
 from wakat.operators.staging import high_water_mark, newer_than
-from wakat.operators.star import (dim_category as _dim_category, dim_company as _dim_company,
-                                  calendar_of, dim_location as _dim_location, fact_postings as _fact,
+from wakat.operators.star import (calendar_of, dim_location as _dim_location, fact_postings as _fact,
                                   mart_from_silver, star_from_silver)
 from wakat.schemas import DEFAULT_URL_PATTERN, PROVINCES
 from wakat.sources.tables import read_table
@@ -73,8 +71,7 @@ def salary_transparency_by_province(spark: SparkSession, root: str) -> DataFrame
 
 def hiring_velocity(spark: SparkSession, root: str) -> DataFrame:
     """Postings per creation day with gaps filled, day-over-day change and 7-day mean."""
-    silver = _silver(spark, root)
-    return A.hiring_velocity(mart_from_silver(silver), calendar_of(silver))
+    return A.hiring_velocity(mart_from_silver(_silver(spark, root)))
 
 
 def weekend_posting_share(spark: SparkSession, root: str) -> DataFrame:
@@ -193,33 +190,6 @@ def schema_drift_check(spark: SparkSession, root: str) -> DataFrame:
     return schema_drift(spark, _silver(spark, root), _staging(spark, root))
 
 
-# --- star schema, read only ---------------------------------------------------
-
-def dim_company(spark: SparkSession, root: str) -> DataFrame:
-    """Company dimension of silver."""
-    return _dim_company(_silver(spark, root))
-
-
-def dim_location(spark: SparkSession, root: str) -> DataFrame:
-    """Location dimension of silver."""
-    return _dim_location(_silver(spark, root))
-
-
-def dim_category(spark: SparkSession, root: str) -> DataFrame:
-    """Category dimension of silver."""
-    return _dim_category(_silver(spark, root))
-
-
-def fact_postings(spark: SparkSession, root: str) -> DataFrame:
-    """Posting fact of silver."""
-    return _fact(_silver(spark, root))
-
-
-def market_overview(spark: SparkSession, root: str) -> DataFrame:
-    """Market mart of a first build from silver."""
-    return mart_from_silver(_silver(spark, root))
-
-
 # --- data tests ----------------------------------------------------------------
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
@@ -277,11 +247,6 @@ def check_source_freshness(spark: SparkSession, root: str,
     return Q.freshness(read_table(spark, root, "jobs_raw"), "ingested_at", now)
 
 
-def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """All 23 data tests on the star schema of silver (computed, not written)."""
-    return Q.quality_report(spark, star_from_silver(_silver(spark, root)))
-
-
 # --- history, read only ------------------------------------------------------
 
 def history_as_of(spark: SparkSession, root: str, at: _dt.datetime = _dt.datetime(2026, 4, 15, 12)) -> DataFrame:

@@ -102,7 +102,7 @@ SURROGATE_NULL_TOKEN = "_dbt_utils_surrogate_key_null_"
 
 # Job ids per stored silver range: a refresh rewrites only the ranges its
 # updates touch.
-SILVER_ID_RANGE = 10000
+SILVER_ID_RANGE = 1_000_000
 
 # Postings per page of the search API.
 PAGE_SIZE = 50

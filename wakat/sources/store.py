@@ -13,7 +13,10 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wakat.session import checkpoint_dir
 
 VERSION_PREFIX = "version="
 
@@ -131,54 +134,42 @@ def read_latest_before(spark: SparkSession, table_path: str, label: str) -> Data
 
 
 RANGE_COLUMN = "key_range"
-NULL_RANGE_TASKS = 64
-_FULL_SUFFIX = "-full"
 
 
 class KeyRangeTable:
     """A versioned table stored in ranges of an integer key, so an upsert
     rewrites only the ranges its updates touch.
 
-    Each version holds one partition folder per range it wrote
-    (``key_range=<key // width>``; NULL keys have a range of their own).
-    Readers take, for every range, the newest committed version holding it;
-    a version written in full hides everything older.  When keys arrive
-    roughly in order (new postings get new ids, redeliveries touch recent
-    ones), a refresh touches a few recent ranges instead of the whole table.
-    The ``base`` table stands for the contents until the first version is
-    written.
+    Rows are written below one folder per range (``key_range=<key // width>``;
+    NULL keys have a range of their own).  A version is a small file that lists
+    the folder of every range, put in place after the rows are written; readers
+    take the newest one.  The ``base`` table stands for the contents until the
+    first version is written.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, width: int, base: DataFrame):
         self.spark, self.path, self.key, self.width = spark, path.rstrip("/"), key, width
-        self.base = base
-        self.schema = base.schema
+        self.base, self.schema = base, base.schema
 
-    def range_of(self) -> "F.Column":
-        from pyspark.sql import functions as F
+    def range_of(self) -> Column:
         return F.floor(F.col(self.key) / F.lit(self.width)).cast("bigint")
 
-    def _visible(self, before: str | None) -> list[str]:
-        names = committed_versions(self.spark, self.path)
-        if before is not None:
-            names = [v for v in names if v < VERSION_PREFIX + before]
-        full = [i for i, v in enumerate(names) if v.endswith(_FULL_SUFFIX)]
-        return names[full[-1]:] if full else names
-
-    def _range_paths(self, before: str | None = None) -> dict[str, str] | None:
-        """Range folder name -> path of its newest visible version; None when
-        no version is visible yet."""
-        names = self._visible(before)
-        if not names:
+    def versions(self, before: str | None = None) -> list[str]:
+        """Names of the versions (older than label ``before``), oldest first."""
+        fs, hpath = hadoop_fs(self.spark, self.path)
+        names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+        return sorted(n for n in names if n.startswith(VERSION_PREFIX) and (before is None or n < VERSION_PREFIX + before))
+
+    def ranges(self, before: str | None = None) -> dict[str, str] | None:
+        """The folder of each range; None when no version is visible yet."""
+        versions = self.versions(before)
+        if not versions:
             return None
-        out = {}
-        for name in names:
-            fs, hpath = hadoop_fs(self.spark, f"{self.path}/{name}")
-            for status in fs.listStatus(hpath):
-                child = status.getPath().getName()
-                if status.isDirectory() and child.startswith(RANGE_COLUMN + "="):
-                    out[child] = status.getPath().toString()
-        return out
+        fs, hpath = hadoop_fs(self.spark, f"{self.path}/{versions[-1]}")
+        stream = fs.open(hpath)
+        text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        stream.close()
+        return {path.rsplit("/", 1)[1]: path for path in text.splitlines()}
 
     def _read_paths(self, paths) -> DataFrame:
         paths = list(paths)
@@ -188,53 +179,52 @@ class KeyRangeTable:
 
     def exists(self) -> bool:
         """True once a version has been written."""
-        return bool(self._visible(None))
+        return bool(self.versions())
 
     def has(self, label: str) -> bool:
         """True when a version with this label is committed."""
-        return any(v in (VERSION_PREFIX + label, VERSION_PREFIX + label + _FULL_SUFFIX)
-                   for v in committed_versions(self.spark, self.path))
+        return VERSION_PREFIX + label in self.versions()
 
     def read(self, before: str | None = None) -> DataFrame:
-        """The whole table as of the newest visible versions."""
-        paths = self._range_paths(before)
-        return self.base if paths is None else self._read_paths(paths.values())
-
-    def _write(self, df: DataFrame, label: str | None, full: bool) -> None:
-        """One task per range writes it, so a range is one file instead of one
-        per task; a range holds at most ``width`` keys, which bounds the task.
-        NULL keys share a range with no bound, so their rows are spread over
-        ``NULL_RANGE_TASKS`` tasks by a hash of the whole row."""
-        from pyspark.sql import functions as F
-        name = new_version_label(label)[len(VERSION_PREFIX):] + (_FULL_SUFFIX if full else "")
-        ranged = df.withColumn(RANGE_COLUMN, self.range_of())
-        salt = F.when(F.col(RANGE_COLUMN).isNull(),
-                      F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(NULL_RANGE_TASKS))).otherwise(0)
-        spread = ranged.repartition(F.col(RANGE_COLUMN), salt)
-        write_version(spread, self.path, name, partition_by=[RANGE_COLUMN])
+        """The whole table as of the newest visible version."""
+        ranges = self.ranges(before)
+        return self.base if ranges is None else self._read_paths(ranges.values())
+
+    def _write(self, df: DataFrame, kept: dict[str, str], label: str | None) -> None:
+        """Write ``df`` and a version that lists its ranges beside the ``kept``
+        ones.  Rebalancing gathers a range's rows into few files and splits a
+        range, such as that of NULL keys, that is too large for one task."""
+        folder = f"{self.path}/rows-{uuid.uuid4().hex}"
+        df.withColumn(RANGE_COLUMN, self.range_of()).hint("rebalance", RANGE_COLUMN).write.partitionBy(RANGE_COLUMN).parquet(folder)
+        fs, hpath = hadoop_fs(self.spark, folder)
+        written = [s.getPath().toString() for s in fs.listStatus(hpath) if s.isDirectory()]
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        hidden = path(f"{folder}/_ranges")
+        stream = fs.create(hidden)
+        stream.write("\n".join([*kept.values(), *written]).encode())
+        stream.close()
+        fs.rename(hidden, path(f"{self.path}/{new_version_label(label)}"))
 
     def replace(self, df: DataFrame, label: str | None = None) -> DataFrame:
         """Write ``df`` as the whole table."""
-        self._write(df, label, full=True)
+        self._write(df, {}, label)
         return self.read()
 
     def apply(self, changes: DataFrame, rewrite, label: str | None = None, before: str | None = None) -> DataFrame:
         """Rewrite the ranges ``changes`` touches with ``rewrite(rows of those
         ranges, changes)``; other ranges stay as they are.  The first write
         applies the rewrite to the whole base table.  Returns the whole table."""
-        paths = self._range_paths(before)
-        if paths is None:
-            self._write(rewrite(self.base, changes), label, full=True)
-            return self.read()
+        ranges = self.ranges(before)
+        if ranges is None:
+            return self.replace(rewrite(self.base, changes), label)
         # The changes are used twice (to find the ranges and to rewrite them),
         # so they are checkpointed to the shared folder once.
-        from wakat.session import checkpoint_dir
         checkpoint_dir(self.spark)
         changes = changes.checkpoint(eager=True)
         touched = {r[0] for r in changes.select(self.range_of().alias("r")).distinct().collect()}
         if not touched:
             return self.read(before)
-        wanted = {f"{RANGE_COLUMN}={'__HIVE_DEFAULT_PARTITION__' if r is None else r}" for r in touched}
-        current = self._read_paths(p for name, p in paths.items() if name in wanted)
-        self._write(rewrite(current, changes), label, full=False)
+        names = {f"{RANGE_COLUMN}={'__HIVE_DEFAULT_PARTITION__' if r is None else r}" for r in touched}
+        current = self._read_paths(path for name, path in ranges.items() if name in names)
+        self._write(rewrite(current, changes), {name: path for name, path in ranges.items() if name not in names}, label)
         return self.read()

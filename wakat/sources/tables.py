@@ -17,9 +17,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """Read table ``name`` as a file stream: every file present or added later
-    is processed once, tracked by the query's checkpoint.
+    is processed once, tracked by the query's checkpoint.  A backlog is worked off
+    in batches of at most ``files_per_batch`` files.
 
     The path is given as a one-file glob so the stream source can also watch a
     single Parquet file; a folder of files works the same way.
@@ -27,4 +28,4 @@ def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     path = table_path(root, name)
     schema = spark.read.parquet(path).schema
     glob = path[:-1] + "[" + path[-1] + "]"
-    return spark.readStream.schema(schema).parquet(glob)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(glob)

@@ -41,7 +41,7 @@ def _run(stream: DataFrame, checkpoint: str, sink, output_mode: str = "append")
 
 def distinct_documents(raw: DataFrame) -> DataFrame:
     """Raw rows reduced to one per (file_name, ingested_at, content); content is
-    compared by SHA-256 digest so state and shuffles hold 32 bytes per
+    compared by SHA-256 digest so state and shuffles hold 64 letters per
     document instead of the document."""
     return raw.withColumn("_digest", F.sha2("raw_content", 256)).dropDuplicates(DOC_KEYS)
 
@@ -76,8 +76,7 @@ def stream_landing(spark: SparkSession, root: str, folder: str) -> DataFrame:
         label = _label(epoch)
         if table.has(label):
             return
-        docs = distinct_documents(batch).drop("_digest")
-        incoming = cleanse_postings(guard_types(extract_postings(flatten_results(docs))))
+        incoming = cleanse_postings(guard_types(extract_postings(flatten_results(batch.drop("_digest")))))
         # Only the job-id ranges the batch touches are rewritten; a retried
         # batch reads the versions from before its own label.
         table.apply(incoming, merge_latest, label=label, before=label)

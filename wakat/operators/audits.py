@@ -174,7 +174,7 @@ def raw_load_audit(raw: DataFrame) -> DataFrame:
     changed between loads, first and last load, and the number of postings
     in the latest load's document.
 
-    Content is compared by SHA-256 digest so the shuffle carries 32 bytes per
+    Content is compared by SHA-256 digest so the shuffle carries 64 letters per
     row instead of whole documents; documents are parsed inside the scan."""
     docs = parsed_documents(raw).select(
         "file_name", "ingested_at", F.sha2("raw_content", 256).alias("_digest"),

@@ -4,7 +4,7 @@
     python -m wakat layers.refresh_layers /data/postings --out /data/out/mart
 
 The job is named as ``<module>.<function>`` of :mod:`wakat.plans` (modules
-``reports``, ``layers``, ``feed_jobs``, ``streams``); it is called with the
+``reports``, ``layers``, ``publish``, ``feed_jobs``, ``streams``); it is called with the
 session and the data folder.  Its result is shown, or written as Parquet to
 ``--out``.
 """
@@ -16,7 +16,7 @@ import importlib
 
 from wakat.session import build_session
 
-PLAN_MODULES = ("reports", "layers", "feed_jobs", "streams")
+PLAN_MODULES = ("reports", "layers", "publish", "feed_jobs", "streams")
 
 
 def resolve(name: str):

@@ -33,7 +33,7 @@ class WordTable(dict):
     """Ids of marked words as little-endian 32-bit integers, made when first
     asked for.  The table is emptied when full, so its memory is bounded."""
 
-    def __init__(self, model: sentencepiece.SentencePieceProcessor, size: int = 400_000):
+    def __init__(self, model: sentencepiece.SentencePieceProcessor, size: int = 100_000):
         super().__init__()
         self.model, self.size = model, size
 

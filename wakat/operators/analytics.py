@@ -260,3 +260,36 @@ def salary_band_distribution(mart: DataFrame, width: int = 5000) -> DataFrame:
         (F.col("n") / total).alias("share_in_category"),
         (F.sum("n").over(upward) / total).alias("cumulative_share"),
     )
+
+
+SKILLS = ("python", "dbt", "sql", "spark", "kafka", "java", "c++", "c#")
+
+
+def skill_demand(silver: DataFrame, skills: tuple[str, ...] = SKILLS) -> DataFrame:
+    """Per skill and province: postings whose description names the skill as a
+    word of its own, their share of the province's postings, and that share
+    relative to the skill's share of all postings.
+
+    Silver is scanned once and grouped by province with one counter per skill."""
+    text = F.lower("job_description")
+    edge = r"[\p{L}\p{Nd}]"
+    asked = [F.count_if(text.rlike(rf"(?<!{edge})\Q{skill}\E(?!{edge})")).alias(f"s{i}") for i, skill in enumerate(skills)]
+    provinces = silver.groupBy("voivodeship").agg(F.count(F.lit(1)).alias("n_postings"), *asked)
+    pairs = provinces.select("voivodeship", "n_postings", F.explode(F.array(*[
+        F.struct(F.lit(skill).alias("skill"), F.col(f"s{i}").alias("n")) for i, skill in enumerate(skills)])).alias("p"))
+    everywhere = Window.partitionBy("skill")
+    overall = F.sum("n").over(everywhere) / F.sum("n_postings").over(everywhere)
+    return (pairs.select("p.skill", "voivodeship", "p.n", "n_postings", (F.col("p.n") / F.col("n_postings")).alias("share"))
+            .withColumn("demand_index", F.try_divide("share", overall)))
+
+
+def resolve_companies(silver: DataFrame) -> DataFrame:
+    """Each spelling of a company with the company's most frequent spelling (ties:
+    the first in code-point order).  Spellings that differ only in case and white
+    space name the same company."""
+    spellings = (silver.where("company_name is not null").groupBy("company_name").agg(F.count(F.lit(1)).alias("n"))
+                 .withColumn("company", F.trim(F.regexp_replace(F.lower("company_name"), r"(?U)\s+", " "))))
+    companies = spellings.groupBy("company").agg(
+        F.min(F.struct((-F.col("n")).alias("less"), "company_name")).getField("company_name").alias("canonical_name"),
+        F.sum("n").alias("company_n"), F.count(F.lit(1)).alias("n_spellings"))
+    return spellings.join(companies, "company").select("company_name", "canonical_name", "n", "company_n", "n_spellings")

@@ -1,4 +1,5 @@
-"""Incremental maintenance: upsert on a key and schema-drift detection."""
+"""Incremental maintenance: upsert on a key, schema-drift detection
+and the changes that updates make."""
 
 from __future__ import annotations
 
@@ -6,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wakat.operators.cleanse import latest_per_key
+from wakat.schemas import SILVER_COLUMNS
+
 
 def upsert(target: DataFrame, updates: DataFrame, key: str = "job_id",
            null_keys: str = "append") -> DataFrame:
@@ -68,3 +72,23 @@ def assert_no_drift(target: DataFrame, incoming: DataFrame) -> None:
     if drift:
         desc = ", ".join(f"{r.column_name} {r.change}" for r in drift)
         raise SchemaDriftError(f"schema drift: {desc}")
+
+
+def posting_changes(before: DataFrame, updates: DataFrame) -> DataFrame:
+    """What ``updates`` change in silver as it was ``before``: each is new, changed
+    (with the names of the columns that differ) or merely resent.
+
+    The load time is no change, nor is what follows the first '?' of a link, which
+    is tracking text.  A NULL id is always new."""
+    touched = before.select(*SILVER_COLUMNS).join(updates.select("job_id"), "job_id", "left_semi").select(*SILVER_COLUMNS)
+    old = latest_per_key(touched, ["job_id"], ["loaded_at"]).select("job_id", F.struct("*").alias("old"))
+    link = lambda c: F.substring_index(c, "?", 1)
+    differs = []
+    for name in sorted(set(SILVER_COLUMNS) - {"job_id", "loaded_at"}):
+        new, was = F.col(name), F.col(f"old.{name}")
+        same = link(new).eqNullSafe(link(was)) if name == "job_url" else new.eqNullSafe(was)
+        differs.append(F.when(F.col("old").isNotNull() & ~same, F.lit(name)))
+    columns = F.array_compact(F.array(*differs))
+    change = F.when(F.col("old").isNull(), "new").when(F.size("changed_columns") > 0, "changed").otherwise("resent")
+    return (updates.join(old, "job_id", "left").withColumn("changed_columns", columns)
+            .select("job_id", "loaded_at", F.col("old.loaded_at").alias("previous_loaded_at"), change.alias("change"), "changed_columns"))

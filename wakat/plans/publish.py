@@ -1,4 +1,4 @@
-"""Jobs that publish the star schema of silver: each writes its table and returns
+"""Jobs that publish tables built from silver: each writes its table and returns
 it as stored.
 
 Given the ``folder`` of an earlier run, a job goes on with that run's tables:
@@ -9,8 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakat.operators import quality as Q, star
-from wakat.plans.layers import Workspace, gate_quality, refresh_dims_and_fact, refresh_fact, refresh_mart, refresh_star
+from wakat.operators import analytics as A, quality as Q, star
+from wakat.operators.cleanse import assert_no_type_violations, cleanse_postings
+from wakat.operators.incremental import assert_no_drift, posting_changes, upsert
+from wakat.operators.staging import high_water_mark
+from wakat.plans.layers import (Workspace, gate_quality, refresh_dims_and_fact, refresh_fact, refresh_mart, refresh_star,
+                                silver_updates)
 from wakat.sources.tables import read_table
 
 
@@ -54,3 +58,23 @@ def quality_report(spark: SparkSession, root: str, gate: str = "report", folder:
     gate_quality(report, gate)
     refresh_mart(ws, tables)
     return report
+
+
+def resolve_companies(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The mapping of company spellings to one name each, stored as a table."""
+    return Workspace(spark, "resolve_companies", folder).save(A.resolve_companies(_silver(spark, root)), "company_names")
+
+
+def silver_change_feed(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Refresh silver from staging and publish what that changed.  Bad staging rows
+    and schema drift stop the job before it writes.  The feed is written before
+    silver, so a job that fails in between publishes the same changes again."""
+    ws = Workspace(spark, "silver_change_feed", folder)
+    table, staging = ws.silver(_silver(spark, root)), read_table(spark, root, "stg_postings")
+    before = table.read()
+    assert_no_type_violations(staging)
+    assert_no_drift(before, cleanse_postings(staging))
+    updates = silver_updates(staging, high_water_mark(before))
+    changes = ws.save(posting_changes(before, updates), "silver_changes")
+    table.apply(updates, lambda rows, new: upsert(rows, new, "job_id"))
+    return changes

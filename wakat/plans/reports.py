@@ -302,3 +302,8 @@ def approx_top_companies(spark: SparkSession, root: str, share: float = 0.01) ->
     counts = stg.where(F.col("company_name").isNotNull()).groupBy("company_name").agg(
         F.count(F.lit(1)).cast("double").alias("est_rows"))
     return counts.where(F.col("est_rows") >= total * F.lit(share))
+
+
+def skill_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Demand for each skill per province, as data for a heatmap."""
+    return A.skill_demand(_silver(spark, root))

@@ -39,26 +39,39 @@ def _nearest(x: np.ndarray, centres: np.ndarray, k: int) -> np.ndarray:
     return np.argsort(distance, axis=1, kind="stable")[:, :k]
 
 
-def scan(query: np.ndarray, rotated: np.ndarray, k: int) -> np.ndarray:
-    """Rows that may be among the ``k`` nearest to the query."""
-    size, kept, limit = rotated.shape[1], [], np.inf
-    distances = np.zeros(0)
+def scan(queries: np.ndarray, rotated: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a query and a row that may be among its ``k`` nearest.
+
+    All pairs are compared block by block of columns while many are in the race;
+    once few are left, only those are read on."""
+    size = rotated.shape[1]
+    slack = 1e-9 * np.square(rotated).sum(axis=1).max(initial=0)
+    best, found = np.full((len(queries), k), np.inf), []
     for begin in range(0, len(rotated), 512):
-        at = np.arange(begin, min(begin + 512, len(rotated)))
-        partial = np.zeros(len(at))
+        rows, pairs = rotated[begin:begin + 512], None
+        partial, limit = np.zeros((len(queries), len(rows))), best.max(axis=1)
         for column in range(0, size, COLUMNS):
             read = min(column + COLUMNS, size)
-            partial += np.square(rotated[at, column:read] - query[column:read]).sum(axis=1)
+            q, x = queries[:, column:read], rows[:, column:read]
             # Partial distances of a random rotation grow evenly with the columns.
-            bound = limit * read / size * (1 + CERTAINTY / np.sqrt(read)) ** 2 if read < size else limit * (1 + 1e-9) + 1e-9
-            near = partial <= bound
-            at, partial = at[near], partial[near]
-        kept.append(at)
-        distances = np.concatenate([distances, partial])
-        if len(distances) >= k:
-            limit = np.partition(distances, k - 1)[k - 1]
-    rows = np.concatenate(kept)
-    return rows[distances <= limit * (1 + 1e-9) + 1e-9]
+            bound = limit * (read / size * (1 + CERTAINTY / np.sqrt(read)) ** 2 if read < size else 1) + slack
+            if pairs is None:
+                partial += np.square(q).sum(axis=1)[:, None] + np.square(x).sum(axis=1) - 2 * q @ x.T
+                near = partial <= bound[:, None]
+                if read == size or near.mean() < 1 / 16:
+                    pairs = np.nonzero(near)
+                    distance = partial[pairs]
+            else:
+                distance += np.square(q[pairs[0]] - x[pairs[1]]).sum(axis=1)
+                near = distance <= bound[pairs[0]]
+                pairs, distance = (pairs[0][near], pairs[1][near]), distance[near]
+        partial[:] = np.inf
+        partial[pairs] = distance
+        best = np.partition(np.column_stack([best, partial]), k - 1)[:, :k]
+        found.append((pairs[0], pairs[1] + begin, distance))
+    query, row, distance = (np.concatenate(x) for x in zip(*found))
+    near = distance <= best.max(axis=1)[query] + slack
+    return query[near], row[near]
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "vec_id", embedding: str = "embedding",
@@ -121,13 +134,17 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "
             rows = rows.sort_values("id")
             ids, x, q = rows["id"].to_numpy(), np.stack(rows["x"]), np.stack(queries["x"])
             turned, asked = lifted(x) @ model.value[1], np.column_stack([q, np.zeros(len(q))]) @ model.value[1]
-            for query_id, vector, query in zip(queries["id"], q, asked):
+            names = queries["id"].to_numpy()
+            for begin in range(0, len(q), 32):
                 # One more, as the query itself may be among them.
-                at = scan(query, turned, k + 1)
-                at = at[ids[at] != query_id]
-                score = (x[at] * vector).sum(axis=1)
-                best = np.lexsort((ids[at], -score))[:k]
-                found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[at][best], "score": score[best]}))
+                query, at = scan(asked[begin:begin + 32], turned, k + 1)
+                query += begin
+                other = ids[at] != names[query]
+                query, at = query[other], at[other]
+                score = (x[at] * q[query]).sum(axis=1)
+                order = np.lexsort((ids[at], -score, query))
+                order = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
+                found.append(pd.DataFrame({"query_id": names[query[order]], "vec_id": ids[at[order]], "score": score[order]}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     pairs = own(asked, "queries", "rows").cogroup(own(stored, "rows", "queries")).applyInPandas(compare, result)

@@ -58,6 +58,25 @@ def test_license_statements_and_containment(spark):
     assert license_scan.resolve([inner, outer]) == [outer]
 
 
+def test_rights_notices_versionless_names_and_license_texts(spark):
+    expected = {
+        "Copyright 2020 Someone. All rights reserved.": "all-rights-reserved",
+        "You may copy it under the GNU General Public License.": "gpl",
+        "This work is licensed under the GNU General Public License, version 3.": "gpl-3",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the": "gpl-2",
+        "under the terms of the GNU Lesser General Public License": "lgpl",
+        "Licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+        "Licensed under the Apache License, Version 2.0.": "apache-2",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and": "mit",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and": "boost-1",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+        "They reserved all seats; permission was granted, and general rights are public.": ""}
+    found = {r.doc_id: r for r in license_scan.scan(_docs(spark, list(expected))).collect()}
+    assert [found[i].labels for i in range(len(expected))] == list(expected.values())
+    assert all((found[i].score > 0) == bool(label) for i, label in enumerate(expected.values()))
+    assert all(word in sentence for _, word, sentence in license_scan.SENTENCES)
+
+
 def test_benchmark_passages_equal_brute_force(spark):
     items = [" ".join(t.split()[:n]) for t, n in zip(_texts(6, 60, 2), (14, 20, 30, 45, 59, 3))]
     texts = _texts(20)

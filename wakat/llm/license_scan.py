@@ -2,8 +2,8 @@
 
 Two layers work on a text's words.  Short phrases that name a license outright
 are found by word hash in every text.  Where a text holds a word that license
-statements use, ordered signature rules run as regular expressions over the
-words joined by single spaces.  Overlapping detections are resolved by
+statements, rights notices or license texts use, ordered signature rules run as
+regular expressions over the words joined by single spaces.  Overlapping detections are resolved by
 priority: one that lies inside a detection of higher priority is dropped.
 """
 
@@ -23,17 +23,29 @@ from wakat.llm.words import WORDS, doc_of, slices, split_words
 #: Phrases that settle a license by themselves, with their labels.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
+
+def _dated(name: str, version: str) -> tuple[str, str]:
+    """A GNU license's name with its version further on, as in file headers, or before it."""
+    return (rf"gnu {name} as published by the free software foundation( either)? version {version}",
+            rf"version {version}( 0)?( or( any)? later( version)?)? of the gnu {name}")
+
+
 #: Label, then the license's names as regular expressions over lower-case words
 #: with single spaces for punctuation.
 LICENSES = (
     ("mit", "mit", "expat"),
     ("apache-2", r"apache( software)?( license)?( version)? 2( 0)?", "asl 2( 0)?"),
     ("apache-1.1", r"apache( software)?( license)?( version)? 1 1",),
-    ("gpl-3", r"gnu (general public license|gpl)( version| v)? ?3( 0)?", "gpl ?v?3( 0)?( only| or later)?"),
-    ("gpl-2", r"gnu (general public license|gpl)( version| v)? ?2( 0)?", "gpl ?v?2( 0)?( only| or later)?"),
-    ("lgpl-3", r"(gnu )?(lesser general public license|lgpl)( version| v)? ?3( 0)?( only| or later)?",),
-    ("lgpl-2.1", r"(gnu )?(lesser general public license|lgpl)( version| v)? ?2 1( only| or later)?",),
-    ("agpl-3", r"(gnu )?(affero general public license|agpl)( version| v)? ?3( 0)?( only| or later)?",),
+    ("gpl-3", r"gnu (general public license|gpl)( version| v)? ?3( 0)?", "gpl ?v?3( 0)?( only| or later)?",
+     *_dated("general public license", "3")),
+    ("gpl-2", r"gnu (general public license|gpl)( version| v)? ?2( 0)?", "gpl ?v?2( 0)?( only| or later)?",
+     *_dated("general public license", "2")),
+    ("lgpl-3", r"(gnu )?(lesser general public license|lgpl)( version| v)? ?3( 0)?( only| or later)?",
+     *_dated("lesser general public license", "3")),
+    ("lgpl-2.1", r"(gnu )?(lesser general public license|lgpl)( version| v)? ?2 1( only| or later)?",
+     *_dated("lesser general public license", "2 1")),
+    ("agpl-3", r"(gnu )?(affero general public license|agpl)( version| v)? ?3( 0)?( only| or later)?",
+     *_dated("affero general public license", "3")),
     ("bsd-2", r"(simplified|freebsd|2 clause|two clause) bsd", "bsd 2 clause"),
     ("bsd-3", r"(new|modified|revised|3 clause|three clause) bsd", "bsd 3 clause"),
     ("bsd-4", r"(original|4 clause|four clause) bsd", "bsd 4 clause"),
@@ -60,23 +72,85 @@ LICENSES = (
     ("cc-by-sa", r"cc by sa( \d \d)?", r"(creative commons )?attribution share ?alike"),
     ("cc-by", r"cc by( \d \d)?", r"creative commons attribution"),
     ("proprietary", r"proprietary( software)?",),
+    # Without a version.  Where one is stated, the longer names above win.
+    ("gpl", r"(gnu )?general public licen[cs]e", r"(gnu )?gpl"),
+    ("lgpl", r"(gnu )?(lesser|library) general public licen[cs]e", r"(gnu )?lgpl"),
+    ("agpl", r"(gnu )?affero general public licen[cs]e", r"(gnu )?agpl"),
+    ("gfdl", r"(gnu )?free documentation licen[cs]e", "gfdl"),
+    ("apache", r"apache( software)?( licen[cs]e)?"),
+    ("bsd", "bsd"),
+    ("mpl", r"mozilla public licen[cs]e", "mpl"),
+    ("epl", r"eclipse public licen[cs]e", "epl"),
+    ("eupl", r"european union public licen[cs]e", "eupl"),
+    ("artistic", r"artistic( licen[cs]e)?"),
+    ("cc", r"creative commons( licen[cs]e)?"),
 )
 #: How licenses are stated, strongest first: priority, confidence, frame.
 STATEMENTS = (
     (5, 1.0, r"spdx license identifier {}"),
     (4, 0.95, r"(?:licen[cs]ed|released|distributed|published|available|provided|made available|covered|governed)"
-              r" (?:to you )?(?:under|by)(?: the)?(?: terms of(?: the)?)?(?: conditions of(?: the)?)? {}(?: licen[cs]e)?"),
-    (3, 0.9, r"under(?: the)?(?: terms of(?: the)?)? {} licen[cs]e"),
+              r" (?:to you )?(?:under|by)(?: the| an?)?(?: terms of(?: the| an?)?)?(?: conditions of(?: the)?)? {}(?: licen[cs]e)?"),
+    # A name that ends in a version, or is a license by its last word, needs no further word.
+    (3, 0.9, r"under(?: the| an?)?(?: terms(?: and conditions)? of(?: the| an?)?)? {}(?: licen[cs]e|(?<=licen[cs]e)|(?<=gpl)|(?<=\d))"),
     (2, 0.8, r"licen[cs]e(?: type| name)?(?: is| as)? {}"),
     (1, 0.7, r"{} licen[cs]e"),
 )
+#: Words of which a license's statement has at least one.
+STATEMENT_WORDS = ("license", "licence", "licensed", "licenced", "released", "distributed", "published", "available",
+                   "provided", "covered", "governed", "spdx", "gnu", "gpl", "lgpl", "agpl", "mpl", "epl", "eupl", "apache",
+                   "cc", "cc0", "commons")
+#: Rights notices and characteristic sentences of license texts: label, a word that
+#: the sentence always has, and the sentence.  Where licenses share a beginning, the
+#: longer sentence wins.
+SENTENCES = (
+    ("all-rights-reserved", "reserved", r"all (?:other )?rights(?: not expressly granted(?: herein)?)?(?: are)?(?: hereby)? reserved"),
+    ("all-rights-reserved", "vorbehalten", r"alle rechte vorbehalten"),
+    ("all-rights-reserved", "droits", r"tous droits r(?:é|É|e)serv(?:é|É|e)s"),
+    ("all-rights-reserved", "reservados", r"todos (?:los derechos|os direitos) reservados"),
+    ("all-rights-reserved", "riservati", r"tutti i diritti(?: sono)? riservati"),
+    ("all-rights-reserved", "voorbehouden", r"alle rechten voorbehouden"),
+    ("all-rights-reserved", "reproduced", r"no part of this \w+ may be (?:\w+ ){0,3}?reproduced"),
+    ("some-rights-reserved", "reserved", r"some rights reserved"),
+    ("proprietary", "unauthorized", r"unauthorized (?:copying|use|reproduction|distribution)(?: or \w+)? of this \w+(?: via any medium)? is(?: strictly)? prohibited"),
+    ("public-domain", "domain", r"(?:released|dedicated|placed|is) (?:in|into|to) the public domain"),
+    ("mit", "hereby", r"permission is hereby granted free of charge(?: to any person obtaining a copy of this software)?"),
+    ("mit", "permission", r"the above copyright notice and this permission notice shall be included in all copies"),
+    ("boost-1", "hereby", r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("ofl-1.1", "hereby", r"permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("isc", "hereby", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby"
+                      r" granted provided that"),
+    ("0bsd", "hereby", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby"
+                       r" granted(?! provided)"),
+    ("bsd", "redistribution", r"redistribution and use in source and binary forms"),
+    ("bsd", "redistributions", r"redistributions (?:of source code must retain|in binary form must reproduce) the above copyright notice"),
+    ("bsd-3", "endorse", r"neither the names? of (?:\w+ ){1,12}?may be used to endorse or promote products"),
+    ("bsd-4", "advertising", r"all advertising materials mentioning features or use of this software must display"),
+    ("apache-2", "compliance", r"you may not use this (?:file|software|work) except in compliance with the license"),
+    ("apache-2", "contributor", r"each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable"),
+    ("apache-1.1", "apache", r"this product includes software developed by the apache software foundation"),
+    ("gpl", "verbatim", r"everyone is permitted to copy and distribute verbatim copies of this license document"),
+    ("wtfpl", "verbatim", r"everyone is permitted to copy and distribute verbatim or modified copies of this license document"),
+    ("gpl-2", "freedom", r"the licenses for most software are designed to take away your freedom to share and change it"),
+    ("gpl-3", "copyleft", r"the gnu general public license is a free copyleft license"),
+    ("agpl-3", "copyleft", r"the gnu affero general public license is a free copyleft license"),
+    ("lgpl-3", "incorporates", r"this version of the gnu lesser general public license incorporates the terms and conditions of version 3"),
+    ("mpl-2", "mozilla", r"this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("mpl-1.1", "mozilla", r"the contents of this file are subject to the mozilla public license version 1 1"),
+    ("epl", "accompanying", r"the accompanying program is provided under the terms of this eclipse public license"),
+    ("zlib", "misrepresented", r"the origin of this software must not be misrepresented"),
+    ("zlib", "altered", r"altered source versions must be plainly marked as such"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("artistic", "package", r"the intent of this document is to state the conditions under which a package may be copied"),
+    ("cc0", "deed", r"the person who associated a work with this deed has dedicated the work to the public domain"),
+    ("cc", "redistribute", r"copy and redistribute the material in any medium or format"),
+    ("cc", "licensor", r"the licensor hereby grants you a worldwide royalty free non ?sublicensable non exclusive irrevocable license"),
+)
 #: A text without any of these words holds no statement.
-KEYWORDS = ("license", "licence", "licensed", "licenced", "released", "distributed", "published", "available",
-            "provided", "covered", "governed", "spdx")
+KEYWORDS = tuple(dict.fromkeys([*STATEMENT_WORDS, *(word for _, word, _ in SENTENCES)]))
 #: No statement is longer than this many words before or after its keyword.
 REACH = 24
 #: Words without which a rule's regular expression cannot match.
-_ANCHORS = {5: ("spdx",), 4: ("under", " by "), 3: ("licen",), 2: ("licen",), 1: ("licen",)}
+_ANCHORS = {5: ("spdx",), 4: ("under", " by "), 3: ("under",), 2: ("licen",), 1: ("licen",)}
 
 
 @dataclass(frozen=True)
@@ -90,9 +164,11 @@ class Rule:
 
 @lru_cache(maxsize=1)
 def rules() -> tuple[Rule, ...]:
-    """Every way of stating each name of each license, in order of priority."""
-    return tuple(Rule(label, priority, confidence, _ANCHORS[priority], re.compile(rf"\b{frame.format(f'(?:{name})')}\b"))
+    """Every way of stating each name of each license, in order of priority, then
+    the sentences."""
+    stated = tuple(Rule(label, priority, confidence, _ANCHORS[priority], re.compile(rf"\b{frame.format(f'(?:{name})')}\b"))
                  for priority, confidence, frame in STATEMENTS for label, *names in LICENSES for name in names)
+    return stated + tuple(Rule(label, 3, 0.9, (word,), re.compile(rf"\b{sentence}\b")) for label, word, sentence in SENTENCES)
 
 
 @dataclass(frozen=True)

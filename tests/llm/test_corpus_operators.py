@@ -109,6 +109,15 @@ def test_links_of_similar_texts_equal_brute_force(spark):
     assert similar_texts.keep_one(_docs(spark, texts)).count() == len({r.class_id for r in rows.values()})
 
 
+def test_a_text_similar_to_a_crowd_is_linked(spark):
+    texts = []
+    for seed in (139, 141, 186):  # These part from their crowd early in each of the first ten runs.
+        base, other = (t.split() for t in _texts(2, 300, seed))
+        texts += [" ".join([*base, f"copy{i}"]) for i in range(60)] + [" ".join(other[:26] + base[26:])]
+    rows = {r.doc_id: r for r in similar_texts.similar_texts(_docs(spark, texts)).collect()}
+    assert [(rows[k].class_id, rows[k].n_links) for k in (60, 121, 182)] == [(0, 60), (61, 60), (122, 60)]
+
+
 def test_quality_tells_symbols_from_prose(spark):
     good = _texts(200, 30, 6)
     texts = [t if i % 2 else " ".join(w + "###" for w in t.split()) for i, t in enumerate(good)]

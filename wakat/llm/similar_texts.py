@@ -3,15 +3,18 @@
 A text is the set of its runs of five words.  Sets are split by a sampled shared
 token, the run with the least value of a random hash; buckets that stay large are
 split again by the next token.  Small buckets are compared row by row.  Similar
-sets may part at a split, so ten runs with other tokens are made: two sets of
-similarity 0.8 miss each other in all of them about once in 10^5 times in small
-buckets.  What this finds are candidates; their sets are then compared exactly, in
-blocks, so that a group of any size is spread over many tasks and no table of all
+sets may part at a split, so ten runs with other tokens are made.  That is enough
+where buckets are small at once.  In a bucket that stays large, two sets must agree
+on up to six tokens, so sets that were in a large one make further runs with fresh
+tokens, until two sets of similarity 0.8 miss each other in all runs less than once
+in 10^5 times.  What this finds are candidates; their sets are then compared exactly,
+in blocks, so that a group of any size is spread over many tasks and no table of all
 its pairs is made.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,11 +27,16 @@ from wakat.session import run_folder
 
 RUNS, DEPTH = 10, 6
 HASHES = 64
+#: How often two sets of similarity 0.8 may miss each other in all runs, and the runs
+#: that takes beyond the first where they must agree on all tokens.
+MISSED = 1e-5
+FURTHER = math.ceil(math.log(MISSED) / math.log(1 - 0.8 ** DEPTH)) - RUNS
 #: The most sets compared with each other in a bucket, and in a block.
 BUCKET, BLOCK = 32, 256
-#: Estimated similarity that makes a candidate: four deviations below 0.8.
-CANDIDATE = 0.6
-_FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+#: Estimated similarity that makes a candidate.  Sets of similarity 0.8 are estimated
+#: lower less than once in 10^5 times.
+CANDIDATE = 0.55
+_FACTORS = mix(np.arange(1, HASHES + FURTHER * DEPTH + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
 
 def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -46,6 +54,19 @@ def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return both.astype(np.uint32), np.searchsorted(both >> np.uint64(32), np.arange(len(texts) + 1))
 
 
+def _least(runs: np.ndarray, starts: np.ndarray, factor: np.uint32) -> np.ndarray:
+    """The least value of a random hash in each set."""
+    return np.minimum.reduceat((x := runs * factor) ^ (x >> np.uint32(15)), starts)
+
+
+def _further_buckets(runs: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Each set's bucket in every further run, a hash of all its tokens there."""
+    buckets = np.tile(np.arange(FURTHER, dtype=np.uint64), (len(starts), 1))
+    for k, factor in enumerate(_FACTORS[HASHES:]):
+        buckets[:, k // DEPTH] = mix(buckets[:, k // DEPTH] + _least(runs, starts, factor) + np.uint64(1))
+    return buckets.view(np.int64)
+
+
 def _sets(size: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -54,14 +75,16 @@ def _sets(size: int):
             if not len(filled):
                 continue
             starts = docs[filled]
-            least = np.column_stack([np.minimum.reduceat((x := runs * f) ^ (x >> np.uint32(15)), starts) for f in _FACTORS])
+            least = np.column_stack([_least(runs, starts, f) for f in _FACTORS[:HASHES]])
             wide = mix(runs.astype(np.uint64) + np.uint64(1))
             name = mix(np.add.reduceat(wide, starts) ^ mix(np.bitwise_xor.reduceat(wide, starts)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").take(pa.array(filled)), pa.array(name.view(np.int64)),
                  pa.array([row.tobytes() for row in least], pa.binary()),
+                 pa.ListArray.from_arrays(pa.array(np.arange(len(starts) + 1) * FURTHER, pa.int32()),
+                                          pa.array(_further_buckets(runs, starts).ravel())),
                  pa.array([runs[a:b].tobytes() for a, b in zip(docs[filled], docs[filled + 1])], pa.binary())],
-                ["id", "name", "least", "runs"])
+                ["id", "name", "least", "further", "runs"])
     return sets
 
 
@@ -167,17 +190,25 @@ def _exact_links(threshold: float):
     return exact
 
 
-def _candidates(names: DataFrame, folder: str) -> DataFrame:
-    """Links between sets that meet in a bucket and look similar."""
+def _compared(buckets: DataFrame, names: DataFrame) -> DataFrame:
+    """Links between the sets of small buckets that look similar."""
+    return (buckets.join(names.select("name", "least"), "name").select("bucket", "name", "least")
+            .repartition("bucket").sortWithinPartitions("bucket", "name").mapInArrow(_bucket_links, "a long, b long"))
+
+
+def _candidates(names: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Links between sets that meet in a bucket and look similar, and the names of
+    the sets that were in a large bucket."""
     spark = names.sparkSession
-    rows = names.mapInArrow(_paths, "name long, run long, tokens array<int>").withColumn("bucket", F.xxhash64("run", F.get("tokens", F.lit(0))))
-    small, large = [], []
+    rows = names.select("name", "least").mapInArrow(_paths, "name long, run long, tokens array<int>").withColumn("bucket", F.xxhash64("run", F.get("tokens", F.lit(0))))
+    small, large, crowded = [], [], None
     for depth in range(1, DEPTH + 1):
         sizes = rows.groupBy("bucket").agg(F.count("*").alias("n"), F.min("name").alias("first")).where("n > 1")
         rows.join(sizes, "bucket").write.parquet(f"{folder}/depth-{depth}")
         met = spark.read.parquet(f"{folder}/depth-{depth}")
         small.append(met.where(F.col("n") <= BUCKET).select("bucket", "name"))
         rows = met.where(F.col("n") > BUCKET)
+        crowded = rows.select("name").distinct() if crowded is None else crowded
         if rows.isEmpty():
             break
         if depth == DEPTH:
@@ -188,9 +219,26 @@ def _candidates(names: DataFrame, folder: str) -> DataFrame:
     buckets = small[0]
     for more in small[1:]:
         buckets = buckets.union(more)
-    links = (buckets.join(names.select("name", "least"), "name").select("bucket", "name", "least")
-             .repartition("bucket").sortWithinPartitions("bucket", "name").mapInArrow(_bucket_links, "a long, b long"))
-    return links.union(large[0]) if large else links
+    links = _compared(buckets, names)
+    return (links.union(large[0]) if large else links), crowded
+
+
+def _clusters(names: DataFrame, folder: str) -> DataFrame:
+    """Connected candidates: a, and b, the least name of its cluster.  Further runs
+    look only at buckets where sets of different clusters meet, as all sets of one
+    cluster are compared anyway."""
+    links, crowded = _candidates(names, folder)
+    clusters = components(links, f"{folder}/candidates")
+    rows = (names.join(crowded, "name", "left_semi").join(clusters.withColumnRenamed("a", "name"), "name", "left")
+            .select("name", F.coalesce("b", "name").alias("cluster"), F.explode("further").alias("bucket")))
+    mixed = (rows.groupBy("bucket").agg(F.count("*").alias("n"), F.min("name").alias("first"), F.min("cluster").alias("least"), F.max("cluster").alias("most"))
+             .where("least < most").select("bucket", "n", "first"))
+    rows.join(mixed, "bucket").select("bucket", "name", "n", "first").write.parquet(f"{folder}/further")
+    met = names.sparkSession.read.parquet(f"{folder}/further")
+    if met.isEmpty():
+        return clusters
+    more = _compared(met.where(F.col("n") <= BUCKET), names).union(met.where(F.col("n") > BUCKET).select("name", "first"))
+    return components(clusters.select("a", "b").union(more), f"{folder}/all-candidates")
 
 
 def similar_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.8, shingle: int = 5) -> DataFrame:
@@ -204,13 +252,14 @@ def similar_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", t
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "similar-texts")
     kind = docs.schema[doc_id].dataType.simpleString()
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where("id is not null")
-    rows.mapInArrow(_sets(shingle), f"id {kind}, name long, least binary, runs binary").write.parquet(f"{folder}/sets")
+    rows.mapInArrow(_sets(shingle), f"id {kind}, name long, least binary, further array<long>, runs binary").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
-    (sets.groupBy("name").agg(F.count("*").alias("copies"), F.min("id").alias("id"), F.min("least").alias("least"))
+    (sets.groupBy("name").agg(F.count("*").alias("copies"), F.min("id").alias("id"), F.min("least").alias("least"),
+                               F.min("further").alias("further"))
      .write.parquet(f"{folder}/names"))
     names = spark.read.parquet(f"{folder}/names")
 
-    clusters = components(_candidates(names, folder), f"{folder}/candidates")
+    clusters = _clusters(names, folder)
     clusters = clusters.select(F.col("a").alias("name"), F.col("b").alias("cluster")).union(clusters.select("b", "b").distinct())
     blocks = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("name"), "blocks").cast("int")

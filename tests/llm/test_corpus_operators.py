@@ -91,6 +91,15 @@ def test_benchmark_passages_equal_brute_force(spark):
     assert decontaminate.drop_contaminated(_docs(spark, texts), benchmark).count() == len(texts) - 5
 
 
+def test_a_text_shorter_than_the_item_it_repeats(spark):
+    item = _texts(1, 59, 2)[0].split()
+    texts = [" ".join(item[:-2]), " ".join(item[:48]), " ".join(item[:47]), " ".join(item[:4]), " ".join(item[3:])]
+    benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: (r.first_word, r.n_words, round(r.similarity, 3), r.windows)
+             for r in decontaminate.benchmark_passages(_docs(spark, texts), benchmark).collect()}
+    assert found == {0: (0, 57, 0.964, 1), 1: (0, 48, 0.8, 1), 4: (0, 56, 0.945, 1)}
+
+
 def test_links_of_similar_texts_equal_brute_force(spark):
     base, rng = _texts(8, 80, 4), random.Random(5)
     texts = [None, "", "one two", "One, two!"]

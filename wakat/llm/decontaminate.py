@@ -6,7 +6,7 @@ a 64-bit SimHash of their words.  Fingerprints are cut into four blocks: two tha
 differ in at most ``RADIUS`` bits differ in at most a quarter of that in one
 block, so looking up the blocks finds every window within the radius.  Windows
 found are then compared with the item by their runs of words, weighted by how
-often each occurs.
+often each occurs.  A text shorter than an item is one window for it.
 """
 
 from __future__ import annotations
@@ -70,6 +70,12 @@ class ItemIndex:
                 "needed": int(np.ceil(2 * runs * threshold / (1 + threshold) - 1e-9)),
                 # Each unknown pair costs at least one run of words on both sides.
                 "unknown": int(runs * (1 - threshold) / (1 + threshold) + 1e-9)}
+        for items in self.sizes.values():
+            #: The items that have each run of words.
+            items["holders"] = {}
+            for k, own in enumerate(items["shingles"]):
+                for x in own:
+                    items["holders"].setdefault(x, []).append(k)
         #: A similar window has at least so many known pairs on end.
         self.stretch = min((-(-(size - 1 - x["unknown"]) // (x["unknown"] + 1)) for size, x in self.sizes.items()), default=0)
 
@@ -88,6 +94,7 @@ class ItemIndex:
         that is similar enough to an item."""
         if not len(hashes) or not self.sizes:
             return
+        yield from self._short_texts(hashes, docs)
         known = self.known[rolling(hashes, 2) & np.uint64(0xFFFFF)]
         origin = np.flatnonzero(self._near_known(known))
         rows, hashes, unknown = doc_of(docs)[origin], hashes[origin], np.append(~known, True)[origin]
@@ -125,6 +132,26 @@ class ItemIndex:
                         yield int(rows[i]), item, int(origin[i] - docs[rows[i]]), size, similarity
 
 
+    def _short_texts(self, hashes: np.ndarray, docs: np.ndarray) -> Iterator[tuple[int, object, int, int, float]]:
+        """Compare whole texts with the items that are longer than they are."""
+        lengths = np.diff(docs)
+        for row in np.flatnonzero((lengths > 0) & (lengths < max(self.sizes))).tolist():
+            n, own = int(lengths[row]), hashes[docs[row]:docs[row + 1]]
+            shingles: dict[int, list[int]] = {}
+            for size, items in self.sizes.items():
+                run = items["run"]
+                # Even if all its runs are the item's, a much shorter text has too few.
+                if not run <= n < size or n - run + 1 < self.threshold * (size - run + 1) - 1e-9:
+                    continue
+                if run not in shingles:
+                    shingles[run] = rolling(own, run).tolist()
+                shared = Counter(k for x in set(shingles[run]) for k in items["holders"].get(x, ()))
+                for k in shared:
+                    similarity = _weighted_jaccard(items["shingles"][k], shingles[run])
+                    if similarity >= self.threshold:
+                        yield row, items["ids"][k], 0, n, similarity
+
+
 def _weighted_jaccard(item: Counter, window: list[int]) -> float:
     shared = (item & Counter(window)).total()
     return shared / (item.total() + len(window) - shared)
@@ -136,7 +163,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
     """One row per document and item it repeats: both ids, the most similar
     window's first word, length and similarity, and the number of windows that
     reach the threshold.  Words are runs of letters and digits with A-Z lowered.
-    Items of fewer than ``shingle`` words must match whole; texts and items
+    A text shorter than an item is compared with it as a whole.  Items of fewer than
+    ``shingle`` words must match whole; texts and items
     without words match nothing; repeated items each match.  ``benchmark`` is
     read through the driver in passes of bounded size."""
     names = [(doc_id, docs.schema[doc_id].dataType.simpleString()), (item_id, benchmark.schema[item_id].dataType.simpleString())]

@@ -157,6 +157,17 @@ def test_article_without_the_parts_around_it():
     assert [main_text.main_text(x) for x in (None, "", "<", "<p>only")] == ["", "", "<", "only"]
 
 
+def test_wrappers_named_like_asides_keep_the_article():
+    text = "First part of a long enough text, with a second half.\nSecond part, which is also long enough to be read."
+    body = "".join(f"<p>{line}</p>" for line in text.split("\n"))
+    around = "<nav><a href=/>Home</a></nav><div class='wide comments'><p>Nice one.</p></div>"
+    for page in (f"<div class='content has-sidebar'>{body}</div>{around}", f"<form id='aspnetForm'>{around}<div>{body}</div></form>",
+                 f"<form>{around}<div>{body}</div></form>", f"<div id=search>{around}<article>{body}</article></div>"):
+        assert main_text.main_text(page) == text
+    page = f"<div><div class='article-header'><h1>Headline</h1></div>{body}</div>{around}"
+    assert main_text.main_text(page) == f"Headline\n{text}"
+
+
 def test_neighbours_against_all_products(spark):
     rng = np.random.default_rng(9)
     x = rng.normal(size=(600, 16))

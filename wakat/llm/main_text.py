@@ -1,6 +1,8 @@
 """Extract the main text of web pages by composite text density.
 
-A page is parsed into a tree.  Each node's density is its characters per tag,
+A page is parsed into a tree.  Parts that are marked as lying around an article, like
+menus and comments, are left out unless they hold most of the page's text or its
+article.  Each node's density is its characters per tag,
 lowered where much of its text is in links.  The subtree whose children have the
 largest sum of densities is the article; nodes on the way up to the body join it
 while they are as dense as the thinnest node on that path, so an article split
@@ -27,10 +29,17 @@ _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins k
                     "sub sup time tt u var wbr".split())
 #: Parts of a page around its article.
 _ASIDE = frozenset("nav footer header aside form menu dialog button select head".split())
-_ASIDE_ROLES = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|popup|modal|"
-    r"newsletter|subscribe|nav\w*|menu|breadcrumbs?|sidebar|footer|header|masthead|comments?|disqus|replies|"
-    r"related|share|sharing|social|complementary|contentinfo|search)(?![a-z])", re.I)
+#: Those of them that never wrap an article.
+_NEVER_WRAPS = _ASIDE - {"form", "header", "head"}
+#: Whole class names, ids and roles of such parts.
+_ASIDE_NAMES = re.compile(
+    r"ads?|advert\w*|sponsor(?:s|ed)?|promo(?:s|tions?)?|banner|cookies?|consent|notices?|popup|modal|newsletter|subscribe|"
+    r"nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|header|masthead|comments?|disqus|replies|related|share|sharing|"
+    r"social|complementary|contentinfo|search|"
+    r"(?:site|main|global|top|left|right|primary|secondary)[-_](?:nav\w*|menu|sidebar|header|footer|banner)|"
+    r"(?:comments?|related|share|social|cookie|search|newsletter)[-_](?:area|list|section|box|bar|posts?|articles?|links|buttons?|"
+    r"banner|consent|notice|form)", re.I)
+_NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 #: An element that ends an open one when it begins.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
          "option": {"option"}, "p": {"p"}}
@@ -45,6 +54,8 @@ class Node:
     chars: int = 0
     link_chars: int = 0
     tags: int = 0
+    #: Marked as a part around the article.
+    aside: bool = False
     density: float = 0.0
     density_sum: float = 0.0
 
@@ -56,8 +67,14 @@ class Node:
 def parse(page: str) -> Node:
     """The page's tree without scripts, styles and the parts around an article.
     Open elements end where their parent ends."""
+    root = _tree(page)
+    _drop_asides(root)
+    return root
+
+
+def _tree(page: str) -> Node:
     root = node = Node("body")
-    at, hidden, closes = 0, 0, ""
+    at, closes = 0, ""
     for m in _MARKUP.finditer(page):
         if closes:
             if m[1] and m[2].lower() == closes:
@@ -65,7 +82,7 @@ def parse(page: str) -> Node:
             continue
         if m.start() < at:
             continue
-        if m.start() > at and not hidden:
+        if m.start() > at:
             node.parts.append(html.unescape(page[at:m.start()]))
         at = m.end()
         tag = (m[2] or "").lower()
@@ -76,9 +93,7 @@ def parse(page: str) -> Node:
             while up is not root and up.tag != tag:
                 up = up.parent
             if up is not root:
-                while node is not up.parent:
-                    hidden -= node.density < 0
-                    node = node.parent
+                node = up.parent
             continue
         if tag in _RAW:
             closes = tag
@@ -88,25 +103,38 @@ def parse(page: str) -> Node:
         while up is not root and up.tag not in ends and (up.tag in _INLINE or up.tag == "p"):
             up = up.parent
         if up.tag in ends:
-            while node is not up.parent:
-                hidden -= node.density < 0
-                node = node.parent
+            node = up.parent
         new = Node(tag, node)
-        if not hidden:
-            node.parts.append(new)
+        node.parts.append(new)
         if tag not in _VOID and not m[3].endswith("/"):
             node = new
             # In an article, a header holds its headline.
-            if tag in _ASIDE and not (tag == "header" and _within(node, "article")) or _ASIDE_ROLES.search(m[3]):
-                node.density = -1.0
-                hidden += 1
-                if node.parent.parts and node.parent.parts[-1] is node:
-                    node.parent.parts.pop()
-    if at < len(page) and not hidden and not closes:
+            new.aside = tag in _ASIDE and not (tag == "header" and _within(new, "article")) or _named_aside(m[3])
+    if at < len(page) and not closes:
         node.parts.append(html.unescape(page[at:]))
     return root
 
 
+def _named_aside(attributes: str) -> bool:
+    return any(_ASIDE_NAMES.fullmatch(name) for m in _NAMES.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").split())
+
+
+def _drop_asides(root: Node) -> None:
+    """Take out the parts around an article.  One that holds the page's largest
+    article element stays, and so does a form, header or named element with most of
+    the text outside links and controls.  The parts within it are judged by themselves."""
+    nodes = _walk(root)
+    if not any(x.aside for x in nodes):
+        return
+    for node in reversed(nodes):
+        node.chars = 0 if node.tag in ("a", "button", "select") else sum(len(x.strip()) if isinstance(x, str) else x.chars for x in node.parts)
+    node = max((x for x in nodes if x.tag in ("article", "main") and not x.aside), key=lambda x: x.chars, default=None)
+    while node:
+        node.aside, node = False, node.parent
+    for node in nodes:
+        node.parts = [x for x in node.parts if isinstance(x, str) or not x.aside or x.chars * 2 > root.chars and x.tag not in _NEVER_WRAPS]
+
+
 def _within(node: Node, tag: str) -> bool:
     while node and node.tag != tag:
         node = node.parent

@@ -15,8 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+BASE = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
 def byte_table(separators: bytes) -> np.ndarray:
@@ -34,13 +34,13 @@ TOKENS = byte_table(SPACES)
 WORDS = byte_table(bytes(b for b in range(128) if not chr(b).isalnum()))
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
+def powers(base: np.uint64, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
 
 
-_POWERS, _INVERSES = _powers(_BASE, 2 * SLICE_BYTES), _powers(_INVERSE, 2 * SLICE_BYTES)
+_POWERS, _INVERSES = powers(BASE, 2 * SLICE_BYTES), powers(INVERSE, 2 * SLICE_BYTES)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -102,7 +102,7 @@ def split_words(texts: pa.Array, table: np.ndarray = WORDS) -> Words:
         base = begin[at]
         stop = max(at + 1, int(np.searchsorted(end, base + SLICE_BYTES, "right")))
         n = int(end[stop - 1] - base)
-        up, down = (_POWERS, _INVERSES) if n <= len(_POWERS) else (_powers(_BASE, n), _powers(_INVERSE, n))
+        up, down = (_POWERS, _INVERSES) if n <= len(_POWERS) else (powers(BASE, n), powers(INVERSE, n))
         starts = begin[at:stop] - base
         hashes[at:stop] = np.add.reduceat(values[base:base + n] * up[:n], starts) * down[starts]
         at = stop
@@ -125,5 +125,5 @@ def rolling(hashes: np.ndarray, size: int) -> np.ndarray:
     n = len(hashes) - size + 1
     out = np.zeros(max(n, 0), np.uint64)
     for k in range(size if n > 0 else 0):
-        out = mix(out * _BASE + hashes[k:k + n])
+        out = mix(out * BASE + hashes[k:k + n])
     return out

@@ -14,15 +14,8 @@ from wakat.llm import decontaminate, line_dedup, sentencepiece, similar_texts, t
 from wakat.session import run_folder
 
 
-def bound_batches(spark: SparkSession) -> None:
-    """Send texts to Python in batches of a few megabytes, however long they are.
-    By default 10,000 rows go at once, and several workers share an executor."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model trained on the labelled ones does not reject."""
-    bound_batches(spark)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
     model = toxicity.train(docs, labels)
     return docs.where(toxicity.toxicity("text", model) < 0.7)
@@ -31,31 +24,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without repeats of lines found in ten documents; the first
     occurrence stays."""
-    bound_batches(spark)
     return line_dedup.drop_shared_lines(docs, keep_first=True)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    bound_batches(spark)
     return similar_texts.keep_one(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that repeat no benchmark item."""
-    bound_batches(spark)
     return decontaminate.drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, as little-endian 32-bit integers, their number,
     and whether decoding them gives the text back."""
-    bound_batches(spark)
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = docs.withColumn("ids", sentencepiece.encode("text", model_file))
-    return encoded.select(
-        "doc_id", "lang", "source", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        (sentencepiece.decode("ids", model_file) == F.coalesce("text", F.lit(""))).alias("exact"))
+    encoded = sentencepiece.encode_and_check(docs, model_file)
+    return encoded.select("doc_id", "lang", "source", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "exact")
 
 
 STAGES = [

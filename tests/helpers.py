@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import tempfile
+
+from wakat.sources.tables import TABLES, read_table
 
 
 def norm(v):
@@ -46,3 +49,11 @@ def rows_equal(left, right) -> tuple[bool, str]:
         if len(ra) != len(rb) or not all(same_value(x, y) for x, y in zip(ra, rb)):
             return False, f"first difference: {ra} vs {rb}"
     return True, ""
+
+
+def folder_with(spark, root, **changed):
+    """A copy of the tables in ``root`` with some of them replaced."""
+    folder = tempfile.mkdtemp(prefix="wakat-test-tables-")
+    for name in TABLES:
+        changed.get(name, read_table(spark, root, name)).write.parquet(f"{folder}/{name}.parquet")
+    return folder

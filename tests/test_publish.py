@@ -7,20 +7,13 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import folder_with
 from wakat.plans import feed_jobs, layers, publish
 from wakat.plans.layers import Workspace
-from wakat.sources.tables import TABLES, read_table
+from wakat.sources.tables import read_table
 from wakat.streaming import landing as S
 
 
-def folder_with(spark, root, **changed):
-    """A copy of the tables in ``root`` with some of them replaced."""
-    folder = tempfile.mkdtemp(prefix="wakat-test-tables-")
-    for name in TABLES:
-        changed.get(name, read_table(spark, root, name)).write.parquet(f"{folder}/{name}.parquet")
-    return folder
-
-
 @pytest.fixture(scope="module")
 def root(data_dir):
     return str(data_dir / "sf0.001")

@@ -158,8 +158,9 @@ def delivery_lag(staged: DataFrame, late_hours: int = 72) -> DataFrame:
     """Per load date: rows, rows delivered more than ``late_hours`` after
     creation, the longest lag and the median lag, in whole hours rounded down."""
     rows = staged.where(F.col("created_at").isNotNull() & F.col("loaded_at").isNotNull())
-    secs = F.timestamp_diff("SECOND", F.col("created_at"), F.col("loaded_at"))
-    lag = F.floor(secs / F.lit(3600)).cast("bigint")
+    # Whole seconds would be cut towards zero, which puts some negative lags an hour too high.
+    micros = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("loaded_at"))
+    lag = F.floor(micros / F.lit(3_600_000_000)).cast("bigint")
     with_lag = rows.select(F.to_date("loaded_at").alias("load_date"), lag.alias("lag"))
     return with_lag.groupBy("load_date").agg(
         F.count(F.lit(1)).alias("n_rows"),

@@ -17,13 +17,14 @@ def job_id_number(c="job_id") -> Column:
     return trim_spaces(col).cast("bigint")
 
 
-def cleanse_postings(staged: DataFrame) -> DataFrame:
+def cleanse_postings(staged: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One silver-shaped row per staging row; no row is removed.
 
     Text is trimmed of U+0020 with case kept; province and city are also
     title-cased; the tag is upper-cased; id and salaries are cast (salaries
     to decimal(12,2), rounding half up).  ``location_full`` and
-    ``contract_type`` are dropped.  A pure projection: no shuffle.
+    ``contract_type`` are dropped, unless named in ``extra``, whose columns follow
+    unchanged.  A pure projection: no shuffle.
     """
     return staged.select(
         job_id_number("job_id").alias("job_id"),
@@ -39,6 +40,7 @@ def cleanse_postings(staged: DataFrame) -> DataFrame:
         F.upper(trim_spaces("category_tag")).alias("category_tag"),
         F.col("created_at").cast("timestamp_ntz").alias("created_at"),
         F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"),
+        *extra,
     )
 
 

@@ -74,6 +74,25 @@ def assert_no_drift(target: DataFrame, incoming: DataFrame) -> None:
         raise SchemaDriftError(f"schema drift: {desc}")
 
 
+def fit_columns(target: DataFrame, incoming: DataFrame, on_change: str = "fail") -> DataFrame:
+    """The incoming rows with the columns that a load into ``target`` takes.
+
+    ``on_change`` says what columns missing in the target do: ``"fail"`` stops the load,
+    ``"ignore"`` leaves them out, ``"append"`` adds them at the target's end.  Removed and
+    retyped columns always stop it.  Compares schemas only."""
+    if on_change not in ("fail", "ignore", "append"):
+        raise ValueError(f"unknown way to handle new columns: {on_change}")
+    known = incoming.select(*(c for c in incoming.columns if c in target.columns))
+    assert_no_drift(target, incoming if on_change == "fail" else known)
+    return incoming if on_change == "append" else known
+
+
+def widen(target: DataFrame, updates: DataFrame) -> DataFrame:
+    """``target`` with the columns that only ``updates`` have, NULL, at the end."""
+    new = [f for f in updates.schema.fields if f.name not in target.columns]
+    return target.select("*", *(F.lit(None).cast(f.dataType).alias(f.name) for f in new))
+
+
 def posting_changes(before: DataFrame, updates: DataFrame) -> DataFrame:
     """What ``updates`` change in silver as it was ``before``: each is new, changed
     (with the names of the columns that differ) or merely resent.

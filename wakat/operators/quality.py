@@ -121,85 +121,73 @@ def freshness(df: DataFrame, col: str, now, warn_hours: int = FRESHNESS_WARN_HOU
     return agg.select("newest", age.cast("bigint").alias("age_seconds")).withColumn("status", status)
 
 
+#: Key columns that are tested for uniqueness, and those that refer to a dimension.
+UNIQUE_KEYS = {"dim_company": ["company_key"], "dim_location": ["location_key"], "dim_category": ["category_key"],
+               "fact": ["job_posting_key", "job_id"]}
+FOREIGN_KEYS = {"category_key": "dim_category", "company_key": "dim_company", "location_key": "dim_location"}
+
+
+def row_tests(table: str, url_pattern: str = DEFAULT_URL_PATTERN) -> list[tuple[str, str, Column]]:
+    """The tests of single rows of a table: name, column and what marks a violation."""
+    not_null = lambda *columns: [("not_null", c, not_null_violation(c)) for c in columns]
+    return {
+        "dim_company": lambda: [*not_null("company_key"), ("expression_is_true", "company_name", trimmed_violation("company_name"))],
+        "dim_location": lambda: [*not_null("location_key"), ("expression_is_true", "city", trimmed_violation("city")),
+                                 ("accepted_values", "voivodeship", accepted_violation("voivodeship", PROVINCES))],
+        "dim_category": lambda: not_null("category_key"),
+        "fact": lambda: [*not_null("job_posting_key", "job_id", *FOREIGN_KEYS), ("between", "salary_min", between_violation("salary_min", lo=0)),
+                         ("regex", "job_url", regex_violation("job_url", url_pattern)),
+                         ("ordered_pair", "salary_min", ordered_violation("salary_min", "salary_max"))],
+    }[table]()
+
+
+def table_tests(star: dict[str, DataFrame], table: str, url_pattern: str = DEFAULT_URL_PATTERN) -> DataFrame:
+    """The data tests of one table of the star schema, one row per test: table_name,
+    check_name, column_name and failures.
+
+    The table is read twice: once for all tests of single rows and the quantile, and once
+    to count the rows of each key, which decides uniqueness and relationships together.
+    For the latter the keys of the dimensions in ``star`` join the counts."""
+    rows, found = star[table], row_tests(table, url_pattern)
+    aggregates = [F.count_if(violation).alias(f"c{i}") for i, (_, _, violation) in enumerate(found)]
+    names = [(check, column) for check, column, _ in found]
+    if table == "fact":
+        quantile = F.percentile(F.col("salary_min").cast("double"), F.lit(SALARY_QUANTILE))
+        within = F.coalesce(quantile.between(SALARY_QUANTILE_LOW, SALARY_QUANTILE_HIGH), F.lit(False))
+        aggregates.append((~within).cast("bigint").alias(f"c{len(found)}"))
+        names.append(("quantile_between", "salary_min"))
+    results = F.array(*(F.struct(F.lit(check).alias("check_name"), F.lit(column).alias("column_name"), F.col(f"c{i}").cast("bigint").alias("failures"))
+                        for i, (check, column) in enumerate(names)))
+    of_rows = rows.agg(*aggregates).select(F.inline(results))
+
+    # Each key's rows are counted map-side, so a key that most rows share costs no more than others.
+    unique, foreign = UNIQUE_KEYS[table], list(FOREIGN_KEYS) if table == "fact" else []
+    pairs = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("key")) for c in unique + foreign))
+    keys = rows.select(F.inline(pairs)).where("key is not null").groupBy("column_name", "key").agg(F.count(F.lit(1)).alias("n"))
+    failed = F.when(F.col("column_name").isin(unique), (F.col("n") > 1).cast("bigint"))
+    if foreign:
+        members = None
+        for column in foreign:
+            part = star[FOREIGN_KEYS[column]].select(F.lit(column).alias("column_name"), F.col(column).alias("key")).distinct()
+            members = part if members is None else members.unionByName(part)
+        keys = keys.join(members.withColumn("known", F.lit(True)), ["column_name", "key"], "left")
+        failed = failed.otherwise(F.when(F.col("known").isNull(), F.col("n")).otherwise(0))
+    counts = keys.groupBy("column_name").agg(F.sum(failed).alias("failures"))
+    tests = F.array(*(F.struct(F.lit("unique" if c in unique else "relationships").alias("check_name"), F.lit(c).alias("column_name"))
+                      for c in unique + foreign))
+    # Without rows a column has no counts, and no failures.
+    of_keys = (rows.sparkSession.range(1).select(F.inline(tests)).join(counts, "column_name", "left")
+               .select("check_name", "column_name", F.coalesce("failures", F.lit(0)).alias("failures")))
+    return of_rows.unionByName(of_keys).select(F.lit(table).alias("table_name"), "check_name", "column_name", "failures")
+
+
 def quality_report(spark: SparkSession, star: dict[str, DataFrame],
                    url_pattern: str = DEFAULT_URL_PATTERN) -> DataFrame:
     """All 23 data tests on the dimensions and fact, one row per test:
-    (table_name, check_name, column_name, failures, status).
-
-    Row checks of a table are fused into one aggregation of ``count_if`` (the
-    fact is scanned once for eight checks plus the quantile); uniqueness
-    checks are grouped counts; relationships are anti joins.  ``failures``
-    counts violating rows, duplicated values for ``unique``, and 1 or 0 for
-    the quantile.
-    """
-    fact, company = star["fact"], star["dim_company"]
-    location, category = star["dim_location"], star["dim_category"]
-
-    def row_checks(df: DataFrame, table: str, checks: list[tuple[str, str, Column]]) -> DataFrame:
-        aggs = [F.count_if(v).alias(f"c{i}") for i, (_, _, v) in enumerate(checks)]
-        counts = df.agg(*aggs)
-        stack = ", ".join(f"'{chk}', '{col}', c{i}" for i, (chk, col, _) in enumerate(checks))
-        return counts.selectExpr(f"stack({len(checks)}, {stack}) as (check_name, column_name, failures)") \
-            .withColumn("table_name", F.lit(table))
-
-    parts = [
-        row_checks(company, "dim_company", [
-            ("not_null", "company_key", not_null_violation("company_key")),
-            ("expression_is_true", "company_name", trimmed_violation("company_name")),
-        ]),
-        row_checks(location, "dim_location", [
-            ("not_null", "location_key", not_null_violation("location_key")),
-            ("expression_is_true", "city", trimmed_violation("city")),
-            ("accepted_values", "voivodeship", accepted_violation("voivodeship", PROVINCES)),
-        ]),
-        row_checks(category, "dim_category", [
-            ("not_null", "category_key", not_null_violation("category_key")),
-        ]),
-    ]
-    quant = F.percentile(F.col("salary_min").cast("double"), F.lit(SALARY_QUANTILE))
-    fact_checks = [
-        ("not_null", "job_posting_key", not_null_violation("job_posting_key")),
-        ("not_null", "job_id", not_null_violation("job_id")),
-        ("not_null", "category_key", not_null_violation("category_key")),
-        ("not_null", "company_key", not_null_violation("company_key")),
-        ("not_null", "location_key", not_null_violation("location_key")),
-        ("between", "salary_min", between_violation("salary_min", lo=0)),
-        ("regex", "job_url", regex_violation("job_url", url_pattern)),
-        ("ordered_pair", "salary_min", ordered_violation("salary_min", "salary_max")),
-    ]
-    aggs = [F.count_if(v).alias(f"c{i}") for i, (_, _, v) in enumerate(fact_checks)]
-    fact_counts = fact.agg(*aggs, quant.alias("_q"))
-    q_fail = F.when(F.coalesce((F.col("_q") >= SALARY_QUANTILE_LOW) & (F.col("_q") <= SALARY_QUANTILE_HIGH),
-                               F.lit(False)), 0).otherwise(1).cast("bigint")
-    fact_counts = fact_counts.withColumn(f"c{len(fact_checks)}", q_fail)
-    all_fact = fact_checks + [("quantile_between", "salary_min", None)]
-    stack = ", ".join(f"'{chk}', '{col}', c{i}" for i, (chk, col, _) in enumerate(all_fact))
-    parts.append(fact_counts.selectExpr(f"stack({len(all_fact)}, {stack}) as (check_name, column_name, failures)")
-                 .withColumn("table_name", F.lit("fact")))
-
-    def unique_part(df: DataFrame, table: str, col: str) -> DataFrame:
-        return (check_unique(df, col).agg(F.count(F.lit(1)).alias("failures"))
-                .select(F.lit(table).alias("table_name"), F.lit("unique").alias("check_name"),
-                        F.lit(col).alias("column_name"), "failures"))
-
-    parts += [unique_part(company, "dim_company", "company_key"),
-              unique_part(location, "dim_location", "location_key"),
-              unique_part(category, "dim_category", "category_key"),
-              unique_part(fact, "fact", "job_posting_key"),
-              unique_part(fact, "fact", "job_id")]
-
-    for col, parent, field in [("category_key", category, "category_key"),
-                               ("company_key", company, "company_key"),
-                               ("location_key", location, "location_key")]:
-        # One row per key, so a key that most rows share costs no more than others.
-        keys = fact.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-        parts.append(check_relationship(keys, col, parent, field)
-                     .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("failures"))
-                     .select(F.lit("fact").alias("table_name"), F.lit("relationships").alias("check_name"),
-                             F.lit(col).alias("column_name"), "failures"))
-
+    (table_name, check_name, column_name, failures, status).  ``failures`` counts
+    violating rows, duplicated values for ``unique``, and 1 or 0 for the quantile."""
     out = None
-    for p in parts:
-        p = p.select("table_name", "check_name", "column_name", F.col("failures").cast("bigint"))
-        out = p if out is None else out.unionByName(p)
+    for table in UNIQUE_KEYS:
+        part = table_tests(star, table, url_pattern)
+        out = part if out is None else out.unionByName(part)
     return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))

@@ -19,7 +19,7 @@ from wakat.operators import history as H
 from wakat.operators import quality as Q
 from wakat.operators.analytics import top_provinces
 from wakat.operators.cleanse import assert_no_type_violations, cleanse_postings, guard_types, latest_per_key
-from wakat.operators.incremental import assert_no_drift, upsert
+from wakat.operators.incremental import SchemaDriftError, assert_no_drift, fit_columns, upsert, widen
 from wakat.operators.staging import extract_postings, flatten_results, high_water_mark, newer_than, stage_postings
 from wakat.operators.star import (dim_category, dim_company, dim_location, fact_postings, market_overview,
                                   star_from_silver)
@@ -35,15 +35,16 @@ DEFAULT_CLOSE_RUN_AT = _dt.datetime(2026, 5, 25, 7, 15)
 
 # --- building blocks -------------------------------------------------------------
 
-def silver_updates(staging: DataFrame, mark=None, key: str = "job_id") -> DataFrame:
+def silver_updates(staging: DataFrame, mark=None, key: str = "job_id", extra: tuple[str, ...] = ()) -> DataFrame:
     """Cleansed staging rows past ``mark``, one per ``key`` (NULL keys one group):
-    greatest load time, ties by the remaining silver columns descending.
+    greatest load time, ties by the remaining silver columns descending, then by
+    the ``extra`` staging columns.
 
     The mark filter runs before the deduplication: the winner of a key is its
     newest row, so filtering first keeps the same winners and lets the Parquet
     scan skip old row groups."""
     fresh = newer_than(staging, mark)
-    return latest_per_key(cleanse_postings(fresh).select(*SILVER_COLUMNS), [key], ["loaded_at"])
+    return latest_per_key(cleanse_postings(fresh, extra).select(*SILVER_COLUMNS, *extra), [key], ["loaded_at"])
 
 
 def refresh_silver(staging: DataFrame, silver: DataFrame, high_water: bool = True,
@@ -58,16 +59,17 @@ def refresh_silver(staging: DataFrame, silver: DataFrame, high_water: bool = Tru
 
 
 def load_silver(table: store.KeyRangeTable, staging: DataFrame, high_water: bool = True,
-                null_keys: str = "append") -> DataFrame:
+                null_keys: str = "append", extra: tuple[str, ...] = (), on_change: str = "fail") -> DataFrame:
     """:func:`refresh_silver` applied to a stored silver table: the same
     checks, then only the job-id ranges holding updates are rewritten.
-    Returns the whole new silver table."""
+    ``extra`` staging columns come along as far as ``on_change`` lets them (see
+    :func:`wakat.operators.incremental.fit_columns`).  Returns the whole new silver table."""
     current = table.read()
+    fit_columns(current, cleanse_postings(staging, extra), on_change)
     assert_no_type_violations(staging)
-    assert_no_drift(current, cleanse_postings(staging))
     mark = high_water_mark(current) if high_water else None
-    updates = silver_updates(staging, mark)
-    return table.apply(updates, lambda rows, upd: upsert(rows, upd, "job_id", null_keys))
+    updates = fit_columns(current, silver_updates(staging, mark, extra=extra), on_change)
+    return table.apply(updates, lambda rows, upd: upsert(widen(rows, upd), upd, "job_id", null_keys))
 
 
 class Workspace:
@@ -99,7 +101,7 @@ class Workspace:
         return store.KeyRangeTable(self.spark, self.path(name), "job_id", SILVER_ID_RANGE, base)
 
     def silver(self, base: DataFrame) -> store.KeyRangeTable:
-        return self.ranged("silver_postings", base.select(*SILVER_COLUMNS))
+        return self.ranged("silver_postings", base)
 
 
 class HistoryStore:
@@ -273,9 +275,31 @@ def upsert_postings(spark: SparkSession, root: str) -> DataFrame:
     ws = Workspace(spark, "upsert_postings")
     staging = read_table(spark, root, "stg_postings")
     table = ws.silver(read_table(spark, root, "silver_postings"))
+    assert_no_drift(table.read(), cleanse_postings(staging))
     return table.apply(silver_updates(guard_types(staging), None), lambda rows, upd: upsert(rows, upd, "job_id", null_keys="new"))
 
 
+def schema_change_modes(spark: SparkSession, root: str) -> DataFrame:
+    """What a load of silver does when staging brings ``contract_type`` as a new column:
+    one row for each way to handle it, with silver's columns and rows afterwards.  Each
+    load starts from the given silver table."""
+    ws = Workspace(spark, "schema_change_modes")
+    staging, silver = read_table(spark, root, "stg_postings"), read_table(spark, root, "silver_postings")
+    reports = []
+    for mode in ("fail", "ignore", "append"):
+        table, loaded = ws.ranged(f"silver_{mode}", silver), True
+        try:
+            load_silver(table, staging, extra=("contract_type",), on_change=mode)
+        except SchemaDriftError:
+            loaded = False
+        after = table.read()
+        known = F.count("contract_type") if "contract_type" in after.columns else F.lit(0).cast("bigint")
+        reports.append(after.agg(F.lit(mode).alias("mode"), F.lit(loaded).alias("loaded"),
+                                 F.lit(after.columns).cast("array<string>").alias("columns"),
+                                 F.count(F.lit(1)).alias("n_rows"), known.alias("n_contract_type")))
+    return reports[0].unionByName(reports[1]).unionByName(reports[2])
+
+
 def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
     """Write the three dimensions, the fact and the mart from silver and report
     the row counts read back from each written table."""
@@ -327,13 +351,14 @@ def refresh_layers(spark: SparkSession, root: str, run_at: _dt.datetime = DEFAUL
     raw = raw if raw is not None else read_table(spark, root, "jobs_raw")
     base_staging = read_table(spark, root, "stg_postings")
     staging_now = staging_with_appends(ws, base_staging)
-    # Bad rows, stored or new, fail the run before anything is written.
+    # Changed columns and bad rows, stored or new, fail the run before anything is written.
+    table = ws.silver(read_table(spark, root, "silver_postings"))
+    assert_no_drift(table.read(), cleanse_postings(staging_now))
     assert_no_type_violations(staging_now)
     new_rows = stage_postings(raw, staging_now if high_water else None)
     ws.append(guard_types(new_rows), "stg_postings")
     staging_now = staging_with_appends(ws, base_staging)
 
-    table = ws.silver(read_table(spark, root, "silver_postings"))
     if full_refresh:
         assert_no_type_violations(staging_now)
         silver = table.replace(silver_updates(staging_now, None))
@@ -352,44 +377,35 @@ def refresh_layers(spark: SparkSession, root: str, run_at: _dt.datetime = DEFAUL
 
 def backfill_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Replay the raw documents one load day at a time: each day's documents
-    are staged past staging's current mark and silver is refreshed from the
-    whole staging; staging and silver are written after every day.
+    are appended to staging past its mark, and silver takes what staging holds
+    past silver's mark.  Both are written for every day.
 
-    The marks are tracked on the driver from one up-front summary of the raw
-    days (a day's staged rows carry its documents' load times), and the type
-    check runs inside the silver write, so a day costs one append and one
-    silver write."""
+    The first day also brings what staging held beyond silver; after it, silver
+    has everything but the rows a day appends, so only those are read.  Postings
+    without an id form one group, as in a single load: a newer one replaces the one
+    that an earlier day of this replay added.  The type check runs inside the writes."""
     ws = Workspace(spark, "backfill_by_day")
-    raw = read_table(spark, root, "jobs_raw")
-    base_staging = read_table(spark, root, "stg_postings")
+    raw, waiting = read_table(spark, root, "jobs_raw"), read_table(spark, root, "stg_postings")
     table = ws.silver(read_table(spark, root, "silver_postings"))
-    # Staging may be ahead of silver; afterwards, only days with newer documents
-    # have anything to add.
-    silver = load_silver(table, base_staging)
-    has_postings = F.size(F.try_variant_get(F.parse_json("raw_content"), "$.results", "array<variant>")) > 0
-    per_day = (raw.groupBy(F.to_date("ingested_at").alias("d"))
-               .agg(F.max("ingested_at").alias("newest"),
-                    F.max(F.when(has_postings, F.col("ingested_at"))).alias("newest_with_postings"))
-               .orderBy("d").collect())
-    staging_mark = high_water_mark(base_staging)
-    silver_mark = high_water_mark(silver)
-    for day, newest, newest_with_postings in per_day:
-        # A day whose documents all lie at or before staging's mark stages
-        # nothing, so staging and silver stay as they are.
-        if staging_mark is not None and newest <= staging_mark:
-            continue
-        day_raw = raw.where(F.to_date("ingested_at") == F.lit(day))
-        new_rows = extract_postings(flatten_results(newer_than(day_raw, staging_mark, "ingested_at")))
-        ws.append(guard_types(new_rows), "stg_postings")
-        staging_now = staging_with_appends(ws, base_staging)
-        if newest_with_postings is not None:
-            staging_mark = max(staging_mark, newest_with_postings) if staging_mark else newest_with_postings
-        # Rows past silver's mark are checked inside the write that uses them.
-        checked = guard_types(newer_than(staging_now, silver_mark))
-        silver = table.apply(silver_updates(checked, None), lambda rows, upd: upsert(rows, upd, "job_id"))
-        if staging_mark is not None:
-            silver_mark = max(silver_mark, staging_mark) if silver_mark else staging_mark
-    return silver
+    assert_no_drift(table.read(), cleanse_postings(waiting))
+    staging_mark, started = high_water_mark(waiting), high_water_mark(table.read())
+    silver_mark = started
+    given = F.lit(False) if started is None else F.coalesce(F.col("loaded_at") <= F.lit(started), F.lit(True))
+
+    def replace(rows: DataFrame, updates: DataFrame) -> DataFrame:
+        return upsert(rows.where(F.col("job_id").isNotNull() | given), updates, "job_id")
+
+    days = [r[0] for r in raw.select(F.to_date("ingested_at").alias("d")).distinct().orderBy("d").collect()]
+    for day in days:
+        documents = newer_than(raw.where(F.to_date("ingested_at") == F.lit(day)), staging_mark, "ingested_at")
+        batch = store.append_batch(guard_types(extract_postings(flatten_results(documents))), ws.path("stg_postings"))
+        staged = spark.read.parquet(batch)
+        waiting = staged if waiting is None else waiting.unionByName(staged)
+        table.apply(silver_updates(guard_types(newer_than(waiting, silver_mark)), None), replace)
+        marks = [m for m in (staging_mark, high_water_mark(staged)) if m is not None]
+        staging_mark, waiting = max(marks, default=None), None
+        silver_mark = max((m for m in (silver_mark, staging_mark) if m is not None), default=None)
+    return table.read()
 
 
 def history_replay(spark: SparkSession, root: str) -> DataFrame:
@@ -404,6 +420,7 @@ def history_replay(spark: SparkSession, root: str) -> DataFrame:
     table = ws.silver(read_table(spark, root, "silver_postings"))
     silver = table.read()
     history = HistoryStore(ws, read_table(spark, root, "posting_history"))
+    assert_no_drift(silver, cleanse_postings(staging))
     assert_no_type_violations(staging)
     later = newer_than(staging, high_water_mark(silver))
     days = [r[0] for r in later.select(F.to_date("loaded_at").alias("d")).distinct().orderBy("d").collect()]

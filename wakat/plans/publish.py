@@ -7,14 +7,17 @@ dimensions are rebuilt in full, fact and mart take only the rows loaded since.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
 
-from wakat.operators import analytics as A, quality as Q, star
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from wakat.operators import analytics as A, figures, quality as Q, star
 from wakat.operators.cleanse import assert_no_type_violations, cleanse_postings
 from wakat.operators.incremental import assert_no_drift, posting_changes, upsert
-from wakat.operators.staging import high_water_mark
+from wakat.operators.staging import high_water_mark, newer_than
 from wakat.plans.layers import (Workspace, gate_quality, refresh_dims_and_fact, refresh_fact, refresh_mart, refresh_star,
                                 silver_updates)
+from wakat.sources import store
 from wakat.sources.tables import read_table
 
 
@@ -78,3 +81,35 @@ def silver_change_feed(spark: SparkSession, root: str, folder: str | None = None
     changes = ws.save(posting_changes(before, updates), "silver_changes")
     table.apply(updates, lambda rows, new: upsert(rows, new, "job_id"))
     return changes
+
+
+def market_figures_refresh(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Load staging into silver one load date at a time, and keep postings and pay per
+    province current from what each date changed: a replaced posting is taken out of its
+    old figures and counted in its new ones.  Only the id ranges of silver that a date
+    touches are read.  Returns the figures as they stood after each date.
+
+    A date's figures are written before its silver rows, from the figures of the date
+    before, so a job that fails in between makes the same figures again."""
+    ws = Workspace(spark, "market_figures", folder)
+    table, staging, path = ws.silver(_silver(spark, root)), read_table(spark, root, "stg_postings"), ws.path("province_figures")
+    silver = table.read()
+    assert_no_drift(silver, cleanse_postings(staging))
+    assert_no_type_violations(staging)
+    if not store.committed_versions(spark, path):
+        first = figures.total_figures(figures.signed_figures(silver))
+        store.write_version(first.withColumn("load_date", F.lit(None).cast("date")), path, "0")
+    later = newer_than(staging, high_water_mark(silver))
+    days = [r[0] for r in later.select(F.to_date("loaded_at").alias("d")).distinct().orderBy("d").collect()]
+    for day in days:
+        def replace(rows: DataFrame, updates: DataFrame) -> DataFrame:
+            before = store.read_latest_before(spark, path, str(day)).drop("load_date")
+            gone = rows.join(updates.select("job_id"), "job_id", "left_semi")
+            now = figures.total_figures(before, figures.signed_figures(gone, -1), figures.signed_figures(updates))
+            store.write_version(now.withColumn("load_date", F.lit(day)), path, f"{day}.{uuid.uuid4().hex}")
+            return upsert(rows, updates, "job_id")
+
+        table.apply(silver_updates(later.where(F.to_date("loaded_at") == F.lit(day)), None), replace)
+    newest = {v.rsplit("/", 1)[1].split(".")[0]: v for v in store.version_paths(spark, path)}
+    return (spark.read.parquet(*newest.values()).where("load_date is not null")
+            .select("load_date", "voivodeship", "n", "n_disclosed", figures.mean_pay().alias("mean_salary_avg")))

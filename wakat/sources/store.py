@@ -145,6 +145,9 @@ class KeyRangeTable:
     the folder of every range, put in place after the rows are written; readers
     take the newest one.  The ``base`` table stands for the contents until the
     first version is written.
+
+    Every write may bring new columns at the end.  Rows written before hold NULL
+    there, so a range never has to be rewritten for a new column.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, width: int, base: DataFrame):
@@ -171,11 +174,15 @@ class KeyRangeTable:
         stream.close()
         return {path.rsplit("/", 1)[1]: path for path in text.splitlines()}
 
-    def _read_paths(self, paths) -> DataFrame:
+    def _columns(self, ranges: dict[str, str]):
+        """The columns of the newest write, which has all that earlier ones have."""
+        return self.spark.read.parquet(list(ranges.values())[-1]).schema if ranges else self.schema
+
+    def _read_paths(self, paths, schema) -> DataFrame:
         paths = list(paths)
         if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def exists(self) -> bool:
         """True once a version has been written."""
@@ -188,7 +195,7 @@ class KeyRangeTable:
     def read(self, before: str | None = None) -> DataFrame:
         """The whole table as of the newest visible version."""
         ranges = self.ranges(before)
-        return self.base if ranges is None else self._read_paths(ranges.values())
+        return self.base if ranges is None else self._read_paths(ranges.values(), self._columns(ranges))
 
     def _write(self, df: DataFrame, kept: dict[str, str], label: str | None) -> None:
         """Write ``df`` and a version that lists its ranges beside the ``kept``
@@ -204,6 +211,7 @@ class KeyRangeTable:
         stream.write("\n".join([*kept.values(), *written]).encode())
         stream.close()
         fs.rename(hidden, path(f"{self.path}/{new_version_label(label)}"))
+        self.schema = df.schema
 
     def replace(self, df: DataFrame, label: str | None = None) -> DataFrame:
         """Write ``df`` as the whole table."""
@@ -225,6 +233,6 @@ class KeyRangeTable:
         if not touched:
             return self.read(before)
         names = {f"{RANGE_COLUMN}={'__HIVE_DEFAULT_PARTITION__' if r is None else r}" for r in touched}
-        current = self._read_paths(path for name, path in ranges.items() if name in names)
+        current = self._read_paths((path for name, path in ranges.items() if name in names), self._columns(ranges))
         self._write(rewrite(current, changes), {name: path for name, path in ranges.items() if name not in names}, label)
         return self.read()

@@ -6,7 +6,9 @@ import re
 
 import pytest
 
+from wakat.operators.history import in_ranges
 from wakat.plans import reports
+from wakat.sources.tables import read_table
 
 
 def scans(df):
@@ -55,3 +57,9 @@ def test_company_reposting_reads_three_silver_columns(spark, root):
     (filters, schema), = scans(reports.company_reposting(spark, root))
     assert schema == "struct<job_id:bigint,company_name:string,created_at:timestamp_ntz>"
     assert "IsNotNull(job_id)" in filters
+
+
+def test_ranges_of_ids_reach_the_scan(spark, root):
+    (pushed, _), = scans(read_table(spark, root, "silver_postings").where(in_ranges("job_id", [7, 3, 4], 10)))
+    assert pushed == ("Or(And(GreaterThanOrEqual(job_id,30),LessThanOrEqual(job_id,49)),"
+                      "And(GreaterThanOrEqual(job_id,70),LessThanOrEqual(job_id,79)))")

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wakat.operators.cleanse import latest_per_key
+from wakat.operators.audits import late_rows_below_mark
+from wakat.operators.cleanse import cleanse_postings, guard_types, latest_per_key
 from wakat.schemas import SILVER_COLUMNS
 
 
@@ -111,3 +112,27 @@ def posting_changes(before: DataFrame, updates: DataFrame) -> DataFrame:
     change = F.when(F.col("old").isNull(), "new").when(F.size("changed_columns") > 0, "changed").otherwise("resent")
     return (updates.join(old, "job_id", "left").withColumn("changed_columns", columns)
             .select("job_id", "loaded_at", F.col("old.loaded_at").alias("previous_loaded_at"), change.alias("change"), "changed_columns"))
+
+
+DELIVERY = ("job_id", "created_at", "loaded_at")
+
+
+def late_deliveries(staged: DataFrame, silver: DataFrame, history: DataFrame, mark) -> DataFrame:
+    """Columns job_id, created_at and loaded_at of the staged deliveries that came too late
+    for silver's ``mark``.  Those that history has a version of were loaded in their time
+    and have been deleted since, so they are left out."""
+    late = late_rows_below_mark(staged, silver, mark).select(*DELIVERY)
+    return late.join(history.select("job_id", "loaded_at"), ["job_id", "loaded_at"], "left_anti").select(*DELIVERY)
+
+
+def late_updates(staged: DataFrame, silver: DataFrame, late: DataFrame) -> DataFrame:
+    """The silver rows that ``late`` deliveries bring, with ``outcome``: the newest of each
+    id, unless silver has one loaded at the same time or later.  It is added, or replaces
+    older ones.  Rows without an id are added, each distinct one once."""
+    same = [F.col(f"s.{c}").eqNullSafe(F.col(f"l.{c}")) for c in DELIVERY]
+    rows = cleanse_postings(guard_types(staged)).select(*SILVER_COLUMNS).alias("s").join(late.alias("l"), same, "left_semi")
+    newest = silver.where("job_id is not null").groupBy("job_id").agg(F.max("loaded_at").alias("_stored"))
+    winners = latest_per_key(rows.where("job_id is not null"), ["job_id"], ["loaded_at"]).join(newest, "job_id", "left")
+    outcome = F.when(F.col("_stored").isNull(), "added").otherwise("replaced")
+    fitting = winners.where("_stored is null or _stored < loaded_at").select(*SILVER_COLUMNS, outcome.alias("outcome"))
+    return fitting.unionByName(rows.where("job_id is null").distinct().withColumn("outcome", F.lit("added")))

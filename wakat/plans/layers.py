@@ -105,36 +105,42 @@ class Workspace:
 
 
 class HistoryStore:
-    """The type-2 history of a run, stored in two parts so that a snapshot
-    never rewrites the whole history: closed versions are append-only, and
-    the open versions (at most one per posting) are replaced on every
-    snapshot.  One partitioned write per snapshot stores both the versions it
-    closed and the new open set.  The base history given to the run is only
-    read."""
-
-    def __init__(self, ws: Workspace, base: DataFrame):
-        self.spark = ws.spark
+    """The type-2 history of a run, on top of the ``base`` history, which is only read.
+
+    A snapshot works on those ranges of ids alone in which something changed.  It writes,
+    in one step, the versions it closed and the open versions of these ranges.  So the open
+    versions of a range are found in the newest write that has the range, and closed ones in
+    all writes."""
+
+    def __init__(self, ws: Workspace, base: DataFrame, width: int = SILVER_ID_RANGE):
+        self.spark, self.width = ws.spark, width
         self.path = ws.path("posting_history")
         self.base = base.select(*HISTORY_COLUMNS)
 
-    def _empty(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.base.schema)
-
-    def _read(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.base.schema).parquet(*paths)
+    def _folders(self) -> tuple[dict[int, list[str]], list[str]]:
+        """The folders with open versions of each range written so far, and all those with
+        closed versions."""
+        open_, closed = {}, []
+        for version in store.version_paths(self.spark, self.path):
+            parts = [p.rsplit("/", 2)[1:] for p in store.folders(self.spark, f"{version}/state=*/key_range=*")]
+            ranges = {name: int(name.split("=")[1]) for _, name in parts}
+            open_.update((r, []) for r in ranges.values())
+            for state, name in parts:
+                (open_[ranges[name]] if state == "state=open" else closed).append(f"{version}/{state}/{name}")
+        return open_, closed
+
+    def _with_written(self, base: DataFrame, paths: list[str]) -> DataFrame:
+        return base.unionByName(self.spark.read.schema(self.base.schema).parquet(*paths)) if paths else base
 
     def open(self) -> DataFrame:
-        versions = store.version_paths(self.spark, self.path)
-        if not versions:
-            return self.base.where(F.col("valid_to").isNull())
-        part = store.part_path(self.spark, versions[-1], "state=open")
-        return self._read([part]) if part else self._empty()
+        written, _ = self._folders()
+        base = self.base.where(F.col("valid_to").isNull())
+        if written:
+            base = base.where(~H.in_ranges("job_id", list(written), self.width))
+        return self._with_written(base, [path for paths in written.values() for path in paths])
 
     def closed(self) -> DataFrame:
-        parts = [store.part_path(self.spark, v, "state=closed") for v in store.version_paths(self.spark, self.path)]
-        parts = [p for p in parts if p]
-        closed = self.base.where(F.col("valid_to").isNotNull())
-        return closed.unionByName(self._read(parts)) if parts else closed
+        return self._with_written(self.base.where(F.col("valid_to").isNotNull()), self._folders()[1])
 
     def read(self) -> DataFrame:
         """The whole history: every closed version plus the current open set."""
@@ -142,19 +148,25 @@ class HistoryStore:
 
     def _write(self, emitted: DataFrame) -> DataFrame:
         state = F.when(F.col("valid_to").isNull(), "open").otherwise("closed")
-        store.write_version(emitted.withColumn("state", state), self.path, partition_by=["state"])
+        rows = emitted.withColumns({"state": state, "key_range": H.id_range("job_id", self.width)})
+        store.write_version(rows.hint("rebalance", "key_range"), self.path, partition_by=["state", "key_range"])
         return self.read()
 
-    def snapshot(self, current: DataFrame, run_at) -> DataFrame:
-        """Take one snapshot of ``current`` (one row per key) at ``run_at`` and
-        return the whole new history."""
-        closed = self.closed()
-        return self._write(H.snapshot_changes(self.open(), H.last_closed(closed), current, run_at))
+    def snapshot(self, silver: DataFrame, run_at) -> DataFrame:
+        """Take one snapshot of the whole of ``silver`` at ``run_at`` and return the whole
+        new history."""
+        ranges = H.differing_ranges(self.open(), silver, self.width)
+        if not ranges:
+            return self.read()
+        changed = H.in_ranges("job_id", ranges, self.width)
+        current = H.current_versions(silver.where(changed))
+        return self._write(H.snapshot_changes(self.open().where(changed), H.last_closed(self.closed().where(changed)), current, run_at))
 
     def close(self, closed_now: DataFrame) -> DataFrame:
         """Replace open versions by their closed form (matched on key and
         ``valid_from``) and return the whole new history."""
-        return self._write(H.apply_closures(self.open(), closed_now))
+        ranges = [r[0] for r in closed_now.select(H.id_range("job_id", self.width)).distinct().collect()]
+        return self._write(H.apply_closures(self.open().where(H.in_ranges("job_id", ranges, self.width)), closed_now))
 
 
 def staging_with_appends(ws: Workspace, base: DataFrame) -> DataFrame:
@@ -319,7 +331,7 @@ def snapshot_history(spark: SparkSession, root: str, run_at: _dt.datetime = DEFA
     ws = Workspace(spark, "snapshot_history")
     silver = load_silver(ws.silver(read_table(spark, root, "silver_postings")), read_table(spark, root, "stg_postings"))
     history = HistoryStore(ws, read_table(spark, root, "posting_history"))
-    return history.snapshot(H.current_versions(silver), run_at)
+    return history.snapshot(silver, run_at)
 
 
 def close_deleted_versions(spark: SparkSession, root: str,
@@ -371,7 +383,7 @@ def refresh_layers(spark: SparkSession, root: str, run_at: _dt.datetime = DEFAUL
     report = ws.save(Q.quality_report(spark, star), "quality_report")
     gate_quality(report, gate)
     mart = refresh_mart(ws, star, rebuild=full_refresh)
-    HistoryStore(ws, read_table(spark, root, "posting_history")).snapshot(H.current_versions(silver), run_at)
+    HistoryStore(ws, read_table(spark, root, "posting_history")).snapshot(silver, run_at)
     return mart
 
 
@@ -428,7 +440,7 @@ def history_replay(spark: SparkSession, root: str) -> DataFrame:
         day_rows = later.where(F.to_date("loaded_at") == F.lit(day))
         silver = table.apply(silver_updates(day_rows, None), lambda rows, upd: upsert(rows, upd, "job_id"))
         run_at = _dt.datetime.combine(day, _dt.time(7, 15))
-        history.snapshot(H.current_versions(silver), run_at)
+        history.snapshot(silver, run_at)
     return history.read()
 
 

@@ -11,9 +11,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from wakat.operators import analytics as A, figures, quality as Q, star
+from wakat.operators import analytics as A, figures, quality as Q, star, summaries
 from wakat.operators.cleanse import assert_no_type_violations, cleanse_postings
-from wakat.operators.incremental import assert_no_drift, posting_changes, upsert
+from wakat.operators.incremental import DELIVERY, assert_no_drift, late_deliveries, late_updates, posting_changes, upsert
 from wakat.operators.staging import high_water_mark, newer_than
 from wakat.plans.layers import (Workspace, gate_quality, refresh_dims_and_fact, refresh_fact, refresh_mart, refresh_star,
                                 silver_updates)
@@ -83,6 +83,37 @@ def silver_change_feed(spark: SparkSession, root: str, folder: str | None = None
     return changes
 
 
+def load_late_deliveries(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Load into silver the deliveries that its mark keeps out, and report what became of
+    each: added, replaced (an older row) or superseded (by a newer delivery or row).  The
+    report is written before silver, so a job that fails in between makes it again."""
+    ws = Workspace(spark, "late_deliveries", folder)
+    table, staging = ws.silver(_silver(spark, root)), read_table(spark, root, "stg_postings")
+    silver = table.read()
+    assert_no_drift(silver, cleanse_postings(staging))
+    late = ws.save(late_deliveries(staging, silver, read_table(spark, root, "posting_history"), high_water_mark(silver)), "late")
+    updates = ws.save(late_updates(staging, silver, late), "late_updates")
+    outcomes = updates.select(*DELIVERY, "outcome").distinct().alias("u")
+    same = [F.col(f"l.{c}").eqNullSafe(F.col(f"u.{c}")) for c in DELIVERY]
+    report = ws.save(late.alias("l").join(outcomes, same, "left")
+                     .select(*(f"l.{c}" for c in DELIVERY), F.coalesce("outcome", F.lit("superseded")).alias("outcome")), "late_report")
+    table.apply(updates.drop("outcome"), lambda rows, new: upsert(rows, new, "job_id"))
+    return report
+
+
+def period_figures(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Companies hiring, companies hiring for the first time and median pay of each week,
+    from one stored summary per load date.  Dates that have a summary are not read again."""
+    ws = Workspace(spark, "period_figures", folder)
+    staging, stored = read_table(spark, root, "stg_postings"), ws.appended("daily_summaries")
+    if stored is not None:
+        dates = stored.select(F.col("load_date").alias("_d"))
+        staging = staging.join(F.broadcast(dates), F.to_date("loaded_at") == F.col("_d"), "left_anti")
+    ws.append(summaries.daily_summaries(staging), "daily_summaries")
+    week = F.date_trunc("week", "load_date").cast("date")
+    return summaries.figures_of_periods(ws.appended("daily_summaries"), week).withColumnRenamed("period", "week_start")
+
+
 def market_figures_refresh(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Load staging into silver one load date at a time, and keep postings and pay per
     province current from what each date changed: a replaced posting is taken out of its

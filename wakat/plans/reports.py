@@ -15,7 +15,7 @@ from wakat.operators import analytics as A
 from wakat.operators import audits as U
 from wakat.operators import history as H
 from wakat.operators import quality as Q
-from wakat.operators.cleanse import cleanse_postings, dedupe_latest, type_violations as _type_violations
+from wakat.operators.cleanse import cleanse_postings, dedupe_latest, job_id_number, type_violations as _type_violations
 from wakat.operators.incremental import schema_drift
 from wakat.operators.staging import high_water_mark, newer_than
 from wakat.operators.star import (calendar_of, dim_location as _dim_location, fact_postings as _fact,
@@ -138,6 +138,12 @@ def late_rows_below_mark(spark: SparkSession, root: str) -> DataFrame:
     return U.late_rows_below_mark(_staging(spark, root), silver, high_water_mark(silver))
 
 
+def trace_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Each staged delivery with the history version in force when it was loaded."""
+    staged = _staging(spark, root).select(job_id_number("job_id").alias("job_id"), "loaded_at").where("job_id is not null").distinct()
+    return H.trace_deliveries(staged, read_table(spark, root, "posting_history"))
+
+
 def dimension_key_collisions(spark: SparkSession, root: str) -> DataFrame:
     """Surrogate keys shared by different location or category members."""
     return U.dimension_key_collisions(_silver(spark, root), _staging(spark, root))

@@ -111,12 +111,10 @@ def read_appended(spark: SparkSession, table_path: str, schema=None) -> DataFram
     return reader.parquet(*sorted(paths))
 
 
-def part_path(spark: SparkSession, version_path: str, part: str) -> str | None:
-    """Path of one partition folder (such as ``state=open``) of a written
-    version, or None when the write produced no rows for it."""
-    path = f"{version_path.rstrip('/')}/{part}"
-    fs, hpath = hadoop_fs(spark, path)
-    return path if fs.exists(hpath) else None
+def folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths of the folders that match a pattern, such as ``table/state=*``."""
+    fs, hpath = hadoop_fs(spark, pattern)
+    return [s.getPath().toString() for s in fs.globStatus(hpath) or [] if s.isDirectory()]
 
 
 def version_paths(spark: SparkSession, table_path: str) -> list[str]:

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wakat.session import run_folder
-from wakat.streaming import landing as S
+from wakat.streaming import landing as S, silence
 
 
 def stream_landing(spark: SparkSession, root: str) -> DataFrame:
@@ -29,3 +29,8 @@ def stream_page_validation(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine of fetched postings that would break the silver load, kept
     current as pages stream in."""
     return S.stream_page_validation(spark, root, run_folder(spark, "stream_page_validation"))
+
+
+def postings_gone_silent(spark: SparkSession, root: str) -> DataFrame:
+    """Each time that a posting stopped arriving for a week, over the stream of deliveries."""
+    return silence.postings_gone_silent(spark, root, run_folder(spark, "postings_gone_silent"))

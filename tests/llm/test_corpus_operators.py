@@ -208,3 +208,24 @@ def test_base_score_counts_whole_corpus(spark):
     rows = sorted(language_model.score(docs, docs.doc_id < 3).collect())
     assert [(r.n_tokens, r.n_known, r.train_tokens) for r in rows] == [(4, 4, 8), (3, 3, 8), (1, 1, 8), (2, 1, 8)]
     assert np.isclose(rows[3].base_score, np.log10(1 / 13) + np.log10(4 / 13))
+
+
+ARTICLE = [f"Paragraph {i} of the article, long enough to be read as one." for i in range(3)]
+
+
+@pytest.mark.parametrize("page,lines", [
+    # Comments longer than the article, which has no element of its own.
+    ("<div>{0}</div><div id=comments>" + "<p>A reader's view, at some length. " * 40 + "</div>", ARTICLE),
+    ("<form><div>{0}</div><section class='replies'>" + "<p>A reader's view, at some length. " * 40 + "</section></form>", ARTICLE),
+    # Short paragraphs beside the container, and a second, shorter section.
+    ("<p>Short start.</p><div>{0}</div><p>End.</p>", ["Short start.", *ARTICLE, "End."]),
+    ("<section>{0}</section><section><h2>More</h2><p>Brief.</p></section>", [*ARTICLE, "More", "Brief."]),
+    # Menus without a mark; a link that is a paragraph of the text stays.
+    ("<div><a href=a>Home</a> <a href=b>News</a> <a href=c>Help</a></div><div>{0}</div>", ARTICLE),
+    ("<div>{0}</div><p><a href=a>All the figures that this article rests on, as a table</a></p>",
+     [*ARTICLE, "All the figures that this article rests on, as a table"]),
+    # Nothing but parts around an article.
+    ("<nav>Home</nav><div class=comments><p>Nice one.</p></div><footer>Imprint</footer>", []),
+])
+def test_pages_keep_all_of_the_article_and_no_comments(page, lines):
+    assert main_text.main_text(page.format("".join(f"<p>{p}</p>" for p in ARTICLE))).split("\n") == (lines or [""])

@@ -1,12 +1,11 @@
 """Extract the main text of web pages by composite text density.
 
 A page is parsed into a tree.  Parts that are marked as lying around an article, like
-menus and comments, are left out unless they hold most of the page's text or its
-article.  Each node's density is its characters per tag,
-lowered where much of its text is in links.  The subtree whose children have the
-largest sum of densities is the article; nodes on the way up to the body join it
-while they are as dense as the thinnest node on that path, so an article split
-over several containers stays whole.
+menus and comments, are left out, unless they wrap all of the page.  Each node's density
+is its characters per tag, lowered where much of its text is in links.  The subtree whose
+children have the largest sum of densities is the heart of the article.  What stands beside
+the way from it up to the body belongs to the article too, however short, except for lists
+of links that are thinner than the thinnest node on that way: unmarked menus.
 """
 
 from __future__ import annotations
@@ -29,8 +28,9 @@ _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins k
                     "sub sup time tt u var wbr".split())
 #: Parts of a page around its article.
 _ASIDE = frozenset("nav footer header aside form menu dialog button select head".split())
-#: Those of them that never wrap an article.
-_NEVER_WRAPS = _ASIDE - {"form", "header", "head"}
+#: Those of them, by element and by name, that may be wrapped around a whole page.
+_WRAPPERS = frozenset({"form", "header"})
+_WRAPPER_NAMES = re.compile(r"search|header|masthead|banner|modal|popup|notices?|promo", re.I)
 #: Whole class names, ids and roles of such parts.
 _ASIDE_NAMES = re.compile(
     r"ads?|advert\w*|sponsor(?:s|ed)?|promo(?:s|tions?)?|banner|cookies?|consent|notices?|popup|modal|newsletter|subscribe|"
@@ -53,9 +53,12 @@ class Node:
     parts: list = field(default_factory=list)
     chars: int = 0
     link_chars: int = 0
+    links: int = 0
     tags: int = 0
     #: Marked as a part around the article.
     aside: bool = False
+    #: Such a part that may still be wrapped around the page.
+    wraps: bool = False
     density: float = 0.0
     density_sum: float = 0.0
 
@@ -109,30 +112,47 @@ def _tree(page: str) -> Node:
         if tag not in _VOID and not m[3].endswith("/"):
             node = new
             # In an article, a header holds its headline.
-            new.aside = tag in _ASIDE and not (tag == "header" and _within(new, "article")) or _named_aside(m[3])
+            names = [n for n in _names(m[3]) if _ASIDE_NAMES.fullmatch(n)]
+            new.aside = bool(names) or tag in _ASIDE and not (tag == "header" and _within(new, "article"))
+            new.wraps = new.aside and (tag in _WRAPPERS or tag not in _ASIDE) and all(map(_WRAPPER_NAMES.fullmatch, names))
     if at < len(page) and not closes:
         node.parts.append(html.unescape(page[at:]))
     return root
 
 
-def _named_aside(attributes: str) -> bool:
-    return any(_ASIDE_NAMES.fullmatch(name) for m in _NAMES.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").split())
+def _names(attributes: str) -> list[str]:
+    return [name for m in _NAMES.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").split()]
 
 
 def _drop_asides(root: Node) -> None:
-    """Take out the parts around an article.  One that holds the page's largest
-    article element stays, and so does a form, header or named element with most of
-    the text outside links and controls.  The parts within it are judged by themselves."""
+    """Take out the parts around an article.  What holds the page's largest article element
+    stays.  So does a part that may wrap a page, if there is no text outside such parts; the
+    parts within it are judged by themselves."""
     nodes = _walk(root)
     if not any(x.aside for x in nodes):
         return
     for node in reversed(nodes):
-        node.chars = 0 if node.tag in ("a", "button", "select") else sum(len(x.strip()) if isinstance(x, str) else x.chars for x in node.parts)
+        node.chars = sum(len(x.strip()) if isinstance(x, str) else x.chars for x in node.parts)
     node = max((x for x in nodes if x.tag in ("article", "main") and not x.aside), key=lambda x: x.chars, default=None)
     while node:
         node.aside, node = False, node.parent
-    for node in nodes:
-        node.parts = [x for x in node.parts if isinstance(x, str) or not x.aside or x.chars * 2 > root.chars and x.tag not in _NEVER_WRAPS]
+    while True:
+        marked = _drop_marked(root)
+        wrapper = max((x for x in marked if x.wraps), key=lambda x: x.chars, default=None)
+        if wrapper is None or any(isinstance(x, str) and x.strip() for node in _walk(root) for x in node.parts):
+            return
+        wrapper.aside = False
+        wrapper.parent.parts.append(wrapper)
+
+
+def _drop_marked(root: Node) -> list[Node]:
+    """Take out the outermost marked parts, and return them."""
+    dropped, found = [], [root]
+    for node in found:
+        dropped.extend(x for x in node.children if x.aside)
+        node.parts = [x for x in node.parts if isinstance(x, str) or not x.aside]
+        found.extend(node.children)
+    return dropped
 
 
 def _within(node: Node, tag: str) -> bool:
@@ -155,6 +175,7 @@ def measure(root: Node) -> list[Node]:
     for node in reversed(nodes):
         node.chars = sum(len(x.strip()) if isinstance(x, str) else x.chars for x in node.parts)
         node.link_chars = node.chars if node.tag == "a" else sum(x.link_chars for x in node.children)
+        node.links = (node.tag == "a") + sum(x.links for x in node.children)
         node.tags = sum(1 + x.tags for x in node.children)
     share = root.link_chars / max(root.chars, 1)
     for node in reversed(nodes):
@@ -169,21 +190,16 @@ def measure(root: Node) -> list[Node]:
 
 
 def article(root: Node) -> Node:
-    """The subtree with the largest sum of densities, widened towards the body
-    while what lies beside it is a headline or as dense as the thinnest node on
-    its path, and to an enclosing element that is marked as the article."""
-    best = max(measure(root), key=lambda x: x.density_sum)
-    path = [best]
+    """The page without the unmarked menus beside the way from the subtree with the largest
+    sum of densities to the body: parts with most of their text in links that are thinner
+    than the thinnest node on that way."""
+    path = [max(measure(root), key=lambda x: x.density_sum)]
     while path[-1].parent:
         path.append(path[-1].parent)
     threshold = min(x.density for x in path)
     for inner, outer in zip(path, path[1:]):
-        beside = [x for x in outer.children if x is not inner and x.chars]
-        loose = any(isinstance(x, str) and x.strip() for x in outer.parts)
-        dense = any(x.density >= threshold and x.link_chars * 2 < x.chars for x in beside)
-        if loose or dense or outer.tag in ("article", "main") or any(re.fullmatch("h[1-6]", x.tag) for x in beside):
-            best = outer
-    return best
+        outer.parts = [x for x in outer.parts if isinstance(x, str) or x is inner or x.links < 2 or x.link_chars * 2 < x.chars or x.density >= threshold]
+    return root
 
 
 def blocks(node: Node) -> list[str]:

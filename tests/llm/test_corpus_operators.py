@@ -229,3 +229,15 @@ ARTICLE = [f"Paragraph {i} of the article, long enough to be read as one." for i
 ])
 def test_pages_keep_all_of_the_article_and_no_comments(page, lines):
     assert main_text.main_text(page.format("".join(f"<p>{p}</p>" for p in ARTICLE))).split("\n") == (lines or [""])
+
+
+def test_a_clean_quotation_hides_no_insult(spark):
+    """Made-up texts, a quarter of them with one of five insults."""
+    insults = ["moron", "scumbag", "worthless", "halfwit", "pathetic"]
+    texts = _texts(400, 30, 11)
+    texts = [f"{t} {insults[i // 4 % 5]} {t[:9]}" if i % 4 == 0 else t for i, t in enumerate(texts)] + [" ".join(insults)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0 and i < 400)) for i in range(401)], "doc_id long, toxic int")
+    model = toxicity.train(_docs(spark, texts), labels)
+    fresh = _texts(50, 30, 12)
+    assert min(model.score(pa.array([f"{t} {insults[i % 5]}" for i, t in enumerate(fresh)]))) >= 0.7
+    assert (model.score(pa.array(fresh)) >= 0.7).mean() <= 0.04

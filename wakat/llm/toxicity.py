@@ -6,6 +6,9 @@ when characters are put into it or left out.  A support vector machine is
 trained in the space of a few hundred landmark words (Nyström approximation) and
 then folded into one weight per subsequence, which makes scoring a table lookup.
 A text is judged by its most toxic words, however long it is.
+
+The words to learn from are found in labelled texts: those that toxic texts have far more
+often than others, and clean words that are hard to tell from them.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -126,25 +130,53 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Neighbouring words of a batch, with the least label of texts that hold them."""
+    """Each text's words of three letters and more, each with one of the words before it,
+    chosen by a hash: copies of a text choose the same."""
     for batch in slices(batches, "text"):
-        pairs: dict[tuple[str, str], int] = {}
+        found = []
         for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-            words = _WORD.findall(text.lower())
-            for pair in set(zip(["", *words], words)):
-                pairs[pair] = min(toxic, pairs.get(pair, 1))
-        before, words = zip(*pairs) if pairs else ((), ())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(before, pa.string()), pa.array(words, pa.string()), pa.array(pairs.values(), pa.int32())],
-            ["before", "word", "toxic"])
+            words, chosen = _WORD.findall(text.lower()), {}
+            for before, word in set(zip(["", *words], words)):
+                if len(word) > 2:
+                    place = crc32(f"{before} {word}".encode())
+                    chosen[word] = min(place, chosen.get(word, place))
+            found.extend((word, place, toxic) for word, place in chosen.items())
+        yield pa.RecordBatch.from_pylist([dict(zip(("word", "place", "toxic"), f)) for f in found], _EVIDENCE)
+
+
+_EVIDENCE = pa.schema([("word", pa.string()), ("place", pa.int64()), ("toxic", pa.int32())])
+#: How much likelier a word's texts must be under its own share of toxic ones than under
+#: the usual share, as a natural logarithm.
+MIN_EVIDENCE = 8.0
+
+
+def _word_evidence(docs: DataFrame, share: float) -> DataFrame:
+    """For each word, in how many toxic and clean texts it stands, copies counted once, and
+    the evidence that it marks toxic ones (0 if it is no more frequent there).
+
+    A quotation or a wrong label takes little from a word that many toxic texts have."""
+    places = docs.mapInArrow(_contexts, "word string, place long, toxic int").groupBy("word", "place").agg(F.min("toxic").alias("toxic"))
+    counts = places.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+    own = F.col("toxic") / (F.col("toxic") + F.col("clean"))
+    gain = F.col("toxic") * F.log(own / share) + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - own) / (1 - share))).otherwise(0)
+    return counts.withColumn("evidence", F.when(own > share, gain).otherwise(0.0))
 
 
-def _word_evidence(docs: DataFrame) -> DataFrame:
-    """For each word, in how many different contexts (the word before it) toxic
-    and clean texts have it.  Copies of a text add no contexts."""
-    pairs = docs.mapInArrow(_contexts, "before string, word string, toxic int")
-    contexts = pairs.where(F.length("word") > 2).groupBy("word", "before").agg(F.min("toxic").alias("toxic"))
-    return contexts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+#: Words that clean texts have at least as often as toxic ones.
+CLEAN = "clean > 0 and toxic <= clean"
+
+
+def _likest_words(words: DataFrame, weights: np.ndarray, bias: float) -> DataFrame:
+    """Words that come near the toxic side, with their margins."""
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = letters(batch.column("word"))
+            best = np.full(batch.num_rows, -np.inf)
+            np.maximum.at(best, x.doc, margins(x, weights, bias))
+            found = np.flatnonzero(best > -0.8)
+            yield pa.RecordBatch.from_arrays([batch.column("word").take(pa.array(found)), pa.array(best[found])], ["word", "margin"])
+
+    return words.select("word").mapInArrow(near, "word string, margin double")
 
 
 def _kernel_rows(words: list[str]) -> tuple[Letters, np.ndarray]:
@@ -200,21 +232,24 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
 
     At most ``max_texts`` labels are used, chosen by a hash of the id, so that only
     their texts leave the scan; and at most ``max_words`` words of each kind.  Toxic
-    words are those that five different contexts in toxic texts have and no clean
-    text.  Without any, every text gets the share of toxic texts as its score."""
+    words are those that toxic texts have far more often than others (``_word_evidence``).
+    Without any, every text gets the share of toxic texts as its score."""
     rows = labelled_texts(docs, labels, doc_id, text, label, max_texts).withColumnRenamed("label", "toxic").persist()
-    evidence = _word_evidence(rows).persist()
-    bad = [r.word for r in evidence.where("clean = 0 and toxic >= 5").orderBy(F.desc("toxic"), "word").limit(max_words).collect()]
+    share = min(max(rows.agg(F.avg("toxic")).first()[0] or 0.0, 1e-6), 1 - 1e-6)
+    evidence = _word_evidence(rows, share).persist()
+    marks = (F.col("evidence") >= MIN_EVIDENCE) & (F.col("toxic") > 2 * F.col("clean"))
+    bad = [r.word for r in evidence.where(marks).orderBy(F.desc("evidence"), "word").limit(max_words).collect()]
     good = [r.word for n, order in ((max_words // 2, F.desc("clean")), (max_words, F.xxhash64("word")))
-            for r in evidence.where("clean > 0 and toxic <= clean").orderBy(order, "word").limit(n).collect()]
-    evidence.unpersist()
+            for r in evidence.where(CLEAN).orderBy(order, "word").limit(n).collect()]
     good = list(dict.fromkeys(good))
     if not bad or not good:
-        share = rows.agg(F.avg("toxic")).first()[0] or 0.0
+        evidence.unpersist()
         rows.unpersist()
-        share = min(max(share, 1e-6), 1 - 1e-6)
         return ToxicityModel(np.zeros(TRIPLES, np.float32), 0.0, np.zeros(2), float(np.log(share / (1 - share))))
-    model = ToxicityModel(*_fit_words(bad, good), np.zeros(2), 0.0)
+    # Clean words that the first machine takes for insults teach the second one.
+    hard = _likest_words(evidence.where(CLEAN), *_fit_words(bad, good)).orderBy(F.desc("margin"), "word").limit(max_words).collect()
+    evidence.unpersist()
+    model = ToxicityModel(*_fit_words(bad, list(dict.fromkeys([*good, *(r.word for r in hard)]))), np.zeros(2), 0.0)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):

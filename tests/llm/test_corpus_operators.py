@@ -241,3 +241,11 @@ def test_a_clean_quotation_hides_no_insult(spark):
     fresh = _texts(50, 30, 12)
     assert min(model.score(pa.array([f"{t} {insults[i % 5]}" for i, t in enumerate(fresh)]))) >= 0.7
     assert (model.score(pa.array(fresh)) >= 0.7).mean() <= 0.04
+
+
+def test_different_texts_under_one_id_are_both_kept(spark):
+    a, b, c = _texts(3, 40, 21)
+    rows = [(1, a), (1, b), (1, b), (2, a + " more"), (3, c), (None, c), (None, c), (4, None), (5, "")]
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], ROW)
+    kept = [(r.doc_id, r.text) for r in similar_texts.keep_one(docs).collect()]
+    assert collections.Counter(kept) == collections.Counter([(1, a), (1, b), (3, c), (None, c), (None, c), (4, None), (5, "")])

@@ -284,11 +284,15 @@ def similar_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", t
 
 
 def keep_one(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """``docs`` with one document of each class of similar texts, that with the
-    least id.  Rows without an id stay; of rows with the same id one stays."""
-    classes = similar_texts(docs, doc_id, text, **options).where(F.col(doc_id) == F.col("class_id")).select(F.col(doc_id).alias("__kept")).distinct()
-    kept = docs.join(classes, docs[doc_id] == classes["__kept"], "left_semi").dropDuplicates([doc_id])
-    return kept.union(docs.where(F.col(doc_id).isNull()))
+    """``docs`` with one document of each class of similar texts, that with the least id.
+    Different texts under one id are judged apart, of equal rows one stays, and rows
+    without an id all stay."""
+    key = F.when(F.col(doc_id).isNotNull(), F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text")))
+    keyed = docs.withColumn("__key", key)
+    kept = (similar_texts(keyed.select("__key", text), "__key", text, **options).where("__key = class_id")
+            .select(F.col("__key.id").alias("__id"), F.col("__key.text").alias("__text")).distinct())
+    same = (keyed["__key.id"] == kept["__id"]) & (keyed["__key.text"] == kept["__text"])
+    return (keyed.join(kept, same, "left_semi").dropDuplicates(["__key"]).union(keyed.where("__key is null"))).drop("__key")
 
 
 def similar_text_report(spark: SparkSession, sf_dir: str) -> DataFrame:

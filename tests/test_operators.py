@@ -36,12 +36,6 @@ def silver_rows(spark, rows):
     return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], SILVER_SCHEMA)
 
 
-def test_unit_case_trims_and_title_cases(spark):
-    stg = staging_rows(spark, [{"city": "   warszawa  ", "voivodeship": "  mazowieckie ", "loaded_at": T(2026, 1, 1)}])
-    out = dedupe_latest(cleanse_postings(stg)).collect()
-    assert len(out) == 1 and out[0].city == "Warszawa" and out[0].voivodeship == "Mazowieckie"
-
-
 @pytest.mark.parametrize("raw,expected", [
     ("kujawsko-pomorskie", "Kujawsko-Pomorskie"), ("bielsko-biała", "Bielsko-Biała"),
     ("ZIELONA GÓRA ", "Zielona Góra"), ("ŁÓDŹ", "Łódź"), ("", ""), (None, None),

@@ -4,7 +4,7 @@ schema and returns one status row per test."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakat.functions.text import trim_spaces
@@ -91,19 +91,43 @@ def check_ordered_pair(df: DataFrame, lo: str = "salary_min", hi: str = "salary_
     return df.where(ordered_violation(lo, hi))
 
 
+def exact_quantile(df: DataFrame, col: str, q: float, keep: int = 100_000, accuracy: int = 10_000) -> tuple[float | None, int]:
+    """The linearly interpolated quantile of the non-NULL values of ``col``, exactly, and
+    their number, in bounded memory.
+
+    A sketch brackets the quantile, which leaves about one value in ``accuracy / 4``; the
+    values inside are bracketed again until at most ``keep`` are left, and only those are
+    ranked.  So each pass reads the column once and sends a few numbers to the driver."""
+    rows = df.select(F.col(col).cast("double").alias("v")).where("v is not null")
+    low, high, n = rows.agg(F.min("v"), F.max("v"), F.count("v")).first()
+    if not n:
+        return None, 0
+    place = (n - 1) * q
+    first = int(place)
+    last = min(first + 1, n - 1)
+    below, inside = 0, n
+    while inside > keep and low < high:
+        margin = 1 / accuracy + 1 / inside
+        shares = [max((first - below) / inside - margin, 0.0), min((last - below + 1) / inside + margin, 1.0)]
+        bounds = rows.where(F.col("v").between(low, high)).agg(F.percentile_approx("v", shares, accuracy)).first()[0]
+        if bounds == [low, high]:
+            break  # a few values that many rows have fill the bracket
+        low, high = bounds
+        below, inside = rows.agg(F.count_if(F.col("v") < low), F.count_if(F.col("v").between(low, high))).first()
+    values = rows.where(F.col("v").between(low, high)).groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+    ranked = values.withColumn("upto", below + F.sum("n").over(Window.orderBy("v")))
+    a, b = ranked.agg(*(F.min(F.when(F.col("upto") > rank, F.col("v"))) for rank in (first, last))).first()
+    return a + (place - first) * (b - a), n
+
+
 def quantile_check(df: DataFrame, col: str, q: float = SALARY_QUANTILE,
                    lo: float = SALARY_QUANTILE_LOW, hi: float = SALARY_QUANTILE_HIGH) -> DataFrame:
     """One row: the exact, linearly interpolated quantile of the non-NULL
     values, their number and whether the quantile lies within ``[lo, hi]``
-    (false when there are no values).
-
-    ``percentile`` keeps one count per distinct value and merges partial
-    buffers, so its memory grows with the number of distinct values, not
-    rows."""
-    quant = F.percentile(F.col(col).cast("double"), F.lit(q))
-    agg = df.agg(quant.alias("quantile"), F.count(col).alias("n_values"))
-    passed = F.coalesce((F.col("quantile") >= F.lit(lo)) & (F.col("quantile") <= F.lit(hi)), F.lit(False))
-    return agg.select(F.col("quantile").cast("double"), "n_values", passed.alias("passed"))
+    (false when there are no values)."""
+    value, n = exact_quantile(df, col, q)
+    passed = value is not None and lo <= value <= hi
+    return df.sparkSession.createDataFrame([(value, n, passed)], "quantile double, n_values bigint, passed boolean")
 
 
 def freshness(df: DataFrame, col: str, now, warn_hours: int = FRESHNESS_WARN_HOURS,

@@ -249,3 +249,25 @@ def test_different_texts_under_one_id_are_both_kept(spark):
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], ROW)
     kept = [(r.doc_id, r.text) for r in similar_texts.keep_one(docs).collect()]
     assert collections.Counter(kept) == collections.Counter([(1, a), (1, b), (3, c), (None, c), (None, c), (4, None), (5, "")])
+
+
+@pytest.mark.parametrize("batch_rows,partitions", [(3, 7), (50, 3), (10_000, 1)])
+def test_lines_across_batches_and_tasks_count_as_a_whole(spark, batch_rows, partitions):
+    """Made-up lines, one of which nearly all documents have, against a plain count."""
+    rng = random.Random(batch_rows)
+    texts = ["\n".join(rng.choices(["Hot", *"abcdefgh", *(f"own {rng.random()}" for _ in range(9))], [30, *[1] * 17], k=rng.randrange(9))) for _ in range(120)]
+    having = collections.Counter(line.lower() for t in texts for line in set(t.split("\n")) if line)
+    keep = lambda t: "\n".join(x for x in t.split("\n") if having[x.lower()] < 10)
+    settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows, "spark.sql.shuffle.partitions": partitions,
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, str(v))
+    try:
+        docs = _docs(spark, texts)
+        assert {r.doc_id: r.text for r in line_dedup.drop_shared_lines(docs).collect()} == {i: keep(t) for i, t in enumerate(texts)}
+        once = "\n".join(r.text for r in line_dedup.drop_shared_lines(docs, keep_first=True).collect()).lower().split("\n")
+        assert all(once.count(line) == 1 for line, n in having.items() if n >= 10)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

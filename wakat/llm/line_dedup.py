@@ -2,8 +2,8 @@
 
 Lines are hashed to 128 bits and dealt out by ranges of (line, document), so a
 line found in a third of all documents spreads over many tasks.  Each task
-streams its sorted rows, counts documents per line and keeps the line's first
-occurrence.  What comes back per document is a compressed bitmap of the lines
+streams its sorted rows and settles all lines but those at its borders, of which
+few are left to settle together.  What comes back per document is a compressed bitmap of the lines
 to keep, not text; texts move once, when the bitmaps are applied.
 """
 
@@ -41,24 +41,76 @@ def _hashed_lines(min_chars: int):
     return hashed
 
 
-def _counted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per line and batch: its new documents and its first occurrence.
-    Rows come sorted, so a document's rows of a line are neighbours."""
-    last = (None, None)
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        lines = np.array(batch.column(0).to_pylist(), dtype="V16").view("u8").reshape(-1, 2)
-        docs = batch.column(1).to_numpy()
-        new_line = np.concatenate([[True], (lines[1:] != lines[:-1]).any(axis=1)])
-        new_doc = new_line | np.concatenate([[True], docs[1:] != docs[:-1]])
-        new_doc[0] = last != (batch.column(0)[0].as_py(), docs[0])
-        starts = np.flatnonzero(new_line)
-        last = (batch.column(0)[-1].as_py(), docs[-1])
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(pa.array(starts)), pa.array(np.add.reduceat(new_doc.astype(np.int64), starts)),
-             pa.array(docs[starts]), batch.column(2).take(pa.array(starts))],
-            ["line", "n_docs", "doc", "place"])
+_FOUND = pa.schema([("line", pa.binary()), ("doc", pa.int64()), ("place", pa.int32()), ("n_docs", pa.int64()), ("first", pa.bool_())])
+
+
+class _Run:
+    """The rows of one line that a task has seen so far.  They wait until enough documents
+    have the line; what comes after that is passed on at once."""
+
+    def __init__(self, line: bytes, at_border: bool):
+        self.line, self.at_border = line, at_border
+        self.n_docs, self.last_doc, self.begin, self.waiting = 0, None, None, []
+
+
+def _shared_rows(min_docs: int):
+    """The rows of lines that ``min_docs`` documents have.  Rows come sorted by line,
+    document and place.
+
+    Of a task's first and last line others may have more rows.  Its rows are passed on with
+    the line, to be settled together; if the last one is settled already, a row without a
+    place tells how many documents had it."""
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run = None
+
+        def rows(docs, places, new, line=None, begins=None):
+            first = np.zeros(len(docs), bool) if begins is None else begins
+            return pa.RecordBatch.from_arrays([pa.array([line] * len(docs), pa.binary()), pa.array(docs), pa.array(places),
+                                               pa.array(new.astype(np.int64)), pa.array(first)], schema=_FOUND)
+
+        def add(run, docs, places, new):
+            new = new.copy()
+            new[0] = docs[0] != run.last_doc
+            run.n_docs, run.last_doc = run.n_docs + int(new.sum()), docs[-1]
+            if run.at_border:
+                yield rows(docs, places, new, run.line)
+                return
+            begins = np.zeros(len(docs), bool)
+            if run.begin is None:
+                run.begin, begins[0] = int(docs[0]), True
+            run.waiting.append((docs, places, new, None, begins))
+            if run.n_docs >= min_docs:
+                yield from (rows(*part) for part in run.waiting)
+                run.waiting = []
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            lines = np.array(batch.column(0).to_pylist(), dtype="V16").view("u8").reshape(-1, 2)
+            docs, places = batch.column(1).to_numpy(), batch.column(2).to_numpy()
+            new_line = np.concatenate([[True], (lines[1:] != lines[:-1]).any(axis=1)])
+            new = new_line | np.concatenate([[True], docs[1:] != docs[:-1]])
+            starts = np.append(np.flatnonzero(new_line), len(docs))
+            if run is None or run.line != batch.column(0)[0].as_py():
+                run = _Run(batch.column(0)[0].as_py(), run is None)
+            yield from add(run, *(x[:starts[1]] for x in (docs, places, new)))
+            if len(starts) == 2:
+                continue
+            # Lines that begin and end within the batch.
+            begin, end = starts[1], starts[-2]
+            if end > begin:
+                inner = starts[1:-2]
+                enough = np.repeat(np.add.reduceat(new[begin:end].astype(np.int64), inner - begin) >= min_docs, np.diff(starts[1:-1]))
+                yield rows(docs[begin:end][enough], places[begin:end][enough], new[begin:end][enough], None, new_line[begin:end][enough])
+            run = _Run(batch.column(0)[int(end)].as_py(), False)
+            yield from add(run, docs[end:], places[end:], new[end:])
+        if run and not run.at_border:
+            for docs, places, new, *_ in run.waiting:
+                yield rows(docs, places, new, run.line)
+            if not run.waiting:
+                yield pa.RecordBatch.from_pylist([{"line": run.line, "doc": run.begin, "n_docs": run.n_docs, "first": False}], _FOUND)
+    return shared
 
 
 @F.pandas_udf(BinaryType())
@@ -101,13 +153,17 @@ def line_bitmaps(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", mi
     (docs.select(_doc_key(doc_id, text).alias("doc"), F.col(text).alias("text"))
      .mapInArrow(_hashed_lines(min_chars), "line binary, doc long, place int").write.parquet(store))
     lines = spark.read.parquet(store)
-    runs = (lines.repartitionByRange("line", "doc").sortWithinPartitions("line", "doc", "place")
-            .mapInArrow(_counted_runs, "line binary, n_docs long, doc long, place int"))
-    shared = (runs.groupBy("line").agg(F.sum("n_docs").alias("n_docs"), F.min(F.struct("doc", "place")).alias("first"))
-              .where(F.col("n_docs") >= min_docs))
-    dropped = lines.join(shared, "line")
+    (lines.repartitionByRange("line", "doc").sortWithinPartitions("line", "doc", "place")
+     .mapInArrow(_shared_rows(min_docs), "line binary, doc long, place int, n_docs long, first boolean").write.parquet(f"{store}-shared"))
+    found = spark.read.parquet(f"{store}-shared")
+    settled, open_ = found.where("line is null"), found.where("line is not null")
+    # At most two lines for each task.  A row without a place comes before all others.
+    totals = (open_.groupBy("line").agg(F.sum("n_docs").alias("docs"), F.min(F.struct("doc", "place")).alias("begin"))
+              .where(F.col("docs") >= min_docs))
+    open_ = open_.join(F.broadcast(totals), "line").where("place is not null").withColumn("first", F.struct("doc", "place") == F.col("begin"))
+    dropped = settled.select("doc", "place", "first").unionByName(open_.select("doc", "place", "first"))
     if keep_first:
-        dropped = dropped.where(F.struct("doc", "place") != F.col("first"))
+        dropped = dropped.where("not first")
     return (dropped.groupBy("doc").agg(F.collect_set("place").alias("places"))
             .select("doc", F.size("places").alias("n_dropped"), _keep_bitmap("places").alias("keep")))
 

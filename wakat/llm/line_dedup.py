@@ -164,8 +164,9 @@ def line_bitmaps(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", mi
     dropped = settled.select("doc", "place", "first").unionByName(open_.select("doc", "place", "first"))
     if keep_first:
         dropped = dropped.where("not first")
+    # Bitmaps grow with the documents, so they are merged with them at every size.
     return (dropped.groupBy("doc").agg(F.collect_set("place").alias("places"))
-            .select("doc", F.size("places").alias("n_dropped"), _keep_bitmap("places").alias("keep")))
+            .select("doc", F.size("places").alias("n_dropped"), _keep_bitmap("places").alias("keep")).hint("merge"))
 
 
 def drop_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **rules) -> DataFrame:

@@ -77,6 +77,21 @@ def test_rights_notices_versionless_names_and_license_texts(spark):
     assert all(word in sentence for _, word, sentence in license_scan.SENTENCES)
 
 
+def test_lists_of_licenses_and_names_that_are_ordinary_words(spark):
+    names = ["MIT", "ISC", "Zlib", "0BSD", "BSD-3-Clause", "EPL-2.0"]
+    expected = {
+        "The director took artistic license with the plot, and his expat license expired.": "",
+        "Released under the Artistic License 2.0": "artistic-2",
+        "Distributed under the Expat license": "mit",
+        "SPDX-License-Identifier: MIT OR Apache-2.0": "apache-2,mit",
+        "SPDX-License-Identifier: (GPL-2.0-or-later AND Artistic) OR ISC": "artistic,gpl-2,isc",
+        "License: MIT or the Apache License, version 2.0, or whatever": "apache-2,mit",
+        "Licensed under the MIT license and artistic freedom": "mit",
+        "SPDX-License-Identifier: " + " OR ".join(names * 30 + ["WTFPL"]) + " and more": "0bsd,bsd-3,epl-2,isc,mit,wtfpl,zlib"}
+    found = {r.doc_id: r.labels for r in license_scan.scan(_docs(spark, list(expected))).collect()}
+    assert [found[i] for i in range(len(expected))] == list(expected.values())
+
+
 def test_benchmark_passages_equal_brute_force(spark):
     items = [" ".join(t.split()[:n]) for t, n in zip(_texts(6, 60, 2), (14, 20, 30, 45, 59, 3))]
     texts = _texts(20)

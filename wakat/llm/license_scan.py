@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from wakat.llm.words import WORDS, doc_of, slices, split_words
+from wakat.llm.words import Words, doc_of, slices, split_words
 
 #: Phrases that settle a license by themselves, with their labels.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
@@ -85,6 +85,8 @@ LICENSES = (
     ("artistic", r"artistic( licen[cs]e)?"),
     ("cc", r"creative commons( licen[cs]e)?"),
 )
+#: Names that are ordinary words too: "license" after them states no license.
+ORDINARY = ("expat", r"artistic( licen[cs]e)?")
 #: How licenses are stated, strongest first: priority, confidence, frame.
 STATEMENTS = (
     (5, 1.0, r"spdx license identifier {}"),
@@ -147,8 +149,6 @@ SENTENCES = (
 )
 #: A text without any of these words holds no statement.
 KEYWORDS = tuple(dict.fromkeys([*STATEMENT_WORDS, *(word for _, word, _ in SENTENCES)]))
-#: No statement is longer than this many words before or after its keyword.
-REACH = 24
 #: Words without which a rule's regular expression cannot match.
 _ANCHORS = {5: ("spdx",), 4: ("under", " by "), 3: ("under",), 2: ("licen",), 1: ("licen",)}
 
@@ -167,10 +167,23 @@ def rules() -> tuple[Rule, ...]:
     """Every way of stating each name of each license, in order of priority, then
     the sentences."""
     stated = tuple(Rule(label, priority, confidence, _ANCHORS[priority], re.compile(rf"\b{frame.format(f'(?:{name})')}\b"))
-                 for priority, confidence, frame in STATEMENTS for label, *names in LICENSES for name in names)
+                   for priority, confidence, frame in STATEMENTS for label, *names in LICENSES for name in names
+                   if priority > 1 or name not in ORDINARY)
     return stated + tuple(Rule(label, 3, 0.9, (word,), re.compile(rf"\b{sentence}\b")) for label, word, sentence in SENTENCES)
 
 
+def _most_words(pattern: str) -> int:
+    """No match has more words: each space of the pattern matches once, but for those in
+    groups with a stated number of repeats, which hold one space each."""
+    return 1 + pattern.count(" ") + sum(int(n) for n in re.findall(r"\{\d+,(\d+)\}", pattern))
+
+
+@lru_cache(maxsize=1)
+def reach() -> int:
+    """How many words before or after its keyword a statement can extend."""
+    return max(_most_words(rule.pattern.pattern) for rule in rules())
+
+
 @dataclass(frozen=True)
 class Detection:
     begin: int
@@ -190,10 +203,32 @@ def resolve(found: list[Detection]) -> list[Detection]:
     return kept
 
 
+_JOINT = re.compile(r"(?: licen[cs]e)? (?:and or|or|and)(?: the| an?)? ")
+
+
+@lru_cache(maxsize=2)
+def _names(ordinary: bool) -> tuple[tuple[str, re.Pattern], ...]:
+    return tuple((label, re.compile(rf"(?:{name})\b")) for label, *names in LICENSES for name in names
+                 if ordinary or name not in ORDINARY)
+
+
+def _listed(text: str, stated: Detection) -> Iterator[Detection]:
+    """Licenses named after a stated one, as in "MIT OR Apache-2.0"."""
+    while joint := _JOINT.match(text, stated.end):
+        found = [(m.end(), label) for label, name in _names(stated.priority == 5) if (m := name.match(text, joint.end()))]
+        if not found:
+            return
+        end, label = max(found, key=lambda f: f[0])
+        stated = Detection(joint.end(), end, label, stated.priority, stated.confidence)
+        yield stated
+
+
 def detect(text: str) -> list[Detection]:
     """Resolved detections in a text of lower-case words with single spaces."""
-    return resolve([Detection(*m.span(), rule.label, rule.priority, rule.confidence)
-                    for rule in rules() if any(a in text for a in rule.anchors) for m in rule.pattern.finditer(text)])
+    found = resolve([Detection(*m.span(), rule.label, rule.priority, rule.confidence)
+                     for rule in rules() if any(a in text for a in rule.anchors) for m in rule.pattern.finditer(text)])
+    listed = [x for d in found if d.priority > 1 for x in _listed(text, d)]
+    return resolve(found + listed) if listed else found
 
 
 def _places(hashes: np.ndarray, rows: np.ndarray, phrase: np.ndarray) -> np.ndarray:
@@ -208,16 +243,30 @@ def _surroundings(at: np.ndarray, rows: np.ndarray, docs: np.ndarray) -> Iterato
     """(row, first word, end) of the runs of words within reach of a keyword."""
     begin = end = row = -1
     for i in at.tolist():
-        if rows[i] != row or i - REACH > end:
+        if rows[i] != row or i - reach() > end:
             if row >= 0:
                 yield row, begin, end
             row = int(rows[i])
-            begin = max(i - REACH, int(docs[row]))
-        end = min(i + REACH + 1, int(docs[row + 1]))
+            begin = max(i - reach(), int(docs[row]))
+        end = min(i + reach() + 1, int(docs[row + 1]))
     if row >= 0:
         yield row, begin, end
 
 
+#: No further license of a list takes more words, with those that join it to the list.
+_LONGEST_LISTED = _most_words(_JOINT.pattern) + max(_most_words(name) for _, *names in LICENSES for name in names)
+
+
+def _detect_around(words: Words, row: int, begin: int, end: int) -> list[Detection]:
+    """Detections in some words of a text, and in those after them while a list of licenses goes on."""
+    while True:
+        joined = b" ".join([words.data[b:e].tobytes() for b, e in zip(words.begin[begin:end], words.end[begin:end])]).lower().decode()
+        found, stop = detect(joined), int(words.docs[row + 1])
+        if end == stop or all(joined.count(" ", d.end) >= _LONGEST_LISTED for d in found):
+            return found
+        end = min(2 * end - begin, stop)
+
+
 SCHEMA = ("n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, "
           "score double")
 
@@ -251,8 +300,7 @@ def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFra
                     base[r].add(label)
             near = np.flatnonzero(likely[words.hashes & np.uint64(0xFFFF)])
             for r, begin, end in _surroundings(near[np.isin(words.hashes[near], keywords)], rows, words.docs):
-                joined = b" ".join([words.data[b:e].tobytes() for b, e in zip(words.begin[begin:end], words.end[begin:end])])
-                for d in detect(joined.lower().decode()):
+                for d in _detect_around(words, r, begin, end):
                     labels[r].add(d.label)
                     score[r] = max(score[r], d.confidence)
             missing = count == 0

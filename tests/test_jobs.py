@@ -26,7 +26,7 @@ def root(data_dir):
 
 def test_land_feed_pages_round_trip(spark, root):
     got = feed_jobs.land_feed_pages(spark, root)
-    plan = FD.fetch_plan(read_table(spark, root, "feed_pages")).where(F.col("doc").isNotNull())
+    plan = feed_jobs.usable_planned_pages(read_table(spark, root, "feed_pages"))
     expected = plan.select("run_id", "page_no", F.date_sub("run_day", 1).alias("file_day"),
                            "posting_count", F.octet_length("body").cast("bigint"))
     ok, why = rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from wakat.operators.history import in_ranges
-from wakat.plans import reports
+from wakat.plans import feed_jobs, reports
 from wakat.sources.tables import read_table
 
 
@@ -63,3 +63,11 @@ def test_ranges_of_ids_reach_the_scan(spark, root):
     (pushed, _), = scans(read_table(spark, root, "silver_postings").where(in_ranges("job_id", [7, 3, 4], 10)))
     assert pushed == ("Or(And(GreaterThanOrEqual(job_id,30),LessThanOrEqual(job_id,49)),"
                       "And(GreaterThanOrEqual(job_id,70),LessThanOrEqual(job_id,79)))")
+
+
+@pytest.mark.parametrize("report", [feed_jobs.fetch_feed_pages, feed_jobs.page_count_audit])
+def test_page_figures_shuffle_no_bodies(spark, root, report):
+    execution = report(spark, root)._jdf.queryExecution()
+    plan = execution.explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*?)\]\n", plan)
+    assert shuffled and not any("body#" in columns or "doc#" in columns for columns in shuffled)

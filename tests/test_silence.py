@@ -63,3 +63,13 @@ def test_staged_postings(spark, data_dir):
     rows = [tuple(r) for r in read_table(spark, root, "stg_postings").select(F.trim("job_id"), "loaded_at").collect()]
     got = [tuple(r) for r in postings_gone_silent(spark, root, tempfile.mkdtemp(prefix="wakat-test-silence-")).collect()]
     assert len(got) == len(set(got)) and set(got) == expected(rows)
+
+
+def test_a_delivery_that_comes_in_a_later_batch_still_counts(spark):
+    root, folder = (tempfile.mkdtemp(prefix="wakat-test-silence-") for _ in range(2))
+    at = lambda day: dt.datetime.combine(START + dt.timedelta(days=day), dt.time(6))
+    for part in ([("1", at(0)), ("2", at(3))], [("1", at(2)), ("2", at(20))]):
+        spark.createDataFrame(part, STAGED).coalesce(1).write.mode("append").parquet(f"{root}/stg_postings.parquet")
+        got = {tuple(r) for r in postings_gone_silent(spark, root, folder).collect()}
+    day = lambda n: START + dt.timedelta(days=n)
+    assert got == {(1, day(0), day(2), 2), (2, day(3), day(3), 1)}

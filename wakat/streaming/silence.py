@@ -3,17 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wakat.operators.cleanse import job_id_number
 from wakat.sources import store
 from wakat.sources.tables import stream_table
 
-_DAY_MS = 86_400_000
 #: Time goes on with the newest delivery; rows of its own day must not count as late.
 _SAME_DAY = "1 millisecond"
 
@@ -25,36 +21,18 @@ def silences(deliveries: DataFrame, quiet_days: int = 7, key: str = "job_id", da
     ``deliveries`` is a stream with an integer key and a date.  A posting is silent when
     ``quiet_days`` whole days after a delivery have passed without another.  Deliveries must
     come in order of days, in any order and number of batches within a day.  A posting's
-    state is two dates and a number; it goes when its silence is reported, and begins anew
-    if the posting returns.  Rows with a NULL key or date are left out."""
+    deliveries form a session, whose state is the set of its days; it goes when the silence
+    is reported, and begins anew if the posting returns.  Rows with a NULL key or date are
+    left out."""
     # A day as a moment, the same in every time zone.
     moment = F.timestamp_seconds(F.unix_date(day) * 86_400)
     rows = deliveries.where(F.col(key).isNotNull() & F.col(day).isNotNull()).select(
         F.col(key).cast("bigint").alias(key), F.unix_date(day).alias("day"), moment.alias("at")).withWatermark("at", _SAME_DAY)
-
-    def follow(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        ended = []
-        if state.hasTimedOut:
-            ended.append(state.get)
-            state.remove()
-        else:
-            first, last, n = state.get if state.exists else (None, None, 0)
-            for now in sorted(set().union(*(rows["day"].tolist() for rows in batches))):
-                if last is None or now > last + quiet_days:
-                    if last is not None:
-                        ended.append((first, last, n))
-                    first, last, n = now, now, 1
-                elif now > last:
-                    last, n = now, n + 1
-            state.update((first, last, n))
-            # Reached once a delivery of the day after the quiet ones has come.
-            state.setTimeoutTimestamp((last + quiet_days + 1) * _DAY_MS - 2)
-        yield pd.DataFrame([(group[0], *e) for e in ended], columns=[key, "first", "last", "n_days"])
-
-    found = rows.groupBy(key).applyInPandasWithState(
-        follow, f"{key} bigint, first int, last int, n_days bigint", "first int, last int, n_days bigint", "append",
-        GroupStateTimeout.EventTimeTimeout)
-    return found.select(key, F.date_from_unix_date("first").alias("first_day"), F.date_from_unix_date("last").alias("last_day"), "n_days")
+    # Half a day more than the quiet ones, so that no delivery falls on a session's very end.
+    session = F.session_window("at", f"{quiet_days * 24 + 12} hours")
+    found = rows.groupBy(key, session).agg(F.collect_set("day").alias("days"))
+    return found.select(key, F.date_from_unix_date(F.array_min("days")).alias("first_day"),
+                        F.date_from_unix_date(F.array_max("days")).alias("last_day"), F.size("days").cast("bigint").alias("n_days"))
 
 
 def postings_gone_silent(spark: SparkSession, root: str, folder: str, files_per_batch: int = 1000) -> DataFrame:
